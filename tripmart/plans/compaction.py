@@ -111,16 +111,19 @@ def feed_schema(spark: SparkSession, feed: Feed, footers: list[list[tuple[str, s
 
 def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, feeds: tuple[Feed, ...] = TRIP_FEEDS,
             months: list[int] | None = None, files_per_month: int = 4, on_error: str = "skip",
-            status_dir: str | None = None) -> DataFrame:
+            status_dir: str | None = None, only: set[tuple[str, int]] | None = None) -> DataFrame:
     """Rewrite the months of ``year`` from the raw zone into ``curated_root/pq/<feed>/``.
 
     Returns one status row per feed and month (format, status, row_count), written
     once and read back.  ``on_error='fail'`` stops at the first unreadable month
-    before anything is written.
+    before anything is written.  ``only`` restricts the work to (feed, month) pairs.
     """
     check_disjoint(raw_root, curated_root)
     months = list(months or range(1, 13))
     grid = period_grid(spark, feeds, year, months)
+    if only is not None:
+        pairs = spark.createDataFrame(sorted(only), "feed string, src_month int")
+        grid = grid.join(pairs, ["feed", "src_month"], "left_semi")
     files = raw_files(spark, raw_root, year).join(grid.select("object_path"), "object_path", "left_semi")
     classified = raw.classify(files, feeds).checkpoint()
     statuses = month_statuses(grid, classified).checkpoint()

@@ -107,11 +107,11 @@ def _fetch_partition(root: str, retries: int):
 
 
 def fetch_periods(spark: SparkSession, manifest: DataFrame, raw_root: str, retries: int = 1,
-                  status_dir: str | None = None, tasks: int | None = None) -> DataFrame:
+                  status_dir: str | None = None, tasks: int | None = None, served: str = "landed") -> DataFrame:
     """Download every manifest row's URL to ``<raw_root>/<object_path>``.
 
-    Returns one row per manifest row with status 'landed' or 'missing', bytes and
-    sha256, persisted once so repeated actions do not fetch again.  Landed files are
+    Returns one row per manifest row with status ``served`` ('landed') or 'missing',
+    bytes and sha256, persisted once so repeated actions do not fetch again.  Landed files are
     appended to the landing log with their generation when the manifest has one.
     """
     n = tasks or max(1, min(manifest.count(), spark.sparkContext.defaultParallelism * 4))
@@ -123,6 +123,8 @@ def fetch_periods(spark: SparkSession, manifest: DataFrame, raw_root: str, retri
     extra = [c for c in manifest.columns if c not in ("object_path",)]
     result = manifest.select("object_path", *extra).join(statuses, "object_path", "left")
     log_landed(spark, result.where(F.col("status") == "landed"), raw_root)
+    if served != "landed":
+        result = result.withColumn("status", F.when(F.col("status") == "landed", served).otherwise(F.col("status")))
     return result
 
 

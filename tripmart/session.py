@@ -52,3 +52,14 @@ def ensure_local_dir(uri: str) -> None:
     path = local_path(uri)
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
+
+
+def folder_url(folder: str) -> str:
+    """A URL for ``folder`` that ``urllib`` can open: ``file:///...`` for local folders."""
+    if folder.startswith("file://"):
+        return folder
+    if folder.startswith("file:"):
+        return "file://" + folder[len("file:"):]
+    if "://" in folder:
+        return folder
+    return "file://" + folder
