@@ -126,7 +126,7 @@ def convert_csv_to_parquet(spark: SparkSession, root: str, curated_root: str | N
         rows = read_csv_objects(objs, ["generation", "object_path"], feed.schema)
         dest = f"{target.rstrip('/')}/converted/{feed.name}"
         rows.write.mode("errorifexists").partitionBy("generation").parquet(dest)
-        back = spark.read.parquet(dest)
+        back = spark.read.schema(rows.schema).parquet(dest)
         counts.append(back.groupBy("generation", "object_path").agg(F.count(F.lit(1)).alias("row_count")))
     return counts[0].unionByName(counts[1]).select(F.col("generation").cast("bigint"), "object_path", "row_count")
 
