@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import exact_partial_sum
+from tripmart.functions.measures import exact_sum
 from tripmart.functions.periods import file_month_start, month_start
 from tripmart.operators.align import SERVICE_TYPE
 from tripmart.operators.report import bounded_broadcast
@@ -50,7 +50,7 @@ def sampled_revenue_estimate(trips: DataFrame, fraction: float = 0.1, seed: int
     kept = trips.select(SERVICE_TYPE, "src_month", "total_amount").sample(False, fraction, seed)
     return kept.groupBy(SERVICE_TYPE, "src_month").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
-        (exact_partial_sum("total_amount", trips.schema["total_amount"].dataType).cast("double") / F.lit(fraction))
+        (exact_sum("total_amount", trips.schema["total_amount"].dataType) / F.lit(fraction))
         .alias("est_total"))
 
 
@@ -69,8 +69,8 @@ def year_over_year_revenue(trips: DataFrame, year: int, previous: int | None = N
     for y in (prev, year):
         rows = rows.withColumn(f"t{y}", F.when(F.col("y") == y, F.col("total_amount")))
     agg = rows.groupBy("revenue_zone", SERVICE_TYPE, "month_of_year").agg(
-        exact_partial_sum(f"t{prev}", total_t).cast("double").alias(f"total_{prev}"),
-        exact_partial_sum(f"t{year}", total_t).cast("double").alias(f"total_{year}"))
+        exact_sum(f"t{prev}", total_t).alias(f"total_{prev}"),
+        exact_sum(f"t{year}", total_t).alias(f"total_{year}"))
     change = F.when(F.col(f"total_{prev}") != 0, F.col(f"total_{year}") / F.col(f"total_{prev}") - 1)
     return agg.select("revenue_zone", SERVICE_TYPE, "month_of_year", f"total_{prev}", f"total_{year}",
                       change.alias("change"))
@@ -93,7 +93,7 @@ def monthly_revenue_forecast(trips: DataFrame, season_weight: float = 0.5) -> Da
     monthly = (trips.select(F.col("PULocationID").alias("revenue_zone"), SERVICE_TYPE,
                             month_start("pickup_datetime").alias("m"), "total_amount")
                .groupBy("revenue_zone", SERVICE_TYPE, "m")
-               .agg(exact_partial_sum("total_amount", total_t).cast("double").alias("t")))
+               .agg(exact_sum("total_amount", total_t).alias("t")))
     lo, hi = (F.lit(str(v)).cast("timestamp_ntz") for v in (first, last))
     dated = monthly.where((F.col("m") >= lo) & (F.col("m") <= hi))
     target = F.add_months(hi.cast("date"), 1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.feeds import TRIP_FEEDS
-from tripmart.functions.measures import EXACT_TYPE
+from tripmart.functions.measures import exact_partial_sum, from_partial
 from tripmart.operators import align, raw, report
 from tripmart.functions.periods import month_start
 from tripmart.plans import compaction
@@ -133,6 +133,9 @@ def compaction_statuses(spark: SparkSession, curated_root: str) -> DataFrame:
 
 
 PARTIAL_SUMS = [src for _, src in report.REVENUE_SUMS] + [src for _, src in report.TRIP_MEANS]
+# Curated trips hold every summed column as double (passenger_count included), so all
+# partial sums are in micro-units.
+PARTIAL_TYPES = {c: T.DoubleType() for c in PARTIAL_SUMS}
 
 
 def partial_report(trips: DataFrame) -> DataFrame:
@@ -140,14 +143,17 @@ def partial_report(trips: DataFrame) -> DataFrame:
     keyed = trips.select("src_year", "src_month", *report.report_keys(), *PARTIAL_SUMS)
     aggs = []
     for c in PARTIAL_SUMS:
-        aggs += [F.sum(F.col(c).cast(EXACT_TYPE)).alias(f"s_{c}"), F.count(c).alias(f"n_{c}")]
+        aggs += [exact_partial_sum(c, trips.schema[c].dataType).alias(f"s_{c}"), F.count(c).alias(f"n_{c}")]
     return keyed.groupBy("src_year", "src_month", *report.REPORT_KEYS).agg(*aggs)
 
 
-def report_from_partials(partials: DataFrame) -> DataFrame:
-    """Report rows from period partials: sums of sums, means as summed sums over summed counts."""
-    aggs = [F.sum(f"s_{src}").cast("double").alias(name) for name, src in report.REVENUE_SUMS]
-    aggs += [F.try_divide(F.sum(f"s_{src}"), F.sum(f"n_{src}")).cast("double").alias(name)
+def report_from_partials(partials: DataFrame, types: dict) -> DataFrame:
+    """Report rows from period partials: sums of sums, means as summed sums over summed counts.
+
+    ``types`` maps each summed trip column to its type, which decides its exact form.
+    """
+    aggs = [from_partial(F.sum(f"s_{src}"), types[src]).alias(name) for name, src in report.REVENUE_SUMS]
+    aggs += [from_partial(F.try_divide(F.sum(f"s_{src}").cast("double"), F.sum(f"n_{src}")), types[src]).alias(name)
              for name, src in report.TRIP_MEANS]
     return partials.groupBy(*report.REPORT_KEYS).agg(*aggs)
 
@@ -200,7 +206,8 @@ def refresh_report(spark: SparkSession, curated_root: str, year: int, report_dir
     current = latest_version(f"{curated_root.rstrip('/')}/_report_partials")
     partials = spark.read.parquet(current).where(F.col("src_year") == year)
     affected = partials.join(months, partials["revenue_month"].eqNullSafe(months["revenue_month"]), "left_semi")
-    rows = report_from_partials(affected)
+    types = {c: t for c, t in PARTIAL_TYPES.items()}
+    rows = report_from_partials(affected, types)
     (rows.select(*report.REPORT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("revenue_month").parquet(report_dir))
 
