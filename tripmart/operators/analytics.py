@@ -32,11 +32,23 @@ def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame
                       F.col("q")[2].cast("double").alias("fare_p99"))
 
 
-def approx_distinct_dropoffs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct dropoff zones per feed and pickup zone (HyperLogLog++)."""
-    return trips.groupBy(SERVICE_TYPE, F.col("PULocationID").alias("revenue_zone")).agg(
-        F.approx_count_distinct("DOLocationID", rsd).cast("bigint").alias("distinct_dropoffs"),
-        F.count(F.lit(1)).alias("trip_count"))
+def approx_distinct_dropoffs(trips: DataFrame, method: str = "pairs", rsd: float = 0.01) -> DataFrame:
+    """Distinct dropoff zones reached from each pickup zone, per feed, with trip counts.
+
+    Zone ids are a small domain, so the default ``method='pairs'`` counts exactly:
+    trips are first reduced to (pickup, dropoff) pairs with their trip counts (a
+    partial aggregate, at most zones x zones rows), then the pairs are counted per
+    pickup zone.  ``method='hll'`` uses HyperLogLog++ with relative error ``rsd``
+    for id domains too large for that; at small counts its error can exceed 5%.
+    """
+    zone = F.col("PULocationID").alias("revenue_zone")
+    if method == "hll":
+        return trips.groupBy(SERVICE_TYPE, zone).agg(
+            F.approx_count_distinct("DOLocationID", rsd).cast("bigint").alias("distinct_dropoffs"),
+            F.count(F.lit(1)).alias("trip_count"))
+    pairs = trips.groupBy(SERVICE_TYPE, zone, "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(SERVICE_TYPE, "revenue_zone").agg(
+        F.count("DOLocationID").alias("distinct_dropoffs"), F.sum("n").cast("bigint").alias("trip_count"))
 
 
 def sampled_revenue_estimate(trips: DataFrame, fraction: float = 0.1, seed: int = 20240101) -> DataFrame:
