@@ -167,3 +167,10 @@ def test_publish_refuses_existing_table(spark, root):
     assert spark.table(table).count() == before == report.count()
     publish(report, table, mode="overwrite")
     assert spark.table(table).count() == before
+
+
+def test_empty_raw_file_is_invalid_not_missing(spark):
+    lake = _lake(spark, [(PATH.format(4, 4), b""), (PATH.format(1, 1), GOOD)])
+    st = {r.src_month: (r.status, r.row_count)
+          for r in compaction.compact(spark, lake, tempfile.mkdtemp(prefix="c-"), 2024, feeds=(YELLOW,)).collect()}
+    assert st[4] == ("invalid", None) and st[1] == ("ok", 3) and st[2] == ("missing", None)

@@ -54,14 +54,40 @@ def check_disjoint(source: str, destination: str) -> None:
         raise ValueError(f"destination {destination} overlaps source {source}")
 
 
+def list_raw(spark: SparkSession, raw_root: str, year: int | None = None) -> DataFrame:
+    """Object path and size of every file of the raw zone (or of one year), empty files included.
+
+    Spark's file scans skip zero-byte files, but an empty download is a fact the
+    raw zone must report, so the listing comes from the file system itself.
+    """
+    import pyarrow.fs as pafs
+
+    from tripmart.sinks.files import _resolve
+    fs, base = _resolve(f"{raw_root.rstrip('/')}/raw")
+    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+    rows = []
+    for i in infos:
+        if i.type != pafs.FileType.File or i.base_name.startswith((".", "_")):
+            continue
+        rel = "raw/" + i.path[len(base):].lstrip("/")
+        parts = rel.split("/")
+        if len(parts) == 5 and (year is None or parts[2] == f"{year:04d}"):
+            rows.append((rel, int(i.size)))
+    return spark.createDataFrame(rows, "object_path string, size bigint")
+
+
 def raw_files(spark: SparkSession, raw_root: str, year: int | None = None) -> DataFrame:
     """Every file of the raw zone (or of one year) with its object path and bytes."""
+    listing = list_raw(spark, raw_root, year)
     pattern = f"{raw_root.rstrip('/')}/raw/*/{year:04d}/*/*" if year is not None else f"{raw_root.rstrip('/')}/raw/*/*/*/*"
     try:
-        df = spark.read.format("binaryFile").load(pattern)
+        found = spark.read.format("binaryFile").load(pattern).select(
+            F.regexp_extract("path", RAW_PATH_PATTERN, 1).alias("object_path"), "content")
     except AnalysisException:
-        return spark.createDataFrame([], "object_path string, content binary")
-    return df.select(F.regexp_extract("path", RAW_PATH_PATTERN, 1).alias("object_path"), "content")
+        found = spark.createDataFrame([], "object_path string, content binary")
+    empty = F.lit(bytearray()).cast("binary")
+    return listing.join(found, "object_path", "left").select(
+        "object_path", F.when(F.col("size") == 0, empty).otherwise(F.col("content")).alias("content"))
 
 
 def period_grid(spark: SparkSession, feeds: tuple[Feed, ...], year: int, months: list[int]) -> DataFrame:

@@ -78,7 +78,7 @@ def land_versions(spark: SparkSession, arrivals: str, raw_root: str, checkpoint:
 def landed_state(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per object path: the generation now held and the size of the file at the path."""
     log = landing_log(spark, raw_root).select("object_path", "generation")
-    files = compaction.raw_files(spark, raw_root).select("object_path", F.length("content").cast("bigint").alias("bytes"))
+    files = compaction.list_raw(spark, raw_root).select("object_path", F.col("size").alias("bytes"))
     return log.join(files, "object_path", "left")
 
 
