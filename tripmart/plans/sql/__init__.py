@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query, stating in DuckDB's dialect what a job returns.
+"""Expected-result SQL, one file per query, stating in DuckDB's dialect what a job returns.
 
 The files read the tables under their own names (``green_tripdata``,
 ``yellow_tripdata``, ``taxi_zones``, ``raw_objects``) and serve as independent
@@ -16,5 +16,5 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Every query that has reference SQL."""
+    """Every query that has expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
