@@ -85,10 +85,17 @@ def live_objects(objects: DataFrame) -> DataFrame:
     return objects.join(newest, ["object_path", "generation"], "left_semi")
 
 
-def _footer_parser():
-    """The footer parser, built as a closure so executors need nothing but pyarrow."""
+def footer_facts_function():
+    """A function ``facts(data, size)`` judging a Parquet footer from a file's last bytes.
+
+    ``data`` is the end of a file of ``size`` bytes.  The result says whether the
+    file is complete (magic at both ends, a footer that parses, every column chunk
+    inside the file), its row count and its columns as (name, Spark type); it is
+    ``complete=None`` when ``data`` does not reach back to the footer's start.
+    The function is built in a closure so executors need only pyarrow to run it.
+    """
 
-    def parse(tail: pd.Series, total: pd.Series) -> pd.DataFrame:
+    def facts(data: bytes, size: int):
         import io
         import struct
 
@@ -101,31 +108,38 @@ def _footer_parser():
             except Exception:
                 return str(arrow_type)
 
-        def facts(data: bytes, size: int):
-            bad = {"complete": False, "num_rows": None, "columns": None}
-            if size < 12 or data[-4:] != b"PAR1":
-                return bad
-            footer_len = struct.unpack("<I", data[-8:-4])[0]
-            if footer_len + 12 > size:
-                return bad
-            if footer_len + 8 > len(data):
-                return {"complete": None, "num_rows": None, "columns": None}
-            try:
-                meta = pq.read_metadata(io.BytesIO(data[-(footer_len + 8):]))
-                data_end = size - footer_len - 8
-                for i in range(meta.num_row_groups):
-                    rg = meta.row_group(i)
-                    for j in range(rg.num_columns):
-                        cc = rg.column(j)
-                        first = cc.dictionary_page_offset if cc.has_dictionary_page else cc.data_page_offset
-                        if first is None or first < 4 or first + cc.total_compressed_size > data_end:
-                            return bad
-                schema = meta.schema.to_arrow_schema()
-                return {"complete": True, "num_rows": meta.num_rows,
-                        "columns": [{"name": f.name, "type": type_name(f.type)} for f in schema]}
-            except Exception:
-                return bad
+        bad = {"complete": False, "num_rows": None, "columns": None}
+        if size < 12 or data[-4:] != b"PAR1":
+            return bad
+        footer_len = struct.unpack("<I", data[-8:-4])[0]
+        if footer_len + 12 > size:
+            return bad
+        if footer_len + 8 > len(data):
+            return {"complete": None, "num_rows": None, "columns": None}
+        try:
+            meta = pq.read_metadata(io.BytesIO(data[-(footer_len + 8):]))
+            data_end = size - footer_len - 8
+            for i in range(meta.num_row_groups):
+                rg = meta.row_group(i)
+                for j in range(rg.num_columns):
+                    cc = rg.column(j)
+                    first = cc.dictionary_page_offset if cc.has_dictionary_page else cc.data_page_offset
+                    if first is None or first < 4 or first + cc.total_compressed_size > data_end:
+                        return bad
+            schema = meta.schema.to_arrow_schema()
+            return {"complete": True, "num_rows": meta.num_rows,
+                    "columns": [{"name": f.name, "type": type_name(f.type)} for f in schema]}
+        except Exception:
+            return bad
+
+    return facts
+
 
+def _footer_parser():
+    """The footer parser as an Arrow-batched pandas UDF over (tail bytes, file size)."""
+    facts = footer_facts_function()
+
+    def parse(tail: pd.Series, total: pd.Series) -> pd.DataFrame:
         rows = [facts(bytes(t), int(n)) for t, n in zip(tail, total)]
         return pd.DataFrame(rows, columns=["complete", "num_rows", "columns"])
 
@@ -143,11 +157,15 @@ def _required_for(feed: Column, feeds: tuple[Feed, ...]) -> Column:
     return expr.otherwise(F.lit(None).cast("array<string>"))
 
 
-def header_fields(content: Column) -> Column:
-    """Fields of the first line of ``content`` with CSV quotes removed."""
-    head = F.substring(content, 1, HEADER_BYTES).cast("string")
-    line = F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
-    return F.transform(F.split(line, ","), lambda x: F.regexp_replace(F.trim(x), '^"|"$', ""))
+def header_line(head: Column) -> Column:
+    """The first line of ``head`` (the first bytes of a file) as text, without its line end."""
+    text = F.substring(head, 1, HEADER_BYTES).cast("string")
+    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+
+
+def header_fields(head: Column) -> Column:
+    """Fields of the first line of ``head`` with CSV quotes removed."""
+    return F.transform(F.split(header_line(head), ","), lambda x: F.regexp_replace(F.trim(x), '^"|"$', ""))
 
 
 def csv_data_lines(content: Column) -> Column:
@@ -156,44 +174,56 @@ def csv_data_lines(content: Column) -> Column:
     return (F.size(F.filter(lines, lambda x: F.trim(x) != "")) - 1).cast("bigint")
 
 
+def judge(probes: DataFrame, feeds: tuple[Feed, ...] = TRIP_FEEDS, path_col: str = "object_path",
+          csv_rows: Column | None = None) -> DataFrame:
+    """Format, row count, reason and Parquet columns of probed files.
+
+    ``probes`` holds per file its ``size``, its first bytes ``head`` and the parsed
+    ``footer`` (NULL unless the file opens with the Parquet magic).  ``csv_rows``
+    counts a CSV file's data lines when the whole content is at hand; otherwise the
+    CSV row count is left NULL for the reader to fill in.
+    """
+    size, head, footer = F.col("size"), F.col("head"), F.col("footer")
+    starts_parquet = (size >= 4) & (F.hex(F.substring(head, 1, 4)) == PARQUET_MAGIC_HEX)
+    is_pq = starts_parquet & F.coalesce(footer["complete"], F.lit(False))
+    required = _required_for(path_feed(F.col(path_col)), feeds)
+    is_csv = (~starts_parquet & (size > 0) & required.isNotNull()
+              & (F.size(F.array_except(required, header_fields(head))) == 0))
+    rows = csv_rows if csv_rows is not None else F.lit(None).cast("bigint")
+    others = [c for c in probes.columns if c not in ("size", "head", "footer", "content")]
+    return probes.select(
+        *others,
+        F.when(is_pq, "parquet").when(is_csv, "csv").otherwise("invalid").alias("format"),
+        F.when(is_pq, footer["num_rows"]).when(is_csv, rows).alias("row_count"),
+        F.when(size == 0, "empty").when(starts_parquet & ~is_pq, "truncated_parquet")
+        .when(~is_pq & ~is_csv, "unrecognized").alias("reason"),
+        F.when(is_pq, footer["columns"]).alias("columns"),
+        F.when(is_csv, header_line(head)).alias("header_line"))
+
+
 def classify(objects: DataFrame, feeds: tuple[Feed, ...] = TRIP_FEEDS, path_col: str = "object_path") -> DataFrame:
-    """Judge every object by its bytes, ignoring its file name.
+    """Judge every object (rows with ``content``) by its bytes, ignoring its file name.
 
     Adds ``format`` ('parquet', 'csv' or 'invalid'), ``row_count`` (data rows of a
     readable file), ``reason`` for an invalid one ('empty', 'truncated_parquet',
-    'unrecognized') and ``columns``, the Parquet schema as (name, Spark type) pairs.
-    A file that opens with the Parquet magic but has no complete footer is invalid,
-    never CSV.  CSV must carry the feed's required columns in its header.
+    'unrecognized'), ``columns``, the Parquet schema as (name, Spark type) pairs, and
+    ``header_line`` of a CSV file.  A file that opens with the Parquet magic but has
+    no complete footer is invalid, never CSV.  CSV must carry the feed's required
+    columns in its header.  Only files opening with the magic send their last bytes
+    to the footer parser.
     """
     content = F.col("content")
-    size = F.length(content)
+    size = F.length(content).cast("bigint")
     starts_parquet = (size >= 4) & (F.hex(F.substring(content, 1, 4)) == PARQUET_MAGIC_HEX)
     tail = F.expr(f"substring(content, greatest(length(content) - {FOOTER_TAIL_BYTES - 1}, 1), {FOOTER_TAIL_BYTES})")
-    others = [c for c in objects.columns if c != "content"]
-
-    pq_rows = objects.where(starts_parquet).withColumn("footer", parquet_footer(tail, size.cast("bigint")))
+    base = objects.withColumns({"size": size, "head": F.substring(content, 1, HEADER_BYTES)})
+    pq_rows = base.where(starts_parquet).withColumn("footer", parquet_footer(tail, size))
     # Footers larger than the tail are parsed again from the whole content.
     pq_known = pq_rows.where(F.col("footer.complete").isNotNull())
-    pq_big = pq_rows.where(F.col("footer.complete").isNull()).withColumn(
-        "footer", parquet_footer(content, size.cast("bigint")))
-    parsed = pq_known.unionByName(pq_big)
-    pq_out = parsed.select(
-        *others,
-        F.when(F.col("footer.complete"), "parquet").otherwise("invalid").alias("format"),
-        F.when(F.col("footer.complete"), F.col("footer.num_rows")).alias("row_count"),
-        F.when(~F.col("footer.complete"), "truncated_parquet").alias("reason"),
-        F.when(F.col("footer.complete"), F.col("footer.columns")).alias("columns"))
-
-    rest = objects.where(~starts_parquet)
-    required = _required_for(path_feed(F.col(path_col)), feeds)
-    is_csv = (size > 0) & required.isNotNull() & (F.size(F.array_except(required, header_fields(content))) == 0)
-    csv_out = rest.select(
-        *others,
-        F.when(is_csv, "csv").otherwise("invalid").alias("format"),
-        F.when(is_csv, csv_data_lines(content)).alias("row_count"),
-        F.when(size == 0, "empty").when(~is_csv, "unrecognized").alias("reason"),
-        F.lit(None).cast(FOOTER_TYPE["columns"].dataType).alias("columns"))
-    return pq_out.unionByName(csv_out)
+    pq_big = pq_rows.where(F.col("footer.complete").isNull()).withColumn("footer", parquet_footer(content, size))
+    rest = base.where(~starts_parquet).withColumn("footer", F.lit(None).cast(FOOTER_TYPE))
+    probes = pq_known.unionByName(pq_big).unionByName(rest)
+    return judge(probes, feeds, path_col, csv_data_lines(content))
 
 
 def quarantine_reasons(classified: DataFrame) -> DataFrame:
@@ -214,3 +244,11 @@ def feed_periods(df: DataFrame, path_col: str = "object_path") -> DataFrame:
     p = F.col(path_col)
     return df.withColumns({"feed": path_feed(p), "yyyy": four_digit_year(path_year(p)),
                            "mm": padded_month(path_month(p))})
+
+
+HEADER_TABLE_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_header_table(headers: DataFrame) -> DataFrame:
+    """A per-file header table, broadcast when its row count is within bounds."""
+    return F.broadcast(headers) if headers.count() <= HEADER_TABLE_MAX_BROADCAST_ROWS else headers

@@ -21,7 +21,8 @@ from tripmart.feeds import TRIP_FEEDS, Feed
 from tripmart.functions.periods import raw_object_path
 from tripmart.operators import raw
 from tripmart.sinks.curated import write_empty_month, write_months
-from tripmart.sources.csv_text import read_csv_objects
+from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows
+from tripmart.sources.raw_files import judge_files, read_csv_files
 from tripmart.sources.parquet_files import cast_to_schema, read_parquet_groups, widen_schema
 from tripmart.session import scratch_dir
 
@@ -76,20 +77,6 @@ def list_raw(spark: SparkSession, raw_root: str, year: int | None = None) -> Dat
     return spark.createDataFrame(rows, "object_path string, size bigint")
 
 
-def raw_files(spark: SparkSession, raw_root: str, year: int | None = None) -> DataFrame:
-    """Every file of the raw zone (or of one year) with its object path and bytes."""
-    listing = list_raw(spark, raw_root, year)
-    pattern = f"{raw_root.rstrip('/')}/raw/*/{year:04d}/*/*" if year is not None else f"{raw_root.rstrip('/')}/raw/*/*/*/*"
-    try:
-        found = spark.read.format("binaryFile").load(pattern).select(
-            F.regexp_extract("path", RAW_PATH_PATTERN, 1).alias("object_path"), "content")
-    except AnalysisException:
-        found = spark.createDataFrame([], "object_path string, content binary")
-    empty = F.lit(bytearray()).cast("binary")
-    return listing.join(found, "object_path", "left").select(
-        "object_path", F.when(F.col("size") == 0, empty).otherwise(F.col("content")).alias("content"))
-
-
 def period_grid(spark: SparkSession, feeds: tuple[Feed, ...], year: int, months: list[int]) -> DataFrame:
     """One row per feed and month with the raw path of its file."""
     rows = [(f.name, year, m) for f in feeds for m in months]
@@ -143,6 +130,10 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     Returns one status row per feed and month (format, status, row_count), written
     once and read back.  ``on_error='fail'`` stops at the first unreadable month
     before anything is written.  ``only`` restricts the work to (feed, month) pairs.
+
+    Files are judged from their first bytes and footers only (range reads on the
+    executors); Parquet months are read by Spark's Parquet reader, one scan per
+    footer schema, and CSV months by Spark's text reader, both split across tasks.
     """
     check_disjoint(raw_root, curated_root)
     months = list(months or range(1, 13))
@@ -150,10 +141,11 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     if only is not None:
         pairs = spark.createDataFrame(sorted(only), "feed string, src_month int")
         grid = grid.join(pairs, ["feed", "src_month"], "left_semi")
-    files = raw_files(spark, raw_root, year).join(grid.select("object_path"), "object_path", "left_semi")
-    classified = raw.classify(files, feeds).checkpoint()
-    statuses = month_statuses(grid, classified).checkpoint()
-    facts = statuses.select("feed", "src_year", "src_month", "status", "reason", "format", "row_count").collect()
+    listing = list_raw(spark, raw_root, year).join(grid.select("object_path"), "object_path", "left_semi")
+    with arrow_batch_rows(spark, BLOB_BATCH_ROWS):
+        classified = judge_files(spark, listing, raw_root, feeds).checkpoint()
+    facts = month_statuses(grid, classified).select(
+        "feed", "src_year", "src_month", "status", "reason", "format", "row_count", "object_path").collect()
     for r in facts:
         if r.status != "ok":
             log.warning("skipping %s %04d-%02d: %s (%s)", r.feed, r.src_year, r.src_month, r.status,
@@ -163,6 +155,7 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     footers = {}
     for r in classified.where(F.col("format") == "parquet").select("object_path", "columns").collect():
         footers[r.object_path] = [(c.name, c.type) for c in r.columns]
+    csv_counts: dict[str, int] = {}
     for feed in feeds:
         feed_root = f"{curated_root.rstrip('/')}/pq/{feed.name}"
         ok = [r for r in facts if r.feed == feed.name and r.status == "ok"]
@@ -173,15 +166,21 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
         pq_files = [(f"{raw_root.rstrip('/')}/{p}", tuple(cols)) for p, cols in feed_paths.items()]
         from_pq = read_parquet_groups(spark, pq_files, target).select(
             F.regexp_extract("source_file", RAW_PATH_PATTERN, 1).alias("object_path"), *target.names)
-        csv_objs = files.join(classified.where((F.col("format") == "csv")).select("object_path"), "object_path",
-                              "left_semi").where(raw.path_feed(F.col("object_path")) == feed.name)
-        from_csv = read_csv_objects(csv_objs, ["object_path"], target, CSV_ALIASES)
+        csv_files = classified.where((F.col("format") == "csv")
+                                     & (raw.path_feed(F.col("object_path")) == feed.name))
+        from_csv = read_csv_files(spark, raw_root, csv_files, target, CSV_ALIASES)
+        if any(r.format == "csv" for r in ok):
+            csv_counts.update({r.object_path: r["count"] for r in from_csv.groupBy("object_path").count().collect()})
         rows = raw.with_period(from_pq.unionByName(from_csv)).drop("feed", "object_path")
-        nonempty = [(r.src_year, r.src_month) for r in ok if (r.row_count or 0) > 0]
-        write_months(rows, feed_root, files_per_month, nonempty)
-        for r in ok:
-            if not r.row_count:
+        counted = [(r, r.row_count if r.format == "parquet" else csv_counts.get(r.object_path, 0)) for r in ok]
+        write_months(rows, feed_root, files_per_month, [(r.src_year, r.src_month) for r, n in counted if n])
+        for r, n in counted:
+            if not n:
                 write_empty_month(spark, feed_root, target, r.src_year, r.src_month)
+    counts = spark.createDataFrame(sorted(csv_counts.items()), "object_path string, csv_rows bigint")
+    statuses = month_statuses(grid, classified).join(counts, "object_path", "left").withColumn(
+        "row_count", F.when(F.col("format") == "csv", F.coalesce("csv_rows", F.lit(0)).cast("bigint"))
+        .otherwise(F.col("row_count")))
     out = status_dir or scratch_dir(spark, "compaction-status")
     statuses.select(*STATUS_COLUMNS).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
