@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.measures import exact_sum
 from tripmart.functions.periods import file_month_start, month_start
 from tripmart.operators.align import SERVICE_TYPE
-from tripmart.operators.report import bounded_broadcast
+from tripmart.operators.broadcast import bounded_broadcast
 
 
 def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:

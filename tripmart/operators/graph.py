@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200,
-                   check_every: int = 5) -> DataFrame:
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
+                   check_every: int = 10) -> DataFrame:
     """Stationary ranks of the damped random walk over zone-to-zone trips.
 
     With probability ``damping`` the walk follows an out-edge in proportion to its
     trip count, otherwise it jumps to a uniform node; nodes without out-edges always
-    jump.  Iterates until the L1 change is below ``tol``.
+    jump.  Iterates until the L1 change over one step is below ``tol``; the
+    distance to the fixed point is then at most ``tol * damping / (1 - damping)``.
     """
     pairs = trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()).select(
         F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.periods import file_month_start, month_start
 from tripmart.operators.align import SERVICE_TYPE
-from tripmart.operators.report import bounded_broadcast, ZONE_TABLE_MAX_BROADCAST_ROWS
+from tripmart.operators.broadcast import bounded_broadcast
+from tripmart.operators.report import ZONE_TABLE_MAX_BROADCAST_ROWS
 
 PERIOD_KEYS = [SERVICE_TYPE, "src_year", "src_month"]
 

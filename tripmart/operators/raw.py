@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.feeds import TRIP_FEEDS, Feed
+from tripmart.operators.broadcast import keep_keys
 from tripmart.functions.periods import curated_dir, four_digit_year, padded_month, report_table_name
 
 PARQUET_MAGIC_HEX = "50415231"  # the four bytes "PAR1" that open and close a Parquet file
@@ -82,7 +83,7 @@ def live_objects(objects: DataFrame) -> DataFrame:
     with a semi join, so the blobs are read where they are and never shuffled twice.
     """
     newest = objects.groupBy("object_path").agg(F.max("generation").alias("generation"))
-    return objects.join(newest, ["object_path", "generation"], "left_semi")
+    return keep_keys(objects, newest, ["object_path", "generation"])
 
 
 def footer_facts_function():
@@ -251,4 +252,5 @@ HEADER_TABLE_MAX_BROADCAST_ROWS = 1_000_000
 
 def bounded_header_table(headers: DataFrame) -> DataFrame:
     """A per-file header table, broadcast when its row count is within bounds."""
-    return F.broadcast(headers) if headers.count() <= HEADER_TABLE_MAX_BROADCAST_ROWS else headers
+    from tripmart.operators.broadcast import bounded_broadcast
+    return bounded_broadcast(headers, HEADER_TABLE_MAX_BROADCAST_ROWS)

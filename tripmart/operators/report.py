@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.measures import exact_mean, exact_partial_sum, exact_sum, from_partial
 from tripmart.functions.periods import month_start
 from tripmart.operators.align import SERVICE_TYPE
+from tripmart.operators.broadcast import bounded_broadcast
 
 REPORT_KEYS = ["revenue_zone", "revenue_month", SERVICE_TYPE]
 
@@ -157,15 +158,6 @@ def revenue_rollup(trips: DataFrame, exact: bool = True) -> DataFrame:
     return rolled.select(level.alias("level"), *REPORT_KEYS, "total_amount", "trip_count")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is at most ``max_rows``.
-
-    The count is taken first, so a dimension that grows past the bound is joined
-    with a shuffle instead of exhausting executor memory.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 ZONE_TABLE_MAX_BROADCAST_ROWS = 100_000
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.feeds import GREEN, TRIP_FEEDS, TRIP_TABLES, YELLOW, feed_by_name
 from tripmart.functions.periods import file_month_start
 from tripmart.operators import align, raw, report
+from tripmart.operators.broadcast import keep_keys
 from tripmart.operators.quality import expected_periods
 from tripmart.plans import compaction
 from tripmart.session import read_table, scratch_dir
@@ -61,7 +62,7 @@ def quarantine_unreadable_objects(spark: SparkSession, root: str, quarantine_roo
     bad = classified_objects(spark, root).where(F.col("format") == "invalid").select(
         "generation", "object_path", "reason", "bytes")
     target = quarantine_root or scratch_dir(spark, "quarantine")
-    blobs = raw_objects(spark, root).join(bad.select("generation"), "generation", "left_semi").select(
+    blobs = keep_keys(raw_objects(spark, root), bad.select("generation"), "generation").select(
         F.concat_ws("/", F.col("generation").cast("string"), F.col("object_path")).alias("qpath"), "content")
     land_once(spark, blobs, target, f"{target}/_status", path_col="qpath")
     return bad
@@ -101,7 +102,7 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
 def _csv_objects(spark: SparkSession, root: str, feed: str | None) -> DataFrame:
     objs = raw_objects(spark, root)
     csv = classified_objects(spark, root).where(F.col("format") == "csv").select("generation")
-    chosen = objs.join(csv, "generation", "left_semi")
+    chosen = keep_keys(objs, csv, "generation")
     if feed is not None:
         chosen = chosen.where(raw.path_feed(F.col("object_path")) == feed)
     return chosen
@@ -150,7 +151,7 @@ def cast_to_feed_schema(spark: SparkSession, root: str, feed: str = "yellow") ->
     f = feed_by_name(feed)
     judged = classified_objects(spark, root).where(
         (F.col("format") == "parquet") & (raw.path_feed(F.col("object_path")) == feed))
-    chosen = raw_objects(spark, root).join(judged.select("generation"), "generation", "left_semi")
+    chosen = keep_keys(raw_objects(spark, root), judged.select("generation"), "generation")
     dest = scratch_dir(spark, "versions")
     land_versions(spark, chosen, dest, by_generation=True)
     files = [(f"{dest}/{r.generation}/{r.object_path}", tuple((c.name, c.type) for c in r.columns))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tripmart.feeds import TRIP_FEEDS
 from tripmart.functions.measures import exact_partial_sum, from_partial
 from tripmart.operators import align, raw, report
+from tripmart.operators.broadcast import keep_keys
 from tripmart.functions.periods import month_start
 from tripmart.plans import compaction
 from tripmart.plans.ingest import LANDING_LOG, landing_log
@@ -51,8 +52,7 @@ def land_batch(batch: DataFrame, batch_id: int, raw_root: str) -> None:
     held = landing_log(spark, raw_root).select("object_path", F.col("generation").alias("held"))
     fresh = (newest.join(held, "object_path", "left")
              .where(F.col("held").isNull() | (F.col("generation") > F.col("held"))).drop("held"))
-    chosen = batch.join(fresh, ["object_path", "generation"], "left_semi").select("object_path", "generation",
-                                                                                   "content")
+    chosen = keep_keys(batch, fresh, ["object_path", "generation"]).select("object_path", "generation", "content")
     root = raw_root.rstrip("/")
     status = land_once(spark, chosen.select("object_path", "content"), root,
                        f"{root}/_landing_status/batch={batch_id}.{__import__('uuid').uuid4().hex[:8]}")
