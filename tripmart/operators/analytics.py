@@ -184,3 +184,55 @@ def fare_anomaly_flags(trips: DataFrame, spread: float = 4.0, accuracy: int = 10
             .select(SERVICE_TYPE, "src_year", "src_month", "VendorID", "pickup_datetime", "dropoff_datetime",
                     "PULocationID", "DOLocationID", "trip_distance", "duration_min", "fare_amount",
                     "total_amount", "reasons"))
+
+
+# Payment type codes and their meaning as the feeds define them.
+PAYMENT_TYPES = {0: "not recorded", 1: "card", 2: "cash", 3: "no charge", 4: "dispute"}
+
+
+def payment_mix(trips: DataFrame, exact: bool = True) -> DataFrame:
+    """Trips, revenue and tip share per feed, pickup month and payment type.
+
+    ``tip_share`` is the sum of tips over the sum of fares (NULL when the fares sum
+    to zero or are all NULL); codes outside the known list are labelled 'other'.
+    """
+    codes = F.create_map(*[x for code, name in PAYMENT_TYPES.items() for x in (F.lit(code).cast("bigint"), F.lit(name))])
+    label = F.when(F.col("payment_type").isNotNull(),
+                   F.coalesce(F.element_at(codes, F.col("payment_type").cast("bigint")), F.lit("other")))
+    tip_t, fare_t, total_t = (trips.schema[c].dataType for c in ("tip_amount", "fare_amount", "total_amount"))
+    agg = (trips.select(SERVICE_TYPE, month_start("pickup_datetime").alias("revenue_month"), "payment_type",
+                        "tip_amount", "fare_amount", "total_amount")
+           .groupBy(SERVICE_TYPE, "revenue_month", "payment_type")
+           .agg(F.count(F.lit(1)).alias("trip_count"),
+                exact_sum("total_amount", total_t, exact).alias("total_amount"),
+                exact_sum("tip_amount", tip_t, exact).alias("tips"),
+                exact_sum("fare_amount", fare_t, exact).alias("fares")))
+    share = F.when(F.col("fares") != 0, F.col("tips") / F.col("fares"))
+    return agg.select(SERVICE_TYPE, "revenue_month", "payment_type", label.alias("payment_label"), "trip_count",
+                      "total_amount", share.alias("tip_share"))
+
+
+def airport_trip_revenue(trips: DataFrame, zones: DataFrame, exact: bool = True) -> DataFrame:
+    """Trips and revenue to and from airport zones per feed and pickup month.
+
+    A trip picked up in a zone whose service_zone is 'Airports' is 'from_airport';
+    otherwise one dropped off in such a zone is 'to_airport'; other trips are not
+    counted.  Trips are reduced to (pickup zone, dropoff zone, month, feed) first,
+    and only that table meets the airport list, broadcast after its size check.
+    """
+    from tripmart.functions.measures import exact_partial_sum, from_partial
+    from tripmart.operators.report import ZONE_TABLE_MAX_BROADCAST_ROWS
+    total_t = trips.schema["total_amount"].dataType
+    pairs = (trips.select(SERVICE_TYPE, month_start("pickup_datetime").alias("revenue_month"),
+                          F.col("PULocationID").alias("pu"), F.col("DOLocationID").alias("do"), "total_amount")
+             .groupBy(SERVICE_TYPE, "revenue_month", "pu", "do")
+             .agg(F.count(F.lit(1)).alias("n"), exact_partial_sum("total_amount", total_t, exact).alias("t")))
+    airports = bounded_broadcast(zones.where(F.col("service_zone") == "Airports")
+                                 .select(F.col("LocationID").alias("zone")).distinct(), ZONE_TABLE_MAX_BROADCAST_ROWS)
+    flagged = (pairs.join(airports.withColumn("pu_airport", F.lit(True)).withColumnRenamed("zone", "pu"), "pu", "left")
+               .join(airports.withColumn("do_airport", F.lit(True)).withColumnRenamed("zone", "do"), "do", "left"))
+    direction = (F.when(F.col("pu_airport"), "from_airport").when(F.col("do_airport"), "to_airport"))
+    return (flagged.withColumn("direction", direction).where(F.col("direction").isNotNull())
+            .groupBy(SERVICE_TYPE, "revenue_month", "direction")
+            .agg(F.sum("n").cast("bigint").alias("trip_count"),
+                 from_partial(F.sum("t"), total_t, exact).alias("total_amount")))

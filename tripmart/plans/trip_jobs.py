@@ -195,3 +195,11 @@ def fare_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     return graph.zone_flow_rank(unified_trips(spark, root, year))
+
+
+def payment_mix_by_month(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    return analytics.payment_mix(unified_trips(spark, root, year))
+
+
+def airport_trip_revenue(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    return analytics.airport_trip_revenue(unified_trips(spark, root, year), read_table(spark, root, "taxi_zones"))
