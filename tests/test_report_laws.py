@@ -126,9 +126,30 @@ def test_rollup_levels_add_up(spark, root):
         assert n == sum(r.trip_count for r in rows if r.level == "month" and r.service_type == feed)
 
 
-def test_upsert_equals_full_report(spark, root):
+def test_upsert_equals_full_report_and_is_idempotent(spark, root):
+    import tempfile
+
+    from tripmart.sinks.tables import fresh_namespace, upsert_table
+    full = trip_jobs.monthly_revenue_report(spark, root)
+    ns = fresh_namespace(spark, tempfile.mkdtemp(prefix="wh-"))
+    merged = trip_jobs.upsert_report_months(spark, root, namespace=ns)
+    assert_same_bag(merged, full.toPandas())
+    upsert_table(spark, f"{ns}.reports_2024", full, report.REPORT_KEYS)
+    assert_same_bag(spark.table(f"{ns}.reports_2024"), full.toPandas())
+
+
+def test_failed_merge_leaves_old_table(spark, root):
+    import tempfile
+
+    from tripmart.sinks.tables import fresh_namespace, publish, upsert_table
+    ns = fresh_namespace(spark, tempfile.mkdtemp(prefix="wh-"))
+    table = f"{ns}.reports_2024"
     full = trip_jobs.monthly_revenue_report(spark, root)
-    assert_same_bag(trip_jobs.upsert_report_months(spark, root), full.toPandas())
+    publish(full, table)
+    broken = full.withColumn("revenue_monthly_fare", F.raise_error(F.lit("merge input failed")).cast("double"))
+    with pytest.raises(Exception):
+        upsert_table(spark, table, broken, report.REPORT_KEYS)
+    assert spark.table(table).count() == full.count()
 
 
 def test_zone_flow_rank_matches_power_iteration(spark):

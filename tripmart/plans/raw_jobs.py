@@ -120,7 +120,7 @@ def convert_csv_to_parquet(spark: SparkSession, root: str, curated_root: str | N
     row counts are read back from the Parquet written.
     """
     target = curated_root or scratch_dir(spark, "curated")
-    compaction.check_disjoint(f"{target}/raw", target + "/converted")
+    compaction.check_disjoint(f"{root.rstrip('/')}/raw_objects.parquet", f"{target.rstrip('/')}/converted")
     counts = []
     for feed in TRIP_FEEDS:
         objs = _csv_objects(spark, root, feed.name)
@@ -184,24 +184,29 @@ def compact_year_files(spark: SparkSession, root: str, year: int = REPORT_YEAR,
 
 def report_from_curated(spark: SparkSession, curated_root: str, year: int) -> DataFrame:
     """The monthly revenue report of one year of curated files of both feeds."""
+    from tripmart.sources import curated
     frames = {}
     for feed in TRIP_FEEDS:
         try:
-            frames[feed.name] = compaction.read_curated(spark, curated_root, feed.name).where(F.col("src_year") == year)
-        except Exception:
+            frames[feed.name] = curated.read_year(spark, f"{curated_root.rstrip('/')}/pq/{feed.name}", year)
+        except FileNotFoundError:
             continue
     return report.monthly_revenue(align.unify(frames, TRIP_FEEDS))
 
 
 def yearly_report_publish(spark: SparkSession, root: str, year: int = REPORT_YEAR, mode: str = "errorifexists",
-                          namespace: str | None = None) -> DataFrame:
+                          namespace: str | None = None, table: str | None = None,
+                          work: str | None = None) -> DataFrame:
     """Compact a year of the raw zone, report it from the curated files and publish
-    it as ``reports_<year>``; publishing runs only after compaction succeeded."""
-    base = scratch_dir(spark, "yearly")
+    it as ``reports_<year>`` (or ``table``); publishing runs only after compaction
+    succeeded.  Each month's status is logged."""
+    base = work or scratch_dir(spark, "yearly")
     land_raw_files(spark, root, f"{base}/lake")
-    compaction.compact(spark, f"{base}/lake", f"{base}/curated", year).collect()
+    statuses = compaction.compact(spark, f"{base}/lake", f"{base}/curated", year)
+    for r in statuses.orderBy("feed", "src_month").collect():
+        log.info("%s %04d-%02d: %s %s rows=%s", r.feed, r.src_year, r.src_month, r.status, r.format, r.row_count)
     ns = namespace or fresh_namespace(spark, f"{base}/warehouse")
-    table = f"{ns}.reports_{year:04d}"
+    table = table or f"{ns}.reports_{year:04d}"
     publish(report_from_curated(spark, f"{base}/curated", year), table, mode)
     return spark.table(table)
 

@@ -98,10 +98,18 @@ def top_zones_by_revenue(spark: SparkSession, root: str, year: int = REPORT_YEAR
     return report.top_zones_by_revenue(monthly_revenue_report(spark, root, year), k)
 
 
-def upsert_report_months(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Merge the full year's report into a report of its first half-year, by key."""
+def upsert_report_months(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                         namespace: str | None = None) -> DataFrame:
+    """Publish the report of the year's first half, merge the full year's report into
+    that table by key, and return the table read back."""
+    from tripmart.session import scratch_dir
+    from tripmart.sinks.tables import fresh_namespace, publish, upsert_table
+    ns = namespace or fresh_namespace(spark, scratch_dir(spark, "warehouse"))
+    table = f"{ns}.reports_{year:04d}"
     old_trips = unified_trips(spark, root, year).where(F.col("src_month").between(1, 6))
-    return report.merge_by_key(report.monthly_revenue(old_trips), monthly_revenue_report(spark, root, year))
+    publish(report.monthly_revenue(old_trips), table)
+    upsert_table(spark, table, monthly_revenue_report(spark, root, year), report.REPORT_KEYS)
+    return spark.table(table)
 
 
 def report_reconciliation(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:

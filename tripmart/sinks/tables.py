@@ -47,3 +47,11 @@ def fresh_namespace(spark: SparkSession, location: str, prefix: str = "tripmart"
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+def upsert_table(spark: SparkSession, table: str, new: DataFrame, keys: list[str]) -> str:
+    """Merge ``new`` into ``table`` by ``keys`` (NULL equal to NULL): matching rows are
+    replaced, other old rows kept.  Returns the name the replaced version is kept under."""
+    from tripmart.operators.report import merge_by_key
+    merged = merge_by_key(spark.table(table), new, keys)
+    return replace_by_merge(spark, merged, table)

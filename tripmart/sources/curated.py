@@ -1,7 +1,8 @@
 """Read the curated zone: one Parquet folder per feed and month.
 
 Two layouts are understood: ``pq/<feed>/src_year=<Y>/src_month=<M>/`` (written by
-this library; Spark prunes partitions from the year filter) and the plain
+this library; only the year's folder is listed, and the period columns come
+from the folder names) and the plain
 ``pq/<feed>/<YYYY>/<MM>/``, where only the requested year's folders are listed and
 the period is taken from the path.
 """
@@ -30,7 +31,11 @@ def read_year(spark: SparkSession, feed_root: str, year: int) -> DataFrame:
     """All months of ``year`` of one feed, with ``src_year`` and ``src_month`` as ints."""
     names = _children(feed_root)
     if any(n.startswith("src_year=") for n in names):
-        return spark.read.parquet(feed_root).where(F.col("src_year") == year)
+        # Listing starts at the year's folder; basePath keeps src_year and src_month as columns.
+        year_dir = f"{feed_root.rstrip('/')}/src_year={year}"
+        if f"src_year={year}" not in names:
+            raise FileNotFoundError(f"no folder for {year} under {feed_root}")
+        return spark.read.option("basePath", feed_root).parquet(year_dir)
     year_dir = f"{feed_root.rstrip('/')}/{year:04d}"
     months = sorted(n for n in _children(year_dir) if n.isdigit())
     if not months:

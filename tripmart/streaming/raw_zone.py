@@ -25,6 +25,7 @@ from tripmart.operators import align, raw, report
 from tripmart.operators.broadcast import keep_keys
 from tripmart.functions.periods import month_start
 from tripmart.plans import compaction
+from tripmart.sources import curated
 from tripmart.plans.ingest import LANDING_LOG, landing_log
 from tripmart.sinks.files import land_once
 
@@ -179,8 +180,7 @@ def refresh_partials(spark: SparkSession, curated_root: str, year: int, statuses
     for feed in TRIP_FEEDS:
         months = sorted(m for f, m in ok if f == feed.name)
         if months:
-            rows = (compaction.read_curated(spark, curated_root, feed.name)
-                    .where((F.col("src_year") == year) & F.col("src_month").isin(months)))
+            rows = curated.read_year(spark, f"{root}/pq/{feed.name}", year).where(F.col("src_month").isin(months))
             fresh.append(partial_report(align.tag_service_type(align.rename_feed_columns(rows, feed), feed.name)))
     new = fresh[0] if len(fresh) == 1 else fresh[0].unionByName(fresh[1])
     prev = latest_version(parts_dir, before=batch_id)
