@@ -150,14 +150,9 @@ def landing_log(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def held_paths(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Object paths the raw zone holds: files under ``raw/`` (content not read)."""
-    from pyspark.errors import AnalysisException
-    try:
-        files = spark.read.format("binaryFile").load(f"{raw_root.rstrip('/')}/raw/*/*/*/*").select("path", "length")
-    except AnalysisException:
-        return spark.createDataFrame([], "object_path string, length bigint")
-    return files.select(F.regexp_extract("path", r"(raw/[^/]+/[0-9]{4}/[0-9]{2}/[^/]+)$", 1).alias("object_path"),
-                        "length")
+    """Object paths the raw zone holds, empty files included (content not read)."""
+    from tripmart.plans.compaction import list_raw
+    return list_raw(spark, raw_root).select("object_path", F.col("size").alias("length"))
 
 
 def backfill(spark: SparkSession, manifest: DataFrame, raw_root: str, retries: int = 1) -> DataFrame:
