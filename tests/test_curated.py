@@ -60,3 +60,16 @@ def test_at_most_n_files_per_month(spark):
         files = [f for f in os.listdir(os.path.join(root, "src_year=2024", f"src_month={m}")) if f.endswith(".parquet")]
         assert len(files) == expect
     assert read_year(spark, root, 2024).count() == 1001
+
+
+def test_files_sized_from_bytes(spark):
+    from tripmart.sinks.curated import files_for_bytes
+    assert files_for_bytes({(2024, 1): 10, (2024, 2): 1000}, target_file_bytes=100) == {(2024, 1): 1, (2024, 2): 10}
+    root = os.path.join(tempfile.mkdtemp(prefix="cur-"), "pq", "yellow")
+    many = spark.range(2000).select(F.col("id").cast("int").alias("trip"), F.lit(None).cast("timestamp_ntz").alias(
+        "pickup"), F.lit(2024).alias("src_year"), (F.col("id") % 2 + 1).cast("int").alias("src_month"))
+    write_months(many, root, periods=[(2024, 1), (2024, 2)], files_by_period={(2024, 1): 2, (2024, 2): 7})
+    for m, expect in ((1, 2), (2, 7)):
+        files = [f for f in os.listdir(os.path.join(root, "src_year=2024", f"src_month={m}")) if f.endswith(".parquet")]
+        assert len(files) == expect
+    assert read_year(spark, root, 2024).count() == 2000

@@ -35,8 +35,9 @@ def run_report(spark: SparkSession, green: str, yellow: str, output: str, year:
 
 def run_compact(spark: SparkSession, args) -> None:
     for feed, src, dst in ((GREEN, args.input_green, args.output_green), (YELLOW, args.input_yellow, args.output_yellow)):
-        statuses = compaction.compact(spark, src, dst, args.year, feeds=(feed,), files_per_month=args.files_per_month,
-                                      on_error=args.on_error)
+        statuses = compaction.compact(spark, src, dst, args.year, feeds=(feed,),
+                                      files_per_month=args.files_per_month or None, on_error=args.on_error,
+                                      target_file_bytes=args.target_file_mb << 20)
         statuses.orderBy("feed", "src_month").show(24, truncate=False)
 
 
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("input_green", "input_yellow", "output_green", "output_yellow"):
         comp.add_argument(f"--{name}", required=True)
     comp.add_argument("--year", type=int, required=True)
-    comp.add_argument("--files_per_month", type=int, default=4)
+    comp.add_argument("--files_per_month", type=int, default=4, help="0 sizes the file count from the month's bytes")
+    comp.add_argument("--target_file_mb", type=int, default=256)
     comp.add_argument("--on_error", choices=["skip", "fail"], default="skip")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from tripmart.feeds import TRIP_FEEDS, Feed
 from tripmart.functions.periods import raw_object_path
 from tripmart.operators import raw
-from tripmart.sinks.curated import write_empty_month, write_months
+from tripmart.sinks.curated import files_for_bytes, write_empty_month, write_months
 from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows
 from tripmart.sources.raw_files import judge_files, read_csv_files
 from tripmart.sources.parquet_files import cast_to_schema, read_parquet_groups, widen_schema
@@ -123,13 +123,16 @@ def feed_schema(spark: SparkSession, feed: Feed, footers: list[list[tuple[str, s
 
 
 def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, feeds: tuple[Feed, ...] = TRIP_FEEDS,
-            months: list[int] | None = None, files_per_month: int = 4, on_error: str = "skip",
-            status_dir: str | None = None, only: set[tuple[str, int]] | None = None) -> DataFrame:
+            months: list[int] | None = None, files_per_month: int | None = 4, on_error: str = "skip",
+            status_dir: str | None = None, only: set[tuple[str, int]] | None = None,
+            target_file_bytes: int = 256 << 20) -> DataFrame:
     """Rewrite the months of ``year`` from the raw zone into ``curated_root/pq/<feed>/``.
 
     Returns one status row per feed and month (format, status, row_count), written
     once and read back.  ``on_error='fail'`` stops at the first unreadable month
     before anything is written.  ``only`` restricts the work to (feed, month) pairs.
+    ``files_per_month=None`` sizes each month's file count from its raw bytes
+    (``target_file_bytes`` per file) instead of a fixed cap.
 
     Files are judged from their first bytes and footers only (range reads on the
     executors); Parquet months are read by Spark's Parquet reader, one scan per
@@ -144,6 +147,7 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     listing = list_raw(spark, raw_root, year).join(grid.select("object_path"), "object_path", "left_semi")
     with arrow_batch_rows(spark, BLOB_BATCH_ROWS):
         classified = judge_files(spark, listing, raw_root, feeds).checkpoint()
+    sizes = {r.object_path: r.size for r in listing.collect()}
     facts = month_statuses(grid, classified).select(
         "feed", "src_year", "src_month", "status", "reason", "format", "row_count", "object_path").collect()
     for r in facts:
@@ -173,7 +177,12 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
             csv_counts.update({r.object_path: r["count"] for r in from_csv.groupBy("object_path").count().collect()})
         rows = raw.with_period(from_pq.unionByName(from_csv)).drop("feed", "object_path")
         counted = [(r, r.row_count if r.format == "parquet" else csv_counts.get(r.object_path, 0)) for r in ok]
-        write_months(rows, feed_root, files_per_month, [(r.src_year, r.src_month) for r, n in counted if n])
+        written = [(r.src_year, r.src_month) for r, n in counted if n]
+        by_bytes = None
+        if files_per_month is None:
+            by_bytes = files_for_bytes({(r.src_year, r.src_month): sizes.get(r.object_path, 0) for r, _ in counted},
+                                       target_file_bytes)
+        write_months(rows, feed_root, files_per_month or 1, written, by_bytes)
         for r, n in counted:
             if not n:
                 write_empty_month(spark, feed_root, target, r.src_year, r.src_month)

@@ -1,10 +1,11 @@
 """Write trips to the curated zone, one folder per feed and month.
 
 One write job covers every month of a feed.  Rows are spread over at most
-``files_per_month`` files per month: a month's rows go to partitions
-``month_index * files_per_month + slot`` where the slot comes from a hash of the
-row, so a retried task rebuilds the same files and no key column decides the
-split.  Dynamic partition overwrite replaces exactly the months written.
+``files_per_month`` files per month (or a count sized from the month's bytes): a
+month's rows go to the partitions ``offset(month) + slot``, where the slot comes
+from a hash of the row, so a retried task rebuilds the same files and no key
+column decides the split.  Dynamic partition overwrite replaces exactly the
+months written.
 """
 
 from __future__ import annotations
@@ -13,30 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _month_index(periods: list[tuple[int, int]]):
+def _lookup(periods: list[tuple[int, int]], values: list[int]):
     expr = None
-    for i, (y, m) in enumerate(periods):
+    for (y, m), v in zip(periods, values):
         cond = (F.col("src_year") == y) & (F.col("src_month") == m)
-        expr = F.when(cond, i) if expr is None else expr.when(cond, i)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
     return expr
 
 
 def write_months(df: DataFrame, feed_root: str, files_per_month: int = 4,
-                 periods: list[tuple[int, int]] | None = None) -> None:
-    """Replace the months present in ``df`` under ``feed_root`` (``src_year=/src_month=`` folders)."""
-    spark = df.sparkSession
+                 periods: list[tuple[int, int]] | None = None,
+                 files_by_period: dict[tuple[int, int], int] | None = None) -> None:
+    """Replace the months present in ``df`` under ``feed_root`` (``src_year=/src_month=`` folders).
+
+    Each month gets at most ``files_per_month`` files, or ``files_by_period[(y, m)]``
+    when given (see ``files_for_bytes``), so large months can be written by many tasks.
+    """
     if periods is None:
         periods = sorted((r[0], r[1]) for r in df.select("src_year", "src_month").distinct().collect())
     if not periods:
         return
+    counts = [max(1, (files_by_period or {}).get(p, files_per_month)) for p in periods]
+    offsets = [sum(counts[:i]) for i in range(len(counts))]
     data_cols = [F.col(f"`{c}`") for c in df.columns if c not in ("src_year", "src_month")]
-    slot = F.pmod(F.xxhash64(*data_cols), F.lit(files_per_month))
-    pid = (_month_index(periods) * files_per_month + slot).cast("int")
-    spread = df.repartitionById(len(periods) * files_per_month, pid)
+    slot = F.pmod(F.xxhash64(*data_cols), _lookup(periods, counts).cast("bigint"))
+    pid = (_lookup(periods, offsets) + slot).cast("int")
+    spread = df.repartitionById(sum(counts), pid)
     (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("src_year", "src_month").parquet(feed_root))
 
 
+def files_for_bytes(sizes: dict[tuple[int, int], int], target_file_bytes: int = 256 << 20) -> dict[tuple[int, int], int]:
+    """Files per month so that each holds about ``target_file_bytes`` of input."""
+    return {p: max(1, -(-b // target_file_bytes)) for p, b in sizes.items()}
+
+
 def write_empty_month(spark: SparkSession, feed_root: str, schema, year: int, month: int) -> None:
     """Replace one month with an empty file of ``schema``: a readable month with no rows."""
     folder = f"{feed_root.rstrip('/')}/src_year={year}/src_month={month}"
