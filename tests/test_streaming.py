@@ -41,3 +41,32 @@ def test_counts_and_report_equal_batch_across_restarts(spark, root):
     # A run with no new files changes nothing.
     again = trips.run_trip_counts(spark, stream, os.path.join(base, "ck-counts"), os.path.join(base, "counts"))
     assert sorted(again.collect()) == sorted(counts.collect())
+
+
+def test_incremental_report_replaces_vanished_month(spark):
+    import datetime as dt
+
+    from tripmart.streaming import raw_zone
+    base = tempfile.mkdtemp(prefix="incr-")
+    curated = os.path.join(base, "curated")
+    report_dir = os.path.join(base, "report")
+    schema = "pickup timestamp_ntz, PULocationID int, total_amount double, src_year int, src_month int"
+    cols = [c for _, c in report.REVENUE_SUMS if c != "total_amount"] + [c for _, c in report.TRIP_MEANS]
+
+    def write_month(rows, batch_id):
+        # Trips invented for the test: the file of 2024-03 first holds a February pickup, then only March ones.
+        df = spark.createDataFrame(rows, schema)
+        df = df.select(F.col("pickup").alias("tpep_pickup_datetime"), "*", *[F.lit(1.0).alias(c) for c in cols])
+        df.drop("pickup").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "src_year", "src_month").parquet(os.path.join(curated, "pq", "yellow"))
+        statuses = spark.createDataFrame([("yellow", 2024, 3, "parquet", "ok", len(rows))],
+                                         "feed string, src_year int, src_month int, format string, status string, "
+                                         "row_count bigint")
+        months = raw_zone.refresh_partials(spark, curated, 2024, statuses, batch_id)
+        raw_zone.refresh_report(spark, curated, 2024, report_dir, months)
+        return {(r.revenue_month, r.revenue_zone) for r in raw_zone.read_report(spark, report_dir).collect()}
+
+    first = write_month([(dt.datetime(2024, 2, 28), 1, 5.0, 2024, 3), (dt.datetime(2024, 3, 2), 2, 7.0, 2024, 3)], 0)
+    assert first == {(dt.datetime(2024, 2, 1), 1), (dt.datetime(2024, 3, 1), 2)}
+    second = write_month([(dt.datetime(2024, 3, 5), 2, 9.0, 2024, 3)], 1)
+    assert second == {(dt.datetime(2024, 3, 1), 2)}

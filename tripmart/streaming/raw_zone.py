@@ -15,6 +15,8 @@ seen, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +58,7 @@ def land_batch(batch: DataFrame, batch_id: int, raw_root: str) -> None:
     chosen = keep_keys(batch, fresh, ["object_path", "generation"]).select("object_path", "generation", "content")
     root = raw_root.rstrip("/")
     status = land_once(spark, chosen.select("object_path", "content"), root,
-                       f"{root}/_landing_status/batch={batch_id}.{__import__('uuid').uuid4().hex[:8]}")
+                       f"{root}/_landing_status/batch={batch_id}.{uuid.uuid4().hex[:8]}")
     logged = status.select(F.col("path").alias("object_path"), "bytes", "sha256").join(
         chosen.select("object_path", "generation"), "object_path")
     (logged.select("object_path", "generation", "bytes", "sha256", F.current_timestamp().alias("logged_at"))
@@ -98,7 +100,7 @@ def compact_batch(batch: DataFrame, batch_id: int, raw_root: str, curated_root:
     for year, pairs in sorted(by_year.items()):
         statuses = compaction.compact(spark, raw_root, curated_root, year, files_per_month=files_per_month,
                                       only=pairs, status_dir=f"{root}/_compaction_status/tmp-{batch_id}-{year}-"
-                                      f"{__import__('uuid').uuid4().hex[:8]}")
+                                      f"{uuid.uuid4().hex[:8]}")
         statuses.write.mode("overwrite").parquet(f"{root}/_compaction_status/batch={batch_id:010d}/year={year}")
         if report_dir is not None and year == report_year:
             months = refresh_partials(spark, curated_root, year, statuses, batch_id)
@@ -193,12 +195,18 @@ def refresh_partials(spark: SparkSession, curated_root: str, year: int, statuses
     return months.distinct()
 
 
+def month_key(month: "F.Column") -> "F.Column":
+    """Folder key of a report month: ``yyyy-MM``, or ``none`` for a NULL month."""
+    return F.coalesce(F.date_format(month, "yyyy-MM"), F.lit("none"))
+
+
 def refresh_report(spark: SparkSession, curated_root: str, year: int, report_dir: str,
                    months: DataFrame | None) -> None:
     """Rewrite only the report months in ``months``, from the current partials.
 
-    The report is stored partitioned by revenue_month; dynamic overwrite replaces
-    exactly the recomputed months and leaves every other month's files alone.
+    The report is stored in one folder per month (``month_key=yyyy-MM``); dynamic
+    overwrite replaces exactly the recomputed months and leaves every other month's
+    files alone.  A recomputed month left without rows is replaced by an empty file.
     """
     from tripmart.streaming.results import latest_version
     if months is None:
@@ -206,15 +214,20 @@ def refresh_report(spark: SparkSession, curated_root: str, year: int, report_dir
     current = latest_version(f"{curated_root.rstrip('/')}/_report_partials")
     partials = spark.read.parquet(current).where(F.col("src_year") == year)
     affected = partials.join(months, partials["revenue_month"].eqNullSafe(months["revenue_month"]), "left_semi")
-    types = {c: t for c, t in PARTIAL_TYPES.items()}
-    rows = report_from_partials(affected, types)
-    (rows.select(*report.REPORT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("revenue_month").parquet(report_dir))
+    rows = report_from_partials(affected, PARTIAL_TYPES).select(*report.REPORT_COLUMNS).checkpoint()
+    keys = {r[0] for r in months.select(month_key(F.col("revenue_month"))).distinct().collect()}
+    kept = {r[0] for r in rows.select(month_key(F.col("revenue_month"))).distinct().collect()}
+    (rows.withColumn("month_key", month_key(F.col("revenue_month"))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(report_dir))
+    for key in sorted(keys - kept):
+        folder = f"{report_dir.rstrip('/')}/month_key={key}"
+        spark.createDataFrame([], report_schema()).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The maintained report: every month folder read back with the report's columns."""
     try:
-        return spark.read.schema(report_schema()).parquet(report_dir).select(*report.REPORT_COLUMNS)
+        return spark.read.parquet(report_dir).select(*report.REPORT_COLUMNS)
     except Exception:
         return spark.createDataFrame([], report_schema())
 
