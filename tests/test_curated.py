@@ -73,3 +73,22 @@ def test_files_sized_from_bytes(spark):
         files = [f for f in os.listdir(os.path.join(root, "src_year=2024", f"src_month={m}")) if f.endswith(".parquet")]
         assert len(files) == expect
     assert read_year(spark, root, 2024).count() == 2000
+
+
+def test_roundtrip_check_detects_changes(spark):
+    from tripmart.operators.quality import roundtrip_check
+    df = spark.createDataFrame(ROWS + [(None, None, 2024, 1), (6, None, 2024, 2)], SCHEMA)
+    same = {(r.src_year, r.src_month): r.same_rows for r in roundtrip_check(df, df.repartition(3), [
+        "src_year", "src_month"]).collect()}
+    assert all(same.values())
+    # Changed bags invented for the test: one copy of a repeated row dropped, NULL moved to another column.
+    changed = df.where("trip IS NULL OR trip <> 2").unionByName(spark.createDataFrame([(2, dt.datetime(2024, 1, 3), 2024, 1)],
+                                                                            SCHEMA))
+    moved = df.where("trip IS NULL OR trip <> 6").unionByName(spark.createDataFrame([(None, dt.datetime(2024, 2, 9), 2024, 2)],
+                                                                          SCHEMA))
+    r1 = {(r.src_month): (r.rows_in, r.rows_out, r.same_rows) for r in roundtrip_check(df, changed, [
+        "src_year", "src_month"]).collect() if r.src_year == 2024}
+    assert r1[1] == (3, 2, False) and r1[2][2] is True
+    r2 = {r.src_month: r.same_rows for r in roundtrip_check(df, moved, ["src_year", "src_month"]).collect()
+          if r.src_year == 2024}
+    assert r2[2] is False and r2[1] is True

@@ -101,3 +101,29 @@ def drilldown(trips: DataFrame, zone: int, month: str, pickup: str, zone_column:
     lo = F.lit(f"{month}-01 00:00:00").cast("timestamp_ntz")
     hi = F.add_months(F.to_date(F.lit(f"{month}-01")), 1).cast("timestamp_ntz")
     return trips.where((F.col(zone_column) == zone) & (F.col(pickup) >= lo) & (F.col(pickup) < hi))
+
+
+def content_checksums(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: row count and two order-free content checksums.
+
+    Each row is hashed over all its columns plus a NULL marker per column (so a NULL
+    cannot shift into a neighbour), with two independent 64-bit hashes; the sums of
+    the hashes, kept as exact decimals, do not depend on row order and count every
+    copy of a repeated row.
+    """
+    data = [F.col(f"`{c}`") for c in df.columns if c not in keys]
+    marks = [F.col(f"`{c}`").isNull() for c in df.columns if c not in keys]
+    h1 = F.xxhash64(*data, *marks).cast("decimal(38,0)")
+    h2 = F.hash(F.xxhash64(F.lit(7), *data, *marks), *data).cast("decimal(38,0)")
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("c1"), F.sum(h2).alias("c2"))
+
+
+def roundtrip_check(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows in and out per ``keys`` and whether the two sides hold the same bag of rows."""
+    a = content_checksums(before, keys)
+    b = content_checksums(after.select(*before.columns), keys)
+    j = a.alias("a").join(b.alias("b"), keys, "left")
+    same = (F.coalesce(F.col("b.rows"), F.lit(0)) == F.col("a.rows")) & F.col("a.c1").eqNullSafe(F.col("b.c1")) \
+        & F.col("a.c2").eqNullSafe(F.col("b.c2"))
+    return j.select(*keys, F.col("a.rows").alias("rows_in"), F.coalesce(F.col("b.rows"), F.lit(0)).alias("rows_out"),
+                    same.alias("same_rows"))

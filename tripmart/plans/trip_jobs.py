@@ -211,3 +211,20 @@ def payment_mix_by_month(spark: SparkSession, root: str, year: int = REPORT_YEAR
 
 def airport_trip_revenue(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     return analytics.airport_trip_revenue(unified_trips(spark, root, year), read_table(spark, root, "taxi_zones"))
+
+
+def compaction_roundtrip_check(spark: SparkSession, root: str, files_per_month: int = 4) -> DataFrame:
+    """Write both trip tables to a curated zone, read them back and compare each
+    period's rows in and out, with an order-free content checksum."""
+    from tripmart.session import scratch_dir
+    from tripmart.sinks.curated import write_months
+    base = scratch_dir(spark, "roundtrip")
+    checks = []
+    for feed in TRIP_FEEDS:
+        table = read_table(spark, root, TRIP_TABLES[feed.name])
+        feed_root = f"{base}/pq/{feed.name}"
+        write_months(table, feed_root, files_per_month)
+        back = spark.read.parquet(feed_root)
+        checks.append(quality.roundtrip_check(table, back, ["src_year", "src_month"])
+                      .select(F.lit(feed.name).alias(align.SERVICE_TYPE), "*"))
+    return checks[0].unionByName(checks[1])
