@@ -38,7 +38,8 @@ def _judge(path: str, content: bytes):
     except UnicodeDecodeError:
         return "invalid", None
     lines = text.split("\n")
-    header = [h.strip().strip('"') for h in lines[0].rstrip("\r").split(",")]
+    header = [h[1:] if h.startswith('"') else h for h in lines[0].rstrip("\r").split(",")]
+    header = [h[:-1] if h.endswith('"') else h for h in header]
     need = {f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime", "PULocationID"}
     if content and need <= set(header):
         return "csv", sum(1 for x in lines[1:] if x.strip())

@@ -41,13 +41,14 @@ def sample_yellow(n: int = 3, passenger_type=pa.int64(), fee_name: str = "Airpor
 
 
 # Bytes invented for the test: a good file, an empty file, a truncated file, an error page, CSV with the
-# required header in shuffled order, and CSV lacking the dropoff column.
+# required header in shuffled order, CSV lacking the dropoff column, and a header with a stray space.
 GOOD = parquet_bytes(sample_yellow())
 EMPTY_PARQUET = parquet_bytes(sample_yellow(0))
 CSV_OK = (b'"PULocationID","fare_amount","tpep_dropoff_datetime","tpep_pickup_datetime","store_and_fwd_flag",'
           b'"airport_fee"\n161,12.5,2024-03-01 00:10:00.000000,2024-03-01 00:00:00.000000,"N",1.75\n'
           b'162,,2024-03-02 00:10:00,2024-03-02 00:00:00,"Y",\n\n')
 CSV_BAD = b'PULocationID,fare_amount,tpep_pickup_datetime\n1,2.0,2024-03-01 00:00:00\n'
+CSV_SPACED = b'PULocationID, tpep_pickup_datetime,tpep_dropoff_datetime\n1,2024-03-01 00:00:00,2024-03-01 00:10:00\n'
 ERROR_PAGE = b'<?xml version="1.0"?><Error><Code>NoSuchKey</Code></Error>'
 CASES = [
     (1, PATH.format(1, 1), GOOD, "parquet", 3, None),
@@ -57,6 +58,7 @@ CASES = [
     (5, PATH.format(5, 5), ERROR_PAGE, "invalid", None, "unrecognized"),
     (6, PATH.format(6, 6), CSV_OK, "csv", 2, None),
     (7, PATH.format(7, 7), CSV_BAD, "invalid", None, "unrecognized"),
+    (8, PATH.format(8, 8), CSV_SPACED, "invalid", None, "unrecognized"),
 ]
 
 

@@ -165,8 +165,8 @@ def header_line(head: Column) -> Column:
 
 
 def header_fields(head: Column) -> Column:
-    """Fields of the first line of ``head`` with CSV quotes removed."""
-    return F.transform(F.split(header_line(head), ","), lambda x: F.regexp_replace(F.trim(x), '^"|"$', ""))
+    """Fields of the first line of ``head`` with CSV quotes removed, otherwise as written."""
+    return F.transform(F.split(header_line(head), ","), lambda x: F.regexp_replace(x, '^"|"$', ""))
 
 
 def csv_data_lines(content: Column) -> Column:
