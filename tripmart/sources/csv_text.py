@@ -65,3 +65,13 @@ def read_csv_objects(files: DataFrame, keys: list[str], schema: StructType,
                      aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Typed rows of CSV objects (rows with ``content``) under ``schema``, with ``keys``."""
     return parse_csv_lines(csv_lines(files, keys), keys, schema, aliases)
+
+
+def read_csv_inferred(spark, paths: list[str] | str) -> DataFrame:
+    """CSV files with a header, types inferred by Spark (an extra pass over the data).
+
+    For ad-hoc reads only: inference types an empty column as string and timestamps
+    as zoned, and a header is bound by position across files; the pipeline reads
+    strings and casts by header name instead (``read_csv_objects``).
+    """
+    return spark.read.options(header=True, inferSchema=True).csv(paths)
