@@ -8,6 +8,7 @@ folder every executor can reach, and create a new one per run.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,7 @@ def land_versions(spark: SparkSession, objects: DataFrame, dest_root: str, by_ge
     path = (F.concat_ws("/", F.col("generation").cast("string"), F.col("object_path")) if by_generation
             else F.col("object_path"))
     blobs = objects.select(path.alias("landing_path"), "content")
-    return land_once(spark, blobs, dest_root, f"{dest_root.rstrip('/')}/_status/{scratch_dir(spark, 'x')[-12:]}",
+    return land_once(spark, blobs, dest_root, f"{dest_root.rstrip('/')}/_status/{uuid.uuid4().hex}",
                      path_col="landing_path")
 
 
