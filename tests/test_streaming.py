@@ -70,3 +70,30 @@ def test_incremental_report_replaces_vanished_month(spark):
     assert first == {(dt.datetime(2024, 2, 1), 1), (dt.datetime(2024, 3, 1), 2)}
     second = write_month([(dt.datetime(2024, 3, 5), 2, 9.0, 2024, 3)], 1)
     assert second == {(dt.datetime(2024, 3, 1), 2)}
+
+
+def test_version_landing_keeps_newest_and_resumes(spark):
+    import datetime as dt
+
+    from tripmart.streaming import raw_zone
+    base = tempfile.mkdtemp(prefix="land-stream-")
+    arrivals, lake, ck = (os.path.join(base, d) for d in ("arrivals", "lake", "ck"))
+    path = "raw/yellow/2024/01/yellow_tripdata_2024-01.parquet"
+    schema = raw_zone.RAW_OBJECT_SCHEMA
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(arrivals, name))
+
+    # Versions invented for the test: generation 2 lands first, then an older generation 1 arrives late.
+    arrive("w1", [(2, path, "u", dt.datetime(2024, 3, 1), bytearray(b"second"))])
+    raw_zone.land_versions(spark, os.path.join(arrivals, "*"), lake, ck)
+    target = os.path.join(lake, path)
+    stamp = os.stat(target).st_mtime_ns
+    arrive("w2", [(1, path, "u", dt.datetime(2024, 2, 1), bytearray(b"first"))])
+    raw_zone.land_versions(spark, os.path.join(arrivals, "*"), lake, ck)
+    raw_zone.land_versions(spark, os.path.join(arrivals, "*"), lake, ck)
+    with open(target, "rb") as f:
+        assert f.read() == b"second"
+    assert os.stat(target).st_mtime_ns == stamp
+    state = raw_zone.landed_state(spark, lake).collect()
+    assert [(r.object_path, r.generation, r.bytes) for r in state] == [(path, 2, 6)]
