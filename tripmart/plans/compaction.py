@@ -99,6 +99,12 @@ def month_statuses(grid: DataFrame, classified: DataFrame) -> DataFrame:
 
 def existing_schema(spark: SparkSession, feed_root: str) -> StructType | None:
     """The schema already kept in a feed's curated folder, if there is one."""
+    import pyarrow.fs as pafs
+
+    from tripmart.sinks.files import _resolve
+    fs, base = _resolve(feed_root)
+    if fs.get_file_info(base).type != pafs.FileType.Directory:
+        return None
     try:
         return spark.read.parquet(feed_root).drop("src_year", "src_month").schema
     except AnalysisException:

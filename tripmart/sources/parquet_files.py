@@ -63,7 +63,9 @@ def read_parquet_groups(spark: SparkSession, files: list[tuple[str, tuple]], tar
         groups.setdefault(tuple(cols), []).append(uri)
     frames = []
     for cols, uris in groups.items():
-        df = spark.read.parquet(*uris).withColumn(file_column, F.col("_metadata.file_path"))
+        # The footer schema is known, so the scan is given it and skips schema inference.
+        schema = StructType([StructField(name, _type(tname), True) for name, tname in cols])
+        df = spark.read.schema(schema).parquet(*uris).withColumn(file_column, F.col("_metadata.file_path"))
         frames.append(cast_to_schema(df, target, keep=[file_column]))
     if not frames:
         empty = StructType([StructField(file_column, _type("string"))] + list(target.fields))
