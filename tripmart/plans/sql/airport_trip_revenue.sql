@@ -1,4 +1,5 @@
 -- Trips and revenue from and to airport zones per feed and pickup month, files of 2024.
+-- Amounts are summed as whole micro-units (1e-6), the order-independent form the jobs use.
 WITH trips AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
@@ -19,6 +20,6 @@ tagged AS (
   FROM trips WHERE src_year = 2024
 )
 SELECT service_type, revenue_month, direction, COUNT(*) AS trip_count,
-       CAST(SUM(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount
+       CAST(SUM(CAST(floor(total_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS total_amount
 FROM tagged WHERE direction IS NOT NULL
 GROUP BY 1, 2, 3

@@ -1,4 +1,5 @@
 -- Mean passenger count and trip distance per report group, files of 2024.
+-- Amounts are summed as whole micro-units (1e-6), the order-independent form the jobs use.
 WITH trips AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
@@ -13,6 +14,6 @@ WITH trips AS (
 )
 SELECT PULocationID AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month, service_type,
        CAST(SUM(passenger_count) AS DOUBLE) / NULLIF(COUNT(passenger_count), 0) AS avg_montly_passenger_count,
-       CAST(SUM(CAST(trip_distance AS DECIMAL(38,10))) AS DOUBLE) / NULLIF(COUNT(trip_distance), 0) AS avg_montly_trip_distance
+       CAST(SUM(CAST(floor(trip_distance * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / NULLIF(COUNT(trip_distance), 0) / 1000000 AS avg_montly_trip_distance
 FROM trips WHERE src_year = 2024
 GROUP BY 1, 2, 3

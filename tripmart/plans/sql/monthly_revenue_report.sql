@@ -1,4 +1,5 @@
 -- Monthly revenue report over files of 2024: sums and means per pickup zone, pickup month and feed.
+-- Amounts are summed as whole micro-units (1e-6), the order-independent form the jobs use.
 WITH trips AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
@@ -12,15 +13,15 @@ WITH trips AS (
   FROM yellow_tripdata
 )
 SELECT PULocationID AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month, service_type,
-       CAST(SUM(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_fare,
-       CAST(SUM(CAST(extra AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_extra,
-       CAST(SUM(CAST(mta_tax AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_mta_tax,
-       CAST(SUM(CAST(tip_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_tip_amount,
-       CAST(SUM(CAST(tolls_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_tolls_amount,
-       CAST(SUM(CAST(improvement_surcharge AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_improvement_surcharge,
-       CAST(SUM(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_total_amount,
-       CAST(SUM(CAST(congestion_surcharge AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_congestion_surcharge,
+       CAST(SUM(CAST(floor(fare_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_fare,
+       CAST(SUM(CAST(floor(extra * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_extra,
+       CAST(SUM(CAST(floor(mta_tax * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_mta_tax,
+       CAST(SUM(CAST(floor(tip_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_tip_amount,
+       CAST(SUM(CAST(floor(tolls_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_tolls_amount,
+       CAST(SUM(CAST(floor(improvement_surcharge * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_improvement_surcharge,
+       CAST(SUM(CAST(floor(total_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_total_amount,
+       CAST(SUM(CAST(floor(congestion_surcharge * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_congestion_surcharge,
        CAST(SUM(passenger_count) AS DOUBLE) / NULLIF(COUNT(passenger_count), 0) AS avg_montly_passenger_count,
-       CAST(SUM(CAST(trip_distance AS DECIMAL(38,10))) AS DOUBLE) / NULLIF(COUNT(trip_distance), 0) AS avg_montly_trip_distance
+       CAST(SUM(CAST(floor(trip_distance * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / NULLIF(COUNT(trip_distance), 0) / 1000000 AS avg_montly_trip_distance
 FROM trips WHERE src_year = 2024
 GROUP BY 1, 2, 3

@@ -1,4 +1,5 @@
 -- Trips, revenue and tip share per feed, pickup month and payment type, files of 2024.
+-- Amounts are summed as whole micro-units (1e-6), the order-independent form the jobs use.
 WITH trips AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
@@ -16,8 +17,9 @@ SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS
             WHEN payment_type = 1 THEN 'card' WHEN payment_type = 2 THEN 'cash'
             WHEN payment_type = 3 THEN 'no charge' WHEN payment_type = 4 THEN 'dispute' ELSE 'other' END AS payment_label,
        COUNT(*) AS trip_count,
-       CAST(SUM(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount,
-       CASE WHEN SUM(CAST(fare_amount AS DECIMAL(38,10))) <> 0
-            THEN CAST(SUM(CAST(tip_amount AS DECIMAL(38,10))) AS DOUBLE) / CAST(SUM(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE) END AS tip_share
+       CAST(SUM(CAST(floor(total_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS total_amount,
+       CASE WHEN SUM(CAST(floor(fare_amount * 1000000 + 0.5) AS BIGINT)) <> 0
+            THEN (CAST(SUM(CAST(floor(tip_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000)
+                 / (CAST(SUM(CAST(floor(fare_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000) END AS tip_share
 FROM trips WHERE src_year = 2024
 GROUP BY 1, 2, 3

@@ -1,4 +1,5 @@
 -- Revenue and trips per pickup borough, pickup month and feed, files of 2024.
+-- Amounts are summed as whole micro-units (1e-6), the order-independent form the jobs use.
 WITH trips AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
@@ -12,7 +13,7 @@ WITH trips AS (
   FROM yellow_tripdata
 )
 SELECT z.Borough AS borough, CAST(date_trunc('month', t.pickup_datetime) AS TIMESTAMP) AS revenue_month,
-       t.service_type, CAST(SUM(CAST(t.total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount,
+       t.service_type, CAST(SUM(CAST(floor(t.total_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS total_amount,
        COUNT(*) AS trip_count
 FROM trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
 WHERE t.src_year = 2024

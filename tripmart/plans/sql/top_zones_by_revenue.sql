@@ -1,4 +1,5 @@
 -- Five pickup zones with the highest total revenue per feed and pickup month, files of 2024.
+-- Amounts are summed as whole micro-units (1e-6), the order-independent form the jobs use.
 WITH trips AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
@@ -12,7 +13,7 @@ WITH trips AS (
   FROM yellow_tripdata
 ),
 report AS (
-  SELECT PULocationID AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month, service_type, CAST(SUM(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue_monthly_total_amount
+  SELECT PULocationID AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month, service_type, CAST(SUM(CAST(floor(total_amount * 1000000 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000 AS revenue_monthly_total_amount
   FROM trips WHERE src_year = 2024 GROUP BY 1, 2, 3
 ),
 ranked AS (
