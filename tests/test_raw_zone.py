@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tripmart.feeds import YELLOW
 from tripmart.operators import raw

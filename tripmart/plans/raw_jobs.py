@@ -13,8 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.feeds import GREEN, TRIP_FEEDS, TRIP_TABLES, YELLOW, feed_by_name
-from tripmart.functions.periods import file_month_start
+from tripmart.feeds import TRIP_FEEDS, TRIP_TABLES, feed_by_name
 from tripmart.operators import align, raw, report
 from tripmart.operators.broadcast import keep_keys
 from tripmart.operators.quality import expected_periods

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,6 @@ from tripmart.feeds import TRIP_FEEDS
 from tripmart.functions.measures import exact_partial_sum, from_partial
 from tripmart.operators import align, raw, report
 from tripmart.operators.broadcast import keep_keys
-from tripmart.functions.periods import month_start
 from tripmart.plans import compaction
 from tripmart.sources import curated
 from tripmart.plans.ingest import LANDING_LOG, landing_log
@@ -195,7 +194,7 @@ def refresh_partials(spark: SparkSession, curated_root: str, year: int, statuses
     return months.distinct()
 
 
-def month_key(month: "F.Column") -> "F.Column":
+def month_key(month: Column) -> Column:
     """Folder key of a report month: ``yyyy-MM``, or ``none`` for a NULL month."""
     return F.coalesce(F.date_format(month, "yyyy-MM"), F.lit("none"))
 
