@@ -37,12 +37,14 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-9, m
     # uniform jump vector the normalised fixed point of this linear system is the
     # walk's stationary vector, so no global sum is needed inside the loop.
     ranks = nodes.select("zone_id", F.lit(1.0 / n).alias("rank"))
+    jump = nodes.select(F.col("zone_id").alias("dst"), F.lit((1.0 - damping) / n).alias("c"))
     for i in range(1, max_iter + 1):
-        contrib = (edges.join(ranks.withColumnRenamed("zone_id", "src"), "src")
-                   .groupBy(F.col("dst").alias("zone_id"))
-                   .agg(F.sum(F.col("rank") * F.col("share")).alias("c")))
-        new = nodes.join(contrib, "zone_id", "left").select(
-            "zone_id", (F.coalesce("c", F.lit(0.0)) * damping + (1.0 - damping) / n).alias("rank"))
+        # The uniform jump is one more row per node in the same aggregation, so an
+        # iteration is one join with the edges and one grouped sum.
+        walked = edges.join(ranks.withColumnRenamed("zone_id", "src"), "src").select(
+            "dst", (F.col("rank") * F.col("share") * damping).alias("c"))
+        new = (walked.unionByName(jump).groupBy("dst").agg(F.sum("c").alias("rank"))
+               .withColumnRenamed("dst", "zone_id"))
         if i % check_every == 0:
             new = new.checkpoint()
             delta = (new.join(ranks.withColumnRenamed("rank", "old"), "zone_id")
