@@ -175,10 +175,16 @@ def land_raw_files(spark: SparkSession, root: str, raw_root: str | None = None)
     return statuses.select(F.col("path").alias("object_path"), "bytes").join(judged, "object_path", "left")
 
 
+def land_live(spark: SparkSession, root: str, raw_root: str) -> DataFrame:
+    """Land the live version of every object path under ``raw_root``; landing statuses read back."""
+    live = raw.live_objects(raw_objects(spark, root)).select("generation", "object_path", "content")
+    return land_versions(spark, live, raw_root)
+
+
 def compact_year_files(spark: SparkSession, root: str, year: int = REPORT_YEAR, work: str | None = None) -> DataFrame:
     """Land the live raw zone, then compact one year of both feeds into curated Parquet."""
     base = work or scratch_dir(spark, "lake")
-    land_raw_files(spark, root, f"{base}/lake")
+    land_live(spark, root, f"{base}/lake")
     return compaction.compact(spark, f"{base}/lake", f"{base}/curated", year)
 
 
@@ -201,7 +207,7 @@ def yearly_report_publish(spark: SparkSession, root: str, year: int = REPORT_YEA
     it as ``reports_<year>`` (or ``table``); publishing runs only after compaction
     succeeded.  Each month's status is logged."""
     base = work or scratch_dir(spark, "yearly")
-    land_raw_files(spark, root, f"{base}/lake")
+    land_live(spark, root, f"{base}/lake")
     statuses = compaction.compact(spark, f"{base}/lake", f"{base}/curated", year)
     for r in statuses.orderBy("feed", "src_month").collect():
         log.info("%s %04d-%02d: %s %s rows=%s", r.feed, r.src_year, r.src_month, r.status, r.format, r.row_count)
