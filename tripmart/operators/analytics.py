@@ -54,16 +54,22 @@ def approx_distinct_dropoffs(trips: DataFrame, method: str = "pairs", rsd: float
 def sampled_revenue_estimate(trips: DataFrame, fraction: float = 0.1, seed: int = 20240101) -> DataFrame:
     """Revenue per feed and file month estimated from a Bernoulli sample of trips.
 
-    Each row is kept with probability ``fraction`` (Spark's seeded per-partition
-    sampler, so a rerun over the same files keeps the same rows) and the kept sum is
-    scaled by ``1 / fraction``.  The estimate is unbiased; its standard deviation is
-    ``sqrt((1 - f) / f * sum(x^2))``.
+    Each row is kept with probability ``fraction`` by a seeded per-partition random
+    draw (the same sampler ``DataFrame.sample`` uses, so a rerun over the same files
+    keeps the same rows), and the kept sum is scaled by ``1 / fraction``.  Kept rows
+    are flagged rather than filtered, so every feed and month of the input gets a row;
+    one with no kept trip is estimated as 0.  The estimate is unbiased; its standard
+    deviation is ``sqrt((1 - f) / f * sum(x^2))``.
     """
-    kept = trips.select(SERVICE_TYPE, "src_month", "total_amount").sample(False, fraction, seed)
-    return kept.groupBy(SERVICE_TYPE, "src_month").agg(
-        F.count(F.lit(1)).alias("sampled_rows"),
-        (exact_sum("total_amount", trips.schema["total_amount"].dataType) / F.lit(fraction))
-        .alias("est_total"))
+    total_t = trips.schema["total_amount"].dataType
+    kept = F.rand(seed) < fraction
+    flagged = trips.select(SERVICE_TYPE, "src_month", F.when(kept, F.col("total_amount")).alias("kept_total"),
+                           kept.alias("kept"))
+    agg = flagged.groupBy(SERVICE_TYPE, "src_month").agg(
+        F.count(F.when(F.col("kept"), 1)).alias("sampled_rows"),
+        exact_sum("kept_total", total_t).alias("kept_sum"))
+    est = F.when(F.col("sampled_rows") == 0, F.lit(0.0)).otherwise(F.col("kept_sum") / F.lit(fraction))
+    return agg.select(SERVICE_TYPE, "src_month", "sampled_rows", est.alias("est_total"))
 
 
 def year_over_year_revenue(trips: DataFrame, year: int, previous: int | None = None) -> DataFrame:
