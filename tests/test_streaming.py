@@ -97,3 +97,23 @@ def test_version_landing_keeps_newest_and_resumes(spark):
     assert os.stat(target).st_mtime_ns == stamp
     state = raw_zone.landed_state(spark, lake).collect()
     assert [(r.object_path, r.generation, r.bytes) for r in state] == [(path, 2, 6)]
+
+
+def test_live_counts_pick_up_new_files(spark, root):
+    base = tempfile.mkdtemp(prefix="live-")
+    arrivals = os.path.join(base, "arrivals")
+    schemas = trips.table_schemas(spark, root)
+    waves = _waves(spark, root, arrivals, waves=2)
+    next(waves)
+    frames = {n: trips.trip_stream(spark, os.path.join(arrivals, f"{n}_wave*"), "*.parquet", schemas[n])
+              for n in TRIP_TABLES}
+    query = trips.start_trip_counts(align.unify(frames), os.path.join(base, "ck"), os.path.join(base, "res"),
+                                    every="1 second")
+    try:
+        query.processAllAvailable()
+        next(waves)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = trips.read_result(spark, os.path.join(base, "res")).collect()
+    assert sorted(got) == sorted(trip_jobs.sql_over_trips_view(spark, root).collect())

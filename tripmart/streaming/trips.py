@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.feeds import TRIP_FEEDS, TRIP_TABLES
@@ -40,11 +41,17 @@ def unified_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], sch
     return align.unify(frames, TRIP_FEEDS)
 
 
+def _start(agg: DataFrame, keys: list[str], checkpoint: str, result_dir: str, name: str,
+           every: str | None = None) -> StreamingQuery:
+    writer = (agg.writeStream.outputMode("update").queryName(name)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: upsert_version(df, batch_id, result_dir, keys)))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _run(agg: DataFrame, keys: list[str], checkpoint: str, result_dir: str, name: str) -> None:
-    query = (agg.writeStream.outputMode("update").queryName(name)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: upsert_version(df, batch_id, result_dir, keys))
-             .trigger(availableNow=True).start())
+    query = _start(agg, keys, checkpoint, result_dir, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -65,6 +72,23 @@ def run_revenue_report(spark: SparkSession, trips: DataFrame, year: int, checkpo
     return read_result(spark, result_dir)
 
 
+def start_revenue_report(trips: DataFrame, year: int, checkpoint: str, result_dir: str,
+                         every: str = "1 minute") -> StreamingQuery:
+    """Keep the revenue report of files of ``year`` current, one micro-batch every ``every``.
+
+    Returns the running query; read the current report with ``read_result(result_dir)``.
+    """
+    agg = report.monthly_revenue(trips.where(F.col("src_year") == year))
+    return _start(agg, report.REPORT_KEYS, checkpoint, result_dir, f"revenue_live_{abs(hash(result_dir)) % 10**8}",
+                  every)
+
+
+def start_trip_counts(trips: DataFrame, checkpoint: str, result_dir: str, every: str = "1 minute") -> StreamingQuery:
+    """Keep the per-feed, per-year trip counts current, one micro-batch every ``every``."""
+    agg = trips.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("trip_count"))
+    return _start(agg, COUNT_KEYS, checkpoint, result_dir, f"counts_live_{abs(hash(result_dir)) % 10**8}", every)
+
+
 def table_sources(root: str) -> dict[str, tuple[str, str]]:
     """Stream sources for the trip tables of a folder: (folder, file name) per feed."""
     return {name: (root, f"{table}.parquet") for name, table in TRIP_TABLES.items()}
