@@ -138,3 +138,18 @@ def test_forecast_error_on_held_out_month_is_under_half(spark, root):
     err = (big["forecast_total"] - big["revenue_monthly_total_amount"]).abs().sum()
     zero = big["revenue_monthly_total_amount"].abs().sum()
     assert err < 0.5 * zero
+
+
+def test_fare_flags_fall_back_to_feed_fences(spark):
+    base = dt.datetime(2024, 3, 1, 8, 0)
+    # Trips invented for the test: zone 5 is busy, zone 9 has two trips, one of them far too dear.
+    rows = [(base, base + dt.timedelta(minutes=10 + i % 5), 5, 2.0 + (i % 3) * 0.1, 12.0 + i % 4) for i in range(40)]
+    rows += [(base, base + dt.timedelta(minutes=10), 9, 2.0, 13.0), (base, base + dt.timedelta(minutes=10), 9, 2.0, 500.0)]
+    df = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
+                                     "PULocationID int, trip_distance double, fare_amount double")
+    trips = df.select("*", F.lit("yellow").alias("service_type"), F.lit(2024).alias("src_year"),
+                      F.lit(3).alias("src_month"), F.lit(1).alias("VendorID"), F.lit(7).alias("DOLocationID"),
+                      F.col("fare_amount").alias("total_amount"))
+    flagged = {r.fare_amount: (set(r.reasons), r.fence) for r in analytics.fare_anomaly_flags(trips).collect()}
+    assert flagged[500.0] == ({"rate_per_mile", "rate_per_minute"}, "feed")
+    assert 13.0 not in flagged

@@ -141,17 +141,22 @@ def monthly_revenue_forecast(trips: DataFrame, season_weight: float = 0.5) -> Da
 FARE_STATS_MAX_BROADCAST_ROWS = 1_000_000
 
 
+MIN_ZONE_TRIPS = 20  # ordinary trips a zone needs before its own fences are used
+
+
 def fare_anomaly_flags(trips: DataFrame, spread: float = 4.0, accuracy: int = 1000) -> DataFrame:
     """Trips whose fare is implausible for their distance, duration and pickup zone.
 
-    For each (feed, pickup zone) the quartiles of fare per mile and fare per minute
-    are estimated over ordinary trips (positive fare, distance and duration).  A trip
-    is flagged when its rate falls outside ``[Q1 - spread*IQR, Q3 + spread*IQR]`` for
-    its zone, or when its fields contradict each other: a positive fare for a trip of
-    no distance and no time, a duration that is negative or over a day, or a distance
-    of a thousand miles or more.  Refunds (negative fares) are reported as such.
-    The zone statistics are one row per zone; they are broadcast once their row count
-    is checked, so the hot zone's trips are never shuffled for the lookup.
+    Over ordinary trips (positive fare, distance and duration) the quartiles of fare
+    per mile and fare per minute are estimated per (feed, pickup zone) and per feed,
+    in one grouped pass (grouping sets).  A trip is flagged when its rate falls outside
+    ``[Q1 - spread*IQR, Q3 + spread*IQR]`` of its zone, or of its feed when the zone
+    has fewer than ``MIN_ZONE_TRIPS`` ordinary trips or no id; or when its fields
+    contradict each other: a positive fare for a trip of no distance and no time, a
+    duration that is negative or over a day, or a distance of a thousand miles or
+    more.  Refunds (negative fares) are reported as such.  ``fence`` tells which
+    fences applied.  The statistics are one row per zone or feed; they are broadcast
+    once their row count is checked, so the hot zone's trips are never shuffled.
     """
     minutes = (F.unix_micros(F.col("dropoff_datetime").cast("timestamp"))
                - F.unix_micros(F.col("pickup_datetime").cast("timestamp"))) / 60e6
@@ -160,36 +165,46 @@ def fare_anomaly_flags(trips: DataFrame, spread: float = 4.0, accuracy: int = 10
     rates = base.where(ordinary).select(
         SERVICE_TYPE, "PULocationID", (F.col("fare_amount") / F.col("trip_distance")).alias("per_mile"),
         (F.col("fare_amount") / F.col("duration_min")).alias("per_minute"))
-    stats = rates.groupBy(SERVICE_TYPE, "PULocationID").agg(
+    stats = rates.groupingSets([[SERVICE_TYPE, "PULocationID"], [SERVICE_TYPE]], SERVICE_TYPE, "PULocationID").agg(
         F.percentile_approx("per_mile", [0.25, 0.75], accuracy).alias("pm"),
         F.percentile_approx("per_minute", [0.25, 0.75], accuracy).alias("pt"),
-        F.count(F.lit(1)).alias("ordinary_trips"))
-    stats = stats.select(
-        SERVICE_TYPE, "PULocationID", "ordinary_trips",
-        (F.col("pm")[0] - spread * (F.col("pm")[1] - F.col("pm")[0])).alias("mile_lo"),
-        (F.col("pm")[1] + spread * (F.col("pm")[1] - F.col("pm")[0])).alias("mile_hi"),
-        (F.col("pt")[0] - spread * (F.col("pt")[1] - F.col("pt")[0])).alias("minute_lo"),
-        (F.col("pt")[1] + spread * (F.col("pt")[1] - F.col("pt")[0])).alias("minute_hi"))
-    stats = bounded_broadcast(stats.checkpoint(), FARE_STATS_MAX_BROADCAST_ROWS)
-    j = base.join(stats, [SERVICE_TYPE, "PULocationID"], "left")
+        F.count(F.lit(1)).alias("ordinary_trips"), F.grouping_id().alias("gid"))
+
+    def fences(prefix: str) -> list:
+        return [F.col("ordinary_trips").alias(f"{prefix}_trips"),
+                (F.col("pm")[0] - spread * (F.col("pm")[1] - F.col("pm")[0])).alias(f"{prefix}_mile_lo"),
+                (F.col("pm")[1] + spread * (F.col("pm")[1] - F.col("pm")[0])).alias(f"{prefix}_mile_hi"),
+                (F.col("pt")[0] - spread * (F.col("pt")[1] - F.col("pt")[0])).alias(f"{prefix}_minute_lo"),
+                (F.col("pt")[1] + spread * (F.col("pt")[1] - F.col("pt")[0])).alias(f"{prefix}_minute_hi")]
+
+    stats = stats.checkpoint()
+    zone = bounded_broadcast(stats.where("gid = 0").select(SERVICE_TYPE, "PULocationID", *fences("z")),
+                             FARE_STATS_MAX_BROADCAST_ROWS)
+    feed = bounded_broadcast(stats.where("gid = 1").select(SERVICE_TYPE, *fences("f")), FARE_STATS_MAX_BROADCAST_ROWS)
+    j = base.join(zone, [SERVICE_TYPE, "PULocationID"], "left").join(feed, SERVICE_TYPE, "left")
+    use_zone = F.coalesce(F.col("z_trips"), F.lit(0)) >= MIN_ZONE_TRIPS
+    use_feed = ~use_zone & (F.coalesce(F.col("f_trips"), F.lit(0)) >= MIN_ZONE_TRIPS)
+
+    def fence(name: str):
+        return F.when(use_zone, F.col(f"z_{name}")).when(use_feed, F.col(f"f_{name}"))
+
     per_mile = F.col("fare_amount") / F.col("trip_distance")
     per_minute = F.col("fare_amount") / F.col("duration_min")
-    enough = F.col("ordinary_trips") >= 20
     checks = [
         ("refund", F.col("fare_amount") < 0),
         ("fare_without_trip", (F.col("fare_amount") > 0) & (F.col("trip_distance") == 0)
          & (F.col("duration_min") <= 0)),
         ("bad_duration", (F.col("duration_min") < 0) | (F.col("duration_min") > 24 * 60)),
         ("absurd_distance", F.col("trip_distance") >= 1000),
-        ("rate_per_mile", ordinary & enough & ((per_mile < F.col("mile_lo")) | (per_mile > F.col("mile_hi")))),
-        ("rate_per_minute", ordinary & enough
-         & ((per_minute < F.col("minute_lo")) | (per_minute > F.col("minute_hi")))),
+        ("rate_per_mile", ordinary & ((per_mile < fence("mile_lo")) | (per_mile > fence("mile_hi")))),
+        ("rate_per_minute", ordinary & ((per_minute < fence("minute_lo")) | (per_minute > fence("minute_hi")))),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]), lambda x: x.isNotNull())
+    scope = F.when(use_zone, "zone").when(use_feed, "feed")
     return (j.withColumn("reasons", reasons).where(F.size("reasons") > 0)
             .select(SERVICE_TYPE, "src_year", "src_month", "VendorID", "pickup_datetime", "dropoff_datetime",
                     "PULocationID", "DOLocationID", "trip_distance", "duration_min", "fare_amount",
-                    "total_amount", "reasons"))
+                    "total_amount", "reasons", scope.alias("fence")))
 
 
 # Payment type codes and their meaning as the feeds define them.
