@@ -117,3 +117,40 @@ def test_live_counts_pick_up_new_files(spark, root):
         query.stop()
     got = trips.read_result(spark, os.path.join(base, "res")).collect()
     assert sorted(got) == sorted(trip_jobs.sql_over_trips_view(spark, root).collect())
+
+
+def test_incremental_report_keeps_newest_accepted_version(spark):
+    import datetime as dt
+    import io
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripmart.streaming import raw_zone
+    base = tempfile.mkdtemp(prefix="accepted-")
+    arrivals, lake, curated = (os.path.join(base, d) for d in ("arrivals", "lake", "curated"))
+    path = "raw/yellow/2024/02/yellow_tripdata_2024-02.parquet"
+    # A file invented for the test: two February trips in zone 161, later replaced by an error page.
+    table = pa.table({"tpep_pickup_datetime": pa.array([1706781600_000000, 1706868000_000000], pa.timestamp("us")),
+                      "tpep_dropoff_datetime": pa.array([1706782200_000000, 1706868600_000000], pa.timestamp("us")),
+                      "PULocationID": pa.array([161, 161], pa.int32()),
+                      "fare_amount": pa.array([10.0, 20.0], pa.float64()),
+                      "total_amount": pa.array([12.5, 23.5], pa.float64())})
+    buf = io.BytesIO()
+    pq.write_table(table, buf)
+    error_page = b'<?xml version="1.0"?><Error><Code>AccessDenied</Code></Error>'
+
+    def arrive(name, gen, when, content):
+        spark.createDataFrame([(gen, path, "u", when, bytearray(content))], raw_zone.RAW_OBJECT_SCHEMA).write.parquet(
+            os.path.join(arrivals, name))
+        raw_zone.land_versions(spark, os.path.join(arrivals, "*"), lake, os.path.join(base, "ck-land"))
+        raw_zone.compact_touched(spark, lake, curated, os.path.join(base, "ck-compact"), report_year=2024,
+                                 report_dir=os.path.join(base, "report"))
+
+    arrive("w1", 1, dt.datetime(2024, 3, 10), buf.getvalue())
+    arrive("w2", 2, dt.datetime(2024, 4, 10), error_page)
+    rows = raw_zone.read_report(spark, os.path.join(base, "report")).collect()
+    assert [(r.revenue_zone, r.revenue_month, r.revenue_monthly_fare, r.revenue_monthly_total_amount) for r in rows] == [
+        (161, dt.datetime(2024, 2, 1), 30.0, 36.0)]
+    status = raw_zone.compaction_statuses(spark, curated).collect()
+    assert [(r.src_month, r.status) for r in status] == [(2, "invalid")]
