@@ -197,6 +197,9 @@ def report_from_curated(spark: SparkSession, curated_root: str, year: int) -> Da
             frames[feed.name] = curated.read_year(spark, f"{curated_root.rstrip('/')}/pq/{feed.name}", year)
         except FileNotFoundError:
             continue
+    if not frames:
+        from tripmart.streaming.raw_zone import report_schema
+        return spark.createDataFrame([], report_schema())
     return report.monthly_revenue(align.unify(frames, TRIP_FEEDS))
 
 
