@@ -156,6 +156,7 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     sizes = {r.object_path: r.size for r in listing.collect()}
     facts = month_statuses(grid, classified).select(
         "feed", "src_year", "src_month", "status", "reason", "format", "row_count", "object_path").collect()
+    facts = sorted(facts, key=lambda r: (r.feed, r.src_year, r.src_month))
     for r in facts:
         if r.status != "ok":
             log.warning("skipping %s %04d-%02d: %s (%s)", r.feed, r.src_year, r.src_month, r.status,
