@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -94,3 +96,27 @@ def assert_same_bag(sdf, expected_pdf, rel=1e-9, abs_=1e-6):
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
         assert all(_close(a, b, rel, abs_) for a, b in zip(g, e)), f"{g} != {e}"
+
+
+def judge_bytes(path: str, content: bytes):
+    """Format and data-row count of a raw object, judged with pyarrow and plain text handling."""
+    feed = path.split("/")[1]
+    prefix = "tpep" if feed == "yellow" else "lpep"
+    if content[:4] == b"PAR1":
+        try:
+            f = pq.ParquetFile(io.BytesIO(content))
+            f.read()
+            return "parquet", f.metadata.num_rows
+        except Exception:
+            return "invalid", None
+    try:
+        text = content.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid", None
+    lines = text.split("\n")
+    header = [h[1:] if h.startswith('"') else h for h in lines[0].rstrip("\r").split(",")]
+    header = [h[:-1] if h.endswith('"') else h for h in header]
+    need = {f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime", "PULocationID"}
+    if content and need <= set(header):
+        return "csv", sum(1 for x in lines[1:] if x.strip())
+    return "invalid", None

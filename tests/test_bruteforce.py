@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import data_root, judge_bytes
 from tripmart.operators import analytics, graph
 from tripmart.plans import raw_jobs, trip_jobs
 
@@ -23,32 +23,9 @@ def _raw_rows(root):
     return pd.read_parquet(os.path.join(root, "raw_objects.parquet"))
 
 
-def _judge(path: str, content: bytes):
-    feed = path.split("/")[1]
-    prefix = "tpep" if feed == "yellow" else "lpep"
-    if content[:4] == b"PAR1":
-        try:
-            f = pq.ParquetFile(io.BytesIO(content))
-            f.read()
-            return "parquet", f.metadata.num_rows
-        except Exception:
-            return "invalid", None
-    try:
-        text = content.decode("utf-8")
-    except UnicodeDecodeError:
-        return "invalid", None
-    lines = text.split("\n")
-    header = [h[1:] if h.startswith('"') else h for h in lines[0].rstrip("\r").split(",")]
-    header = [h[:-1] if h.endswith('"') else h for h in header]
-    need = {f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime", "PULocationID"}
-    if content and need <= set(header):
-        return "csv", sum(1 for x in lines[1:] if x.strip())
-    return "invalid", None
-
-
 def test_classification_matches_pyarrow(spark):
     root = data_root(ROOT01)
-    expect = {r.generation: _judge(r.object_path, bytes(r.content)) for r in _raw_rows(root).itertuples()}
+    expect = {r.generation: judge_bytes(r.object_path, bytes(r.content)) for r in _raw_rows(root).itertuples()}
     got = {r.generation: (r.format, r.row_count) for r in raw_jobs.classify_raw_files(spark, root).collect()}
     assert got == expect
 
@@ -59,7 +36,7 @@ def test_schema_drift_matches_footers(spark):
     for r in raw_jobs.schema_drift_report(spark, root).collect():
         got.setdefault(r.generation, []).append((r.position, r.column_name))
     for r in _raw_rows(root).itertuples():
-        if _judge(r.object_path, bytes(r.content))[0] == "parquet":
+        if judge_bytes(r.object_path, bytes(r.content))[0] == "parquet":
             names = pq.ParquetFile(io.BytesIO(bytes(r.content))).schema_arrow.names
             assert sorted(got[r.generation]) == list(enumerate(names, start=1))
 
@@ -69,7 +46,7 @@ def test_csv_scan_matches_pandas(spark):
     got = raw_jobs.scan_csv_typed(spark, root).toPandas()
     frames = []
     for r in _raw_rows(root).itertuples():
-        if r.object_path.startswith("raw/yellow/") and _judge(r.object_path, bytes(r.content))[0] == "csv":
+        if r.object_path.startswith("raw/yellow/") and judge_bytes(r.object_path, bytes(r.content))[0] == "csv":
             df = pd.read_csv(io.BytesIO(bytes(r.content)))
             df.columns = [c if c.lower() != "airport_fee" else "Airport_fee" for c in df.columns]
             df["object_path"] = r.object_path
