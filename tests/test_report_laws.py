@@ -214,3 +214,10 @@ def test_sampled_estimate_within_bound(spark, root):
         assert abs(est[(r.service_type, r.src_month)] - r.s) <= 18 * np.sqrt(r.q)
     again = {(r.service_type, r.src_month): r.est_total for r in analytics.sampled_revenue_estimate(trips).collect()}
     assert again == est
+
+
+def test_quality_profile_fingerprint_mode_agrees(spark, root):
+    from tripmart.operators import quality
+    trips = trip_jobs.unified_trips(spark, root)
+    exact = sorted(quality.trip_quality_profile(trips).collect())
+    assert sorted(quality.trip_quality_profile(trips, exact_copies=False).collect()) == exact

@@ -27,32 +27,46 @@ def file_period_mismatch(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"))
 
 
-def trip_quality_profile(trips: DataFrame) -> DataFrame:
+def trip_quality_profile(trips: DataFrame, exact_copies: bool = True) -> DataFrame:
     """Per delivered feed-month: rows, missing keys, suspicious values and extra copies.
 
     Identical rows are first collapsed to one row with its multiplicity; the
     partial aggregate does that inside each scan task, so a record sent a million
     times costs one row per task.  The per-period counts are then weighted sums
-    over the collapsed rows.
+    over the collapsed rows.  With ``exact_copies=False`` rows are collapsed on a
+    128-bit fingerprint (two independent 64-bit hashes over every column and its
+    NULL marker) instead of on all columns, so the shuffle carries a few small
+    columns per row instead of the whole row; two different rows would have to
+    collide in both hashes to be counted as copies.
     """
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    flags = {
+        "null_pickup": pickup.isNull(),
+        "null_zone": F.col("PULocationID").isNull(),
+        "zero_passengers": F.col("passenger_count") == 0,
+        "null_passengers": F.col("passenger_count").isNull(),
+        "negative_fare": F.col("fare_amount") < 0,
+        "outside_period": pickup.isNotNull() & (month_start(pickup) != file_month_start("src_year", "src_month")),
+        "dropoff_before_pickup": pickup.isNotNull() & dropoff.isNotNull() & (dropoff < pickup),
+    }
     cols = [F.col(f"`{c}`") for c in trips.columns]
-    collapsed = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    if exact_copies:
+        collapsed = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        marks = {name: cond for name, cond in flags.items()}
+    else:
+        nulls = [c.isNull() for c in cols]
+        fingerprint = [F.xxhash64(*cols, *nulls).alias("h1"), F.xxhash64(F.lit(7), *cols, *nulls).alias("h2")]
+        keyed = trips.select(*PERIOD_KEYS, *fingerprint, *[c.alias(n) for n, c in flags.items()])
+        collapsed = keyed.groupBy(*PERIOD_KEYS, "h1", "h2", *flags).agg(F.count(F.lit(1)).alias("copies"))
+        marks = {name: F.col(name) for name in flags}
     w = F.col("copies")
-    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
 
     def weighted(cond):
         return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("bigint")
 
     return collapsed.groupBy(*PERIOD_KEYS).agg(
         F.sum(w).cast("bigint").alias("row_count"),
-        weighted(pickup.isNull()).alias("null_pickup"),
-        weighted(F.col("PULocationID").isNull()).alias("null_zone"),
-        weighted(F.col("passenger_count") == 0).alias("zero_passengers"),
-        weighted(F.col("passenger_count").isNull()).alias("null_passengers"),
-        weighted(F.col("fare_amount") < 0).alias("negative_fare"),
-        weighted(pickup.isNotNull() & (month_start(pickup) != file_month_start("src_year", "src_month")))
-        .alias("outside_period"),
-        weighted(pickup.isNotNull() & dropoff.isNotNull() & (dropoff < pickup)).alias("dropoff_before_pickup"),
+        *[weighted(cond).alias(name) for name, cond in marks.items()],
         F.sum(w - 1).cast("bigint").alias("extra_copies"),
     )
 
