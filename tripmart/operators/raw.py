@@ -247,10 +247,4 @@ def feed_periods(df: DataFrame, path_col: str = "object_path") -> DataFrame:
                            "mm": padded_month(path_month(p))})
 
 
-HEADER_TABLE_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_header_table(headers: DataFrame) -> DataFrame:
-    """A per-file header table, broadcast when its row count is within bounds."""
-    from tripmart.operators.broadcast import bounded_broadcast
-    return bounded_broadcast(headers, HEADER_TABLE_MAX_BROADCAST_ROWS)
+HEADER_TABLE_MAX_BROADCAST_ROWS = 1_000_000  # CSV files whose header table is broadcast to the line scan

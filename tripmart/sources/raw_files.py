@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from tripmart.feeds import TRIP_FEEDS, Feed
-from tripmart.operators.raw import FOOTER_TYPE, HEADER_BYTES, bounded_header_table, footer_facts_function, judge
+from tripmart.operators.raw import (FOOTER_TYPE, HEADER_BYTES, HEADER_TABLE_MAX_BROADCAST_ROWS,
+                                   footer_facts_function, judge)
 from tripmart.sources.csv_text import parse_csv_lines
 
 PROBE_TYPE = T.StructType([
@@ -80,20 +81,24 @@ def read_csv_files(spark: SparkSession, root: str, csv_files: DataFrame, schema:
                    aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Typed rows (with ``object_path``) of CSV files listed in ``csv_files`` (object_path, header_line).
 
-    The header table has one row per file; it is broadcast once its row count is
-    checked, so the lines are matched to their header without a shuffle.
+    The header table has one row per file (file-level metadata, like a file
+    listing); within ``HEADER_TABLE_MAX_BROADCAST_ROWS`` files it is broadcast, so
+    the lines are matched to their header without a shuffle.
     """
-    files = [r.object_path for r in csv_files.select("object_path").collect()]
-    if not files:
+    listed = csv_files.select("object_path", "header_line").collect()
+    if not listed:
         return spark.createDataFrame([], StructType([T.StructField("object_path", T.StringType())] + schema.fields))
     base = root.rstrip("/")
-    text = spark.read.text([f"{base}/{p}" for p in files]).select(
+    text = spark.read.text([f"{base}/{r.object_path}" for r in listed]).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"(raw/[^/]+/[0-9]{4}/[0-9]{2}/[^/]+)$", 1).alias("object_path"),
         F.col("value").alias("line"))
-    headers = bounded_header_table(csv_files.select(
+    headers = spark.createDataFrame([(r.object_path, r.header_line) for r in listed],
+                                    "object_path string, header_line string").select(
         "object_path", "header_line",
         F.transform(F.split("header_line", ","), lambda x: F.lower(F.regexp_replace(F.trim(x), '^"|"$', "")))
-        .alias("header")))
+        .alias("header"))
+    if len(listed) <= HEADER_TABLE_MAX_BROADCAST_ROWS:
+        headers = F.broadcast(headers)
     lines = (text.join(headers, "object_path")
              .where((F.col("line") != F.col("header_line")) & (F.trim(F.col("line")) != "")))
     return parse_csv_lines(lines, ["object_path"], schema, aliases)
