@@ -74,3 +74,11 @@ def test_repartition_even_keeps_rows_in_at_most_four_files(spark):
               .groupBy("src_year", "src_month").count().withColumnRenamed("count", "n").collect()}
     assert {(r.src_year, r.src_month): r.row_count for r in got} == counts
     assert all(r.file_count == min(4, r.row_count) for r in got)
+
+
+def test_fail_mode_stops_at_first_invalid_month(spark):
+    import pytest
+
+    from tripmart.plans.compaction import InvalidMonth
+    with pytest.raises(InvalidMonth, match="yellow 2023-04"):
+        raw_jobs.skip_unreadable_months(spark, ROOT, on_error="fail")
