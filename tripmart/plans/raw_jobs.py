@@ -128,8 +128,12 @@ def convert_csv_to_parquet(spark: SparkSession, root: str, curated_root: str | N
         dest = f"{target.rstrip('/')}/converted/{feed.name}"
         rows.write.mode("errorifexists").partitionBy("generation").parquet(dest)
         back = spark.read.schema(rows.schema).parquet(dest)
-        counts.append(back.groupBy("generation", "object_path").agg(F.count(F.lit(1)).alias("row_count")))
-    return counts[0].unionByName(counts[1]).select(F.col("generation").cast("bigint"), "object_path", "row_count")
+        read = back.groupBy("generation").agg(F.count(F.lit(1)).alias("row_count"))
+        # Start from the objects, so a CSV with a header and no data lines reports 0.
+        counts.append(objs.select("generation", "object_path").join(read, "generation", "left")
+                      .select("generation", "object_path", F.coalesce("row_count", F.lit(0)).alias("row_count")))
+    return counts[0].unionByName(counts[1]).select(F.col("generation").cast("bigint"), "object_path",
+                                                   F.col("row_count").cast("bigint"))
 
 
 def land_versions(spark: SparkSession, objects: DataFrame, dest_root: str, by_generation: bool = False) -> DataFrame:
