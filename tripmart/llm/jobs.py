@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, sharding, toxicity
-from tripmart.session import checkpoint_root, read_table
+from tripmart.llm import archives, bpe, decontamination, extraction, sharding, toxicity
+from tripmart.session import checkpoint_root, read_table, scratch_dir
 
 TOXIC_FROM = 0.3
 SHARDS = 40
@@ -48,3 +48,21 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents = read_table(spark, folder, "documents")
     return documents.select("doc_id", bpe.round_trip(path)(F.col("text")).alias("trip")).select("doc_id", "trip.*")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the item and how many of its numbers, names and units changed."""
+    return decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, then read all records back through the index."""
+    root = scratch_dir(spark, "archives")
+    index = archives.write(read_table(spark, folder, "pages"), root)
+    return archives.read(index, root, payloads=False).select(F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    checkpoint_root(spark)
+    return extraction.extract(read_table(spark, folder, "pages"))

@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def encode(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(starts, codes, vocabulary): the words of text i are ``vocabulary[codes[starts[i]:starts[i + 1]]]``."""
-    lowered = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
-    lists = pc.ascii_split_whitespace(lowered)
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     starts = np.asarray(lists.offsets, dtype=np.int64)
     starts = starts - starts[0]
     encoded = pc.dictionary_encode(lists.flatten())
