@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import archives, bpe, decontamination, extraction, sharding, toxicity
+from tripmart.llm import archives, bpe, decontamination, extraction, language_model, set_join, sharding, toxicity, vector_links
 from tripmart.session import checkpoint_root, read_table, scratch_dir
 
 TOXIC_FROM = 0.3
@@ -66,3 +66,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     checkpoint_root(spark)
     return extraction.extract(read_table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under the hidden Markov model; a seventh is never learnt from."""
+    scratch = scratch_dir(spark, "language-model")
+    scored = language_model.score(read_table(spark, folder, "documents"), ~_held_out(7), scratch)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component under links of 90 % shared three-word shingles."""
+    return set_join.join(read_table(spark, folder, "documents"), scratch_dir(spark, "set-join"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, component and representative of every embedding, at a cosine of 0.98 within its label."""
+    checkpoint_root(spark)
+    return vector_links.link(read_table(spark, folder, "embeddings"))
