@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import words
 from tripmart.llm.components import components, whole_groups
+from tripmart.operators.broadcast import bounded_broadcast
 
 COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 14
@@ -34,6 +35,7 @@ PATTERN_BITS = 512
 LONG_SET = 2_000  # larger sets carry a second, wider pattern
 LONG_PATTERN_BITS = 8_192
 LONG_LIST = 32
+PAIRED_TO_BROADCAST = 2_000_000
 PACE = 256  # sets of a long list that are compared with those before them at once
 
 
@@ -140,7 +142,7 @@ def _candidates(percent: int, settled: bool):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets reach the threshold."""
+    """The pairs whose sets reach the threshold. Only sets that occur in a pair are moved."""
 
     @F.arrow_udf("boolean")
     def linked(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -152,8 +154,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.array(result, pa.bool_())
 
     pairs = pairs.distinct().checkpoint()
-    with_first = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
-    with_both = with_first.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    needed = sets.select("id", "shingles").join(bounded_broadcast(paired, PAIRED_TO_BROADCAST), "id", "left_semi").checkpoint()
+    with_first = pairs.join(needed.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
+    with_both = with_first.join(needed.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
     return with_both.where(linked("ours", "theirs")).select("a", "b").checkpoint()
 
 
@@ -177,7 +181,6 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
     texts.mapInArrow(read, "id long, n long, sum long, shingles binary, pattern binary").write.parquet(f"{folder}/sets")
     every = spark.read.parquet(f"{folder}/sets")
     alike = every.where("n > 0").groupBy("sum", "n").agg(F.min("id").alias("first")).checkpoint()
-    sets = every.join(alike.select(F.col("first").alias("id")), "id", "left_semi")
     classes = spark.sparkContext.broadcast(_frequency_classes(every))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,18 +195,19 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
             flat = np.concatenate(tokens).view(np.int64) if tokens else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(np.repeat(batch["id"].to_numpy(), counts)), pa.array(np.repeat(batch["n"].to_numpy(), counts))], ["token", "id", "n"])
 
-    listed = sets.select("id", "n", "shingles").mapInArrow(index, "token long, id long, n long")
+    listed = every.select("id", "n", "shingles").where("n > 0").mapInArrow(index, "token long, id long, n long")
+    listed = listed.join(alike.select(F.col("first").alias("id")), "id", "left_semi")
     lists = listed.withColumn("length", F.count("*").over(Window.partitionBy("token"))).where("length > 1").checkpoint()
-    patterns = sets.select("id", "pattern")
+    patterns = every.select("id", "pattern")
 
     def pairs(chosen: DataFrame, settled: bool) -> DataFrame:
         ordered = chosen.repartition("token").sortWithinPartitions("token", "n", "id")
         return ordered.select("token", "id", "n", "component", "pattern").mapInArrow(_candidates(percent, settled), "a long, b long")
 
-    links = _links(pairs(lists.withColumn("component", F.col("id")).join(patterns, "id"), settled=False), sets, percent)
+    links = _links(pairs(lists.withColumn("component", F.col("id")).join(patterns, "id"), settled=False), every, percent)
     so_far = components(links).checkpoint()
     long_lists = lists.where(F.col("length") > LONG_LIST).join(so_far.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = _links(pairs(long_lists.join(patterns, "id"), settled=True), sets, percent)
+    more = _links(pairs(long_lists.join(patterns, "id"), settled=True), every, percent)
     final = so_far
     if not more.isEmpty():
         final = components(links.unionByName(more)).checkpoint()
