@@ -125,6 +125,7 @@ def _candidates(percent: int, settled: bool):
                     apart = np.bitwise_count(bits[first:last, None] ^ bits[None, block:last]).sum(axis=2, dtype=np.int64)
                     limit = allowed(sizes[first:last, None], sizes[None, block:last])
                     fits = (apart <= limit) & (np.arange(block, last)[None] < np.arange(first, last)[:, None]) & (ids[first:last, None] != ids[None, block:last])
+                    fits &= 100 * sizes[None, block:last] >= percent * sizes[first:last, None]
                     if settled:
                         fits &= groups[first:last, None] != groups[None, block:last]
                     elif end - begin > LONG_LIST:
