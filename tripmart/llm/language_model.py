@@ -6,7 +6,7 @@ Markov model, times each word's share of its class by add-one counts. An unseen
 class keeps for it, so the probabilities of all texts sum to one. Every text ends with an end token.
 
 1. Word counts of all training texts are summed over the cluster.
-2. Texts become class sequences, written once. Counts of the ``LISTED_WORDS`` most frequent words are sent to all
+2. Texts become class sequences, written once. Counts of up to ``LISTED_WORDS`` of the most frequent words are sent to all
    tasks; occurrences of rarer words are joined with the full count table.
 3. Baum-Welch: each task runs scaled forward and backward recursions over its training texts, and the expected
    counts are summed over the cluster, ``passes`` times over all of them. A short run over a few hundred texts
@@ -35,7 +35,7 @@ STATES = 6
 OWN_CLASSES = 15_359
 ENDING_CLASSES = 1_024
 CLASSES = 1 + OWN_CLASSES + ENDING_CLASSES  # class 0 is the end token
-LISTED_WORDS = 400_000
+LISTED_WORDS = 200_000
 BLOCK_TOKENS = 1_000_000
 SMOOTHING = 0.05
 
@@ -128,6 +128,18 @@ def start(sequences: list[np.ndarray], rounds: int = 12) -> Chain:
     return chain
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most ``LISTED_WORDS``; found by a histogram, so that no other word is moved."""
+    steps = counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("held")).orderBy(F.desc("step")).collect()
+    least, held = None, 0
+    for row in steps:
+        held += row["held"]
+        if held > LISTED_WORDS:
+            break
+        least = row["step"]
+    return counts.where(F.floor(F.log2("n") * 16) >= least) if least is not None else counts.limit(0)
+
+
 def _sequence(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(value.as_py(), dtype=np.uint16) for value in column]
 
@@ -155,7 +167,7 @@ def score(documents: DataFrame, learn: Column, folder: str, id_column: str = "do
     ends = trained.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    listed = _frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
     own = listed.iloc[:OWN_CLASSES]
     shares = np.ones(ENDING_CLASSES)
     for ending, mass in counts.groupBy("ending").agg(F.sum(F.col("n") + 1)).collect():

@@ -32,8 +32,7 @@ from tripmart.operators.broadcast import bounded_broadcast
 COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 14
 PATTERN_BITS = 512
-LONG_SET = 2_000  # larger sets carry a second, wider pattern
-LONG_PATTERN_BITS = 8_192
+LONG_SET = 2_000  # larger sets carry a second pattern, of a quarter to half as many bits as shingles
 LONG_LIST = 32
 PAIRED_TO_BROADCAST = 2_000_000
 PACE = 256  # sets of a long list that are compared with those before them at once
@@ -61,7 +60,7 @@ def pattern(shingles: np.ndarray) -> bytes:
     def fold(bits: int) -> bytes:
         return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
 
-    return fold(PATTERN_BITS) + (fold(LONG_PATTERN_BITS) if len(shingles) > LONG_SET else b"")
+    return fold(PATTERN_BITS) + (fold(1 << (len(shingles) // 4).bit_length()) if len(shingles) > LONG_SET else b"")
 
 
 def _frequency_classes(sets: DataFrame) -> np.ndarray:
@@ -104,10 +103,16 @@ def _candidates(percent: int, settled: bool):
         return (ours + theirs) * (100 - percent) // (100 + percent)
 
     def wide_enough(one: bytes, other: bytes, limit: int) -> bool:
-        wide = PATTERN_BITS // 8
-        if len(one) == wide or len(other) == wide:
+        one, other = one[PATTERN_BITS // 8 :], other[PATTERN_BITS // 8 :]
+        if not one or not other:
             return True
-        return (int.from_bytes(one[wide:], "little") ^ int.from_bytes(other[wide:], "little")).bit_count() <= limit
+        size = min(len(one), len(other))
+        apart = 0
+        for start in range(0, len(one), size):
+            apart ^= int.from_bytes(one[start : start + size], "little")
+        for start in range(0, len(other), size):
+            apart ^= int.from_bytes(other[start : start + size], "little")
+        return apart.bit_count() <= limit
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "token"):
