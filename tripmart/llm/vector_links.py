@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,14 @@ def _unit(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole key groups, apart by the length of their vectors."""
+    for table in whole_groups(batches, "key"):
+        sizes = pc.list_value_length(table["vector"]).to_numpy()
+        for size in np.unique(sizes):
+            yield table.filter(pa.array(sizes == size))
+
+
 def _buckets(tables: int, bits: int, seed: int):
     """(key, place, id, vector) of each vector in each table; near vectors mostly share a key."""
 
@@ -59,7 +68,7 @@ def _near(floor: float):
     """Nearest neighbours within windows of each bucket; each window overlaps half of the next."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
+        for table in _by_length(batches):
             keys, groups, ids = (table[column].to_numpy() for column in ("key", "group", "id"))
             units = _unit(table["vector"].combine_chunks())
             edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]), [True]]))
@@ -83,7 +92,7 @@ def _count(least: float):
     """Links of each vector between two blocks of a component; rows come sorted by block pair."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
+        for table in _by_length(batches):
             keys, sides, ids = (table[column].to_numpy(zero_copy_only=False) for column in ("key", "left", "id"))
             units = _unit(table["vector"].combine_chunks())
             edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]), [True]]))
@@ -104,7 +113,11 @@ def _count(least: float):
 def _cosines(pairs: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
     @F.arrow_udf("double")
     def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array((_unit(ours) * _unit(theirs)).sum(axis=1) if len(ours) else np.zeros(0))
+        sizes, found = np.asarray(ours.value_lengths()), np.zeros(len(ours))
+        for size in np.unique(sizes):
+            own = pa.array(sizes == size)
+            found[sizes == size] = (_unit(ours.filter(own)) * _unit(theirs.filter(own))).sum(axis=1)
+        return pa.array(found)
 
     ours = vectors.select(F.col("id").alias("a"), F.col("vector").alias("ours"))
     theirs = vectors.select(F.col("id").alias("b"), F.col("vector").alias("theirs"))
