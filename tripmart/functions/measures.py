@@ -16,23 +16,18 @@ sums such data as plain doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 MICRO = 1_000_000
-MICRO_LIMIT = 9e12  # largest magnitude whose micro-units stay exact in a double
+MICRO_LIMIT = 9e12  # larger amounts have no micro-units within bigint; from about 9e9 a double no longer tells micro-units apart
 
 
 def _is_integral(dtype: DataType | None) -> bool:
     return isinstance(dtype, IntegralType)
 
 
-def column_type(df: DataFrame, name: str) -> DataType:
-    """The data type of column ``name`` of ``df``."""
-    return df.schema[name].dataType
-
-
 def micro_units(c: Column) -> Column:
     """``c`` rounded to whole micro-units as ``bigint``; NULL stays NULL."""
     return (F.when(c.isNull(), F.lit(None))
@@ -55,6 +50,11 @@ def exact_partial_sum(name: str, dtype: DataType | None = None, exact: bool = Tr
     return F.sum(micro_units(c)) if is_scaled(dtype, exact) else F.sum(c)
 
 
+def sum_of_partials(name: str) -> Column:
+    """Sum of sums from ``exact_partial_sum``; a decimal, as totals over many groups outgrow ``bigint``."""
+    return F.sum(F.col(name).cast("decimal(38,0)"))
+
+
 def from_partial(total: Column, dtype: DataType | None = None, exact: bool = True) -> Column:
     """The double value of a sum produced by ``exact_partial_sum`` (or a sum of such sums)."""
     return total.cast("double") / MICRO if is_scaled(dtype, exact) else total.cast("double")

@@ -158,8 +158,9 @@ def fare_anomaly_flags(trips: DataFrame, spread: float = 4.0, accuracy: int = 10
     fences applied.  The statistics are one row per zone or feed; they are broadcast
     once their row count is checked, so the hot zone's trips are never shuffled.
     """
-    minutes = (F.unix_micros(F.col("dropoff_datetime").cast("timestamp"))
-               - F.unix_micros(F.col("pickup_datetime").cast("timestamp"))) / 60e6
+    # A difference of wall-clock times, so the session's time zone has no say in it.
+    elapsed = F.col("dropoff_datetime").cast("timestamp_ntz") - F.col("pickup_datetime").cast("timestamp_ntz")
+    minutes = elapsed.cast("interval second").cast("decimal(20,6)").cast("double") / 60
     base = trips.withColumn("duration_min", minutes)
     ordinary = (F.col("fare_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("duration_min") > 0)
     rates = base.where(ordinary).select(
@@ -241,7 +242,7 @@ def airport_trip_revenue(trips: DataFrame, zones: DataFrame, exact: bool = True)
     counted.  Trips are reduced to (pickup zone, dropoff zone, month, feed) first,
     and only that table meets the airport list, broadcast after its size check.
     """
-    from tripmart.functions.measures import exact_partial_sum, from_partial
+    from tripmart.functions.measures import exact_partial_sum, from_partial, sum_of_partials
     from tripmart.operators.report import ZONE_TABLE_MAX_BROADCAST_ROWS
     total_t = trips.schema["total_amount"].dataType
     pairs = (trips.select(SERVICE_TYPE, month_start("pickup_datetime").alias("revenue_month"),
@@ -256,4 +257,4 @@ def airport_trip_revenue(trips: DataFrame, zones: DataFrame, exact: bool = True)
     return (flagged.withColumn("direction", direction).where(F.col("direction").isNotNull())
             .groupBy(SERVICE_TYPE, "revenue_month", "direction")
             .agg(F.sum("n").cast("bigint").alias("trip_count"),
-                 from_partial(F.sum("t"), total_t, exact).alias("total_amount")))
+                 from_partial(sum_of_partials("t"), total_t, exact).alias("total_amount")))

@@ -54,6 +54,8 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-9, m
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still moved by more than {tol} after {max_iter} iterations")
     total = ranks.agg(F.sum("rank")).first()[0]
     ranks = ranks.select("zone_id", (F.col("rank") / F.lit(total)).alias("rank"))
     return (ranks.join(out.withColumnRenamed("src", "zone_id"), "zone_id", "left")

@@ -4,12 +4,13 @@ A raw object is one file of the raw zone, ``raw/<feed>/<YYYY>/<MM>/<file>``.  It
 bytes may hold a Parquet file, CSV with a header, an error page, a truncated
 download or nothing, whatever its name says.  Classification runs where the
 bytes are: the size, magic numbers and CSV header are Spark expressions, and only
-a Parquet footer (the last bytes of a file) is handed to a small Arrow-batched
-Python helper that parses it.
+Parquet files are handed to a small Arrow-batched Python helper that reads them.
 """
 
 from __future__ import annotations
 
+import io
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tripmart.operators.broadcast import keep_keys
 from tripmart.functions.periods import curated_dir, four_digit_year, padded_month, report_table_name
 
 PARQUET_MAGIC_HEX = "50415231"  # the four bytes "PAR1" that open and close a Parquet file
-FOOTER_TAIL_BYTES = 4 << 20     # bytes from the end of a file handed to the footer parser
 HEADER_BYTES = 64 << 10         # bytes from the start of a file searched for a CSV header
 
 FOOTER_TYPE = T.StructType([
@@ -136,18 +136,34 @@ def footer_facts_function():
     return facts
 
 
-def _footer_parser():
-    """The footer parser as an Arrow-batched pandas UDF over (tail bytes, file size)."""
+def decodes(file) -> bool:
+    """Whether every row of an open Parquet file can be read; holds one batch of rows at a time."""
+    import pyarrow.parquet as pq
+
+    try:
+        for _ in pq.ParquetFile(file).iter_batches():
+            pass
+    except Exception:
+        return False
+    return True
+
+
+def _file_judge():
+    """Footer facts of whole Parquet files as an Arrow-batched pandas UDF; files with damaged pages are incomplete."""
     facts = footer_facts_function()
+    unreadable = {"complete": False, "num_rows": None, "columns": None}
 
-    def parse(tail: pd.Series, total: pd.Series) -> pd.DataFrame:
-        rows = [facts(bytes(t), int(n)) for t, n in zip(tail, total)]
+    def judge_file(content: pd.Series) -> pd.DataFrame:
+        rows = []
+        for data in content:
+            found = facts(bytes(data), len(data)) if data is not None else unreadable
+            rows.append(found if found["complete"] and decodes(io.BytesIO(data)) else unreadable)
         return pd.DataFrame(rows, columns=["complete", "num_rows", "columns"])
 
-    return F.pandas_udf(parse, FOOTER_TYPE)
+    return F.pandas_udf(judge_file, FOOTER_TYPE)
 
 
-parquet_footer = _footer_parser()
+parquet_facts = _file_judge()
 
 
 def _required_for(feed: Column, feeds: tuple[Feed, ...]) -> Column:
@@ -210,28 +226,17 @@ def classify(objects: DataFrame, feeds: tuple[Feed, ...] = TRIP_FEEDS, path_col:
     'unrecognized'), ``columns``, the Parquet schema as (name, Spark type) pairs, and
     ``header_line`` of a CSV file.  A file that opens with the Parquet magic but has
     no complete footer is invalid, never CSV.  CSV must carry the feed's required
-    columns in its header.  Only files opening with the magic send their last bytes
-    to the footer parser.
+    columns in its header.  A Parquet file is decoded to its last row in one Python call, as
+    damaged pages do not show in the footer; other files never reach Python.
     """
     content = F.col("content")
     size = F.length(content).cast("bigint")
     starts_parquet = (size >= 4) & (F.hex(F.substring(content, 1, 4)) == PARQUET_MAGIC_HEX)
-    tail = F.expr(f"substring(content, greatest(length(content) - {FOOTER_TAIL_BYTES - 1}, 1), {FOOTER_TAIL_BYTES})")
-    base = objects.withColumns({"size": size, "head": F.substring(content, 1, HEADER_BYTES)})
-    pq_rows = base.where(starts_parquet).withColumn("footer", parquet_footer(tail, size))
-    # Footers larger than the tail are parsed again from the whole content.
-    pq_known = pq_rows.where(F.col("footer.complete").isNotNull())
-    pq_big = pq_rows.where(F.col("footer.complete").isNull()).withColumn("footer", parquet_footer(content, size))
-    rest = base.where(~starts_parquet).withColumn("footer", F.lit(None).cast(FOOTER_TYPE))
-    probes = pq_known.unionByName(pq_big).unionByName(rest)
+    probes = objects.withColumns({"size": size, "head": F.substring(content, 1, HEADER_BYTES),
+                                  "footer": F.when(starts_parquet, parquet_facts(F.when(starts_parquet, content)))})
     return judge(probes, feeds, path_col, csv_data_lines(content))
 
 
-def quarantine_reasons(classified: DataFrame) -> DataFrame:
-    """Invalid objects with the reason they were rejected and their size."""
-    return classified.where(F.col("format") == "invalid")
-
-
 def schema_columns(classified: DataFrame, keys: list[str]) -> DataFrame:
     """One row per column of every readable Parquet object: name, 1-based position, type."""
     pq = classified.where(F.col("format") == "parquet")
@@ -240,11 +245,4 @@ def schema_columns(classified: DataFrame, keys: list[str]) -> DataFrame:
         F.col("col.type").alias("data_type"))
 
 
-def feed_periods(df: DataFrame, path_col: str = "object_path") -> DataFrame:
-    """``df`` with the feed, four-digit year and two-digit month of its path as text."""
-    p = F.col(path_col)
-    return df.withColumns({"feed": path_feed(p), "yyyy": four_digit_year(path_year(p)),
-                           "mm": padded_month(path_month(p))})
-
-
 HEADER_TABLE_MAX_BROADCAST_ROWS = 1_000_000  # CSV files whose header table is broadcast to the line scan

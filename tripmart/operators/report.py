@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import exact_mean, exact_partial_sum, exact_sum, from_partial
+from tripmart.functions.measures import exact_mean, exact_partial_sum, exact_sum, from_partial, sum_of_partials
 from tripmart.functions.periods import month_start
 from tripmart.operators.align import SERVICE_TYPE
 from tripmart.operators.broadcast import bounded_broadcast
@@ -151,7 +151,7 @@ def revenue_rollup(trips: DataFrame, exact: bool = True) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
     rolled = fine.groupingSets(
         [list(REPORT_KEYS), ["revenue_month", SERVICE_TYPE], [SERVICE_TYPE]], *REPORT_KEYS
-    ).agg(from_partial(F.sum("t"), trips.schema["total_amount"].dataType, exact).alias("total_amount"),
+    ).agg(from_partial(sum_of_partials("t"), trips.schema["total_amount"].dataType, exact).alias("total_amount"),
           F.sum("n").cast("bigint").alias("trip_count"),
           F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, "zone").when(F.col("gid") == 4, "month").otherwise("feed"))
@@ -177,7 +177,7 @@ def revenue_by_borough(trips: DataFrame, zones: DataFrame, exact: bool = True) -
     lookup = zones.select(F.col("LocationID").alias("zone"), F.col("Borough").alias("borough")).dropDuplicates(["zone"])
     joined = per_zone.join(bounded_broadcast(lookup, ZONE_TABLE_MAX_BROADCAST_ROWS), "zone", "left")
     return (joined.groupBy("borough", "revenue_month", SERVICE_TYPE)
-            .agg(from_partial(F.sum("t"), total_type, exact).alias("total_amount"),
+            .agg(from_partial(sum_of_partials("t"), total_type, exact).alias("total_amount"),
                  F.sum("n").cast("bigint").alias("trip_count")))
 
 

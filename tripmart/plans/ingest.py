@@ -53,6 +53,7 @@ def _fetch_partition(root: str, retries: int):
     def run(batches):
         import hashlib
         import posixpath
+        import http.client
         import urllib.error
         import urllib.request
         import uuid
@@ -72,15 +73,23 @@ def _fetch_partition(root: str, retries: int):
             fs.create_dir(parent, recursive=True)
             tmp = posixpath.join(parent, f".{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp")
             digest, size = hashlib.sha256(), 0
-            with urllib.request.urlopen(url, timeout=300) as src, fs.open_output_stream(tmp) as out:
-                while True:
-                    chunk = src.read(chunk_bytes)
-                    if not chunk:
-                        break
-                    digest.update(chunk)
-                    size += len(chunk)
-                    out.write(chunk)
-            fs.move(tmp, final)
+            try:
+                with urllib.request.urlopen(url, timeout=300) as src, fs.open_output_stream(tmp) as out:
+                    while True:
+                        chunk = src.read(chunk_bytes)
+                        if not chunk:
+                            break
+                        digest.update(chunk)
+                        size += len(chunk)
+                        out.write(chunk)
+                    announced = src.headers.get("Content-Length")
+                if announced is not None and int(announced) != size:
+                    raise OSError(f"{url}: {size} of {announced} bytes arrived")
+                fs.move(tmp, final)
+            except BaseException:
+                if fs.get_file_info(tmp).type == pafs.FileType.File:
+                    fs.delete_file(tmp)
+                raise
             return size, digest.hexdigest()
 
         schema = pa.schema([("object_path", pa.string()), ("status", pa.string()), ("bytes", pa.int64()),
@@ -95,7 +104,7 @@ def _fetch_partition(root: str, retries: int):
                     try:
                         size, sha = fetch_one(url, f"{base}/{path}")
                         break
-                    except (urllib.error.URLError, OSError, ValueError):
+                    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):
                         size = sha = None
                 out["object_path"].append(path)
                 out["status"].append("landed" if size is not None else "missing")
@@ -136,14 +145,20 @@ def log_landed(spark: SparkSession, landed: DataFrame, raw_root: str) -> None:
     rows.write.mode("append").parquet(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
 
 
-def landing_log(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The newest logged entry of every object path in the raw zone, or an empty frame."""
+def landing_log(spark: SparkSession, raw_root: str, without: str | None = None) -> DataFrame:
+    """The newest logged entry of every object path in the raw zone, or an empty frame.
+
+    Entries of the log's subfolder ``without`` are left out.
+    """
     import pyarrow.fs as pafs
     fs, base = _resolve(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
     schema = "object_path string, generation bigint, bytes bigint, sha256 string, logged_at timestamp"
     if fs.get_file_info(base).type != pafs.FileType.Directory:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
+    # Fetches log at the folder itself and streams in a subfolder per batch; both count.
+    log = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
+    if without is not None:
+        log = log.where(~F.contains(F.col("_metadata.file_path"), F.lit(f"/{without}/")))
     return (log.groupBy("object_path")
             .agg(F.max_by(F.struct("generation", "bytes", "sha256", "logged_at"), F.col("logged_at")).alias("e"))
             .select("object_path", "e.*"))
@@ -155,8 +170,15 @@ def held_paths(spark: SparkSession, raw_root: str) -> DataFrame:
     return list_raw(spark, raw_root).select("object_path", F.col("size").alias("length"))
 
 
-def backfill(spark: SparkSession, manifest: DataFrame, raw_root: str, retries: int = 1) -> DataFrame:
-    """Fetch only the manifest periods whose file the raw zone does not hold yet."""
+def backfill(spark: SparkSession, manifest: DataFrame, raw_root: str, retries: int = 1,
+             listing: DataFrame | None = None) -> DataFrame:
+    """Fetch only the manifest periods whose file the raw zone does not hold yet.
+
+    With the publisher's ``listing`` (object_path, generation) the log names the generation that landed, so a
+    later ``refetch_updated`` leaves unchanged files alone.
+    """
+    if listing is not None:
+        manifest = manifest.join(listing.select("object_path", "generation"), "object_path", "left")
     todo = manifest.join(held_paths(spark, raw_root), "object_path", "left_anti").checkpoint()
     return fetch_periods(spark, todo, raw_root, retries)
 

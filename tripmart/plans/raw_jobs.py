@@ -21,7 +21,7 @@ from tripmart.plans import compaction
 from tripmart.session import read_table, scratch_dir
 from tripmart.sinks.curated import write_months
 from tripmart.sinks.files import land_once
-from tripmart.sinks.tables import fresh_namespace, publish
+from tripmart.sinks.tables import fresh_namespace, publish, read_published
 from tripmart.sources.csv_text import read_csv_objects
 from tripmart.sources.parquet_files import read_parquet_groups
 
@@ -232,7 +232,7 @@ def publish_report_table(spark: SparkSession, root: str, year: int = REPORT_YEAR
     ns = namespace or fresh_namespace(spark, f"{scratch_dir(spark, 'warehouse')}")
     table = f"{ns}.reports_{year:04d}"
     publish(monthly_revenue_report(spark, root, year), table, mode, format, options)
-    return spark.table(table)
+    return read_published(spark, table, format, options)
 
 
 def repartition_even(spark: SparkSession, root: str, year: int = REPORT_YEAR, files_per_month: int = 4) -> DataFrame:

@@ -24,6 +24,14 @@ def publish(df: DataFrame, table: str, mode: str = "errorifexists", format: str
     writer.format(format).options(**opts).save()
 
 
+def read_published(spark: SparkSession, table: str, format: str | None = None,
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """Read back what ``publish`` wrote with the same arguments."""
+    if format is None:
+        return spark.table(table)
+    return spark.read.format(format).options(**{"table": table, **(options or {})}).load()
+
+
 def replace_by_merge(spark: SparkSession, merged: DataFrame, table: str) -> str:
     """Make ``table`` hold ``merged``, computed from the table's own rows.
 
@@ -37,7 +45,11 @@ def replace_by_merge(spark: SparkSession, merged: DataFrame, table: str) -> str:
     staging, previous = f"{table}__merge_{tag}", f"{table}__before_{tag}"
     merged.write.mode("errorifexists").saveAsTable(staging)
     spark.sql(f"ALTER TABLE {table} RENAME TO {previous}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    try:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {previous} RENAME TO {table}")
+        raise
     return previous
 
 

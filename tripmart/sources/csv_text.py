@@ -22,7 +22,7 @@ def _unquote(field: Column) -> Column:
     stripped = F.regexp_replace(field, r'^\s*"(.*)"\s*$', "$1")
     quoted = F.regexp_like(field, F.lit(r'^\s*".*"\s*$'))
     value = F.when(quoted, F.replace(stripped, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(F.trim(field) != "", value)
+    return F.when(F.trim(value) != "", value)
 
 
 def csv_lines(files: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,9 +1,7 @@
 """Raw files on disk: probed with range reads, CSV parsed with Spark's text reader.
 
-Judging a file needs only its first bytes (magic, CSV header) and its Parquet
-footer, so each executor task opens its share of the listed files and reads the
-first 64 KiB, the last 8 bytes and then exactly the footer; the rest of a file is
-never read for classification.  CSV files are then read as text, which Spark
+Judging a file needs its first bytes (magic, CSV header). Parquet files are also decoded to the last row, a batch
+at a time, because an intact footer says nothing about damaged pages.  CSV files are then read as text, which Spark
 splits by byte range, so one very large CSV is parsed by many tasks; each line is
 matched to its file's header through a small per-file table.
 """
@@ -16,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from tripmart.feeds import TRIP_FEEDS, Feed
-from tripmart.operators.raw import (FOOTER_TYPE, HEADER_BYTES, HEADER_TABLE_MAX_BROADCAST_ROWS,
+from tripmart.operators.raw import (FOOTER_TYPE, HEADER_BYTES, HEADER_TABLE_MAX_BROADCAST_ROWS, decodes,
                                    footer_facts_function, judge)
 from tripmart.sources.csv_text import parse_csv_lines
 
@@ -57,6 +55,8 @@ def _prober(root: str):
                         footer_len = struct.unpack("<I", end[:4])[0]
                         take = min(size, footer_len + 8) if end[4:] == b"PAR1" else 8
                         footer = facts(f.read_at(take, size - take), size)
+                        if footer["complete"] and not decodes(f):
+                            footer = {"complete": False, "num_rows": None, "columns": None}
                     elif size >= 4 and head[:4] == b"PAR1":
                         footer = {"complete": False, "num_rows": None, "columns": None}
                 # One row per batch keeps a task's memory to one file's head and footer.

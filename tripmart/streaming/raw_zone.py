@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.feeds import TRIP_FEEDS
-from tripmart.functions.measures import exact_partial_sum, from_partial
+from tripmart.functions.measures import exact_partial_sum, from_partial, sum_of_partials
 from tripmart.operators import align, raw, report
 from tripmart.operators.broadcast import keep_keys
 from tripmart.plans import compaction
@@ -48,12 +48,15 @@ def _await(query) -> None:
 
 
 def land_batch(batch: DataFrame, batch_id: int, raw_root: str) -> None:
-    """Land the newest version of each path in ``batch`` that is newer than what is held."""
+    """Land the newest version of each path in ``batch`` that is newer than what earlier batches left.
+
+    The batch's own log entries are not looked at, so running it again lands and logs the same versions.
+    """
     spark = batch.sparkSession
     newest = batch.groupBy("object_path").agg(F.max("generation").alias("generation"))
-    held = landing_log(spark, raw_root).select("object_path", F.col("generation").alias("held"))
+    held = landing_log(spark, raw_root, f"batch={batch_id:010d}").select("object_path", F.col("generation").alias("held"))
     fresh = (newest.join(held, "object_path", "left")
-             .where(F.col("held").isNull() | (F.col("generation") > F.col("held"))).drop("held"))
+             .where(F.col("held").isNull() | (F.col("generation") > F.col("held"))).drop("held").checkpoint())
     chosen = keep_keys(batch, fresh, ["object_path", "generation"]).select("object_path", "generation", "content")
     root = raw_root.rstrip("/")
     status = land_once(spark, chosen.select("object_path", "content"), root,
@@ -113,7 +116,7 @@ def compact_touched(spark: SparkSession, raw_root: str, curated_root: str, check
     With ``report_dir`` the revenue report of ``report_year`` is kept in step.
     """
     compaction.check_disjoint(raw_root, curated_root)
-    stream = spark.readStream.schema(LOG_SCHEMA).parquet(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
+    stream = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: compact_batch(df, bid, raw_root, curated_root, files_per_month,
                                                          report_year, report_dir))
@@ -154,8 +157,8 @@ def report_from_partials(partials: DataFrame, types: dict) -> DataFrame:
 
     ``types`` maps each summed trip column to its type, which decides its exact form.
     """
-    aggs = [from_partial(F.sum(f"s_{src}"), types[src]).alias(name) for name, src in report.REVENUE_SUMS]
-    aggs += [from_partial(F.try_divide(F.sum(f"s_{src}").cast("double"), F.sum(f"n_{src}")), types[src]).alias(name)
+    aggs = [from_partial(sum_of_partials(f"s_{src}"), types[src]).alias(name) for name, src in report.REVENUE_SUMS]
+    aggs += [from_partial(F.try_divide(sum_of_partials(f"s_{src}").cast("double"), F.sum(f"n_{src}")), types[src]).alias(name)
              for name, src in report.TRIP_MEANS]
     return partials.groupBy(*report.REPORT_KEYS).agg(*aggs)
 
