@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import words
-from tripmart.llm.components import components, whole_groups
+from tripmart.llm.components import components, in_parts, whole_groups
 from tripmart.operators.broadcast import bounded_broadcast
 
 COUNTERS = 1 << 20
@@ -174,7 +174,7 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = shingle_sets(batch["text"], size)
             sums = [words.mix(found + np.uint64(len(found))).sum(dtype=np.uint64) if len(found) else np.uint64(0) for found in sets]
             yield pa.RecordBatch.from_arrays(
