@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import archives, bpe, components, decontamination, extraction, language_model, set_join, sharding, toxicity, vector_links
+from tripmart.llm import archives, bpe, components, decontamination, extraction, language_model, licences, set_join, sharding, toxicity, vector_links
 
 VOCABULARY = "the of and to in is it on with that are for was be by from as an or at lake road tree".split()
 
@@ -194,3 +194,9 @@ def test_vector_links_equal_all_pairs(spark):
     label = plain_components(490, list(zip(*np.nonzero(near))))
     found = {row[0]: tuple(row[1:]) for row in vector_links.link(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     assert found == {i: (int(near[i].sum()), int(label[i]), label[i] == i) for i in range(490)} | {i: (0, i, True) for i in range(900, 906)}
+
+
+def test_licences_in_other_spelling(spark):
+    texts = [(1, "Copyright 2020 Somebody\nlicensed under the APACHE licence, version 2.0"), (2, "words\nReleased under the MIT license\nwords"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 1.1."), (6, "licensed under CC-BY-NC 4")]
+    found = {tuple(row) for row in licences.find(spark.createDataFrame(texts, "doc_id long, text string"), licences.notices(spark)).collect()}
+    assert found == {(1, "Apache-2.0", True), (2, "MIT", False), (6, "CC-BY-NC-4.0", True)}

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import archives, bpe, decontamination, extraction, language_model, set_join, sharding, toxicity, vector_links
+from tripmart.llm import archives, bpe, decontamination, extraction, language_model, licences, set_join, sharding, toxicity, vector_links
 from tripmart.session import checkpoint_root, read_table, scratch_dir
 
 TOXIC_FROM = 0.3
@@ -84,3 +84,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links, component and representative of every embedding, at a cosine of 0.98 within its label."""
     checkpoint_root(spark)
     return vector_links.link(read_table(spark, folder, "embeddings"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents state, as the whole text or in a line of its own."""
+    return licences.find(read_table(spark, folder, "documents"), licences.notices(spark))
