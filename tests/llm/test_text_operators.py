@@ -197,6 +197,6 @@ def test_vector_links_equal_all_pairs(spark):
 
 
 def test_licences_in_other_spelling(spark):
-    texts = [(1, "Copyright 2020 Somebody\nlicensed under the APACHE licence, version 2.0"), (2, "words\nReleased under the MIT license\nwords"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 1.1."), (6, "licensed under CC-BY-NC 4")]
+    texts = [(1, "Copyright 2020 Somebody\nlicensed under the APACHE licence, version 2.0"), (2, "words\nReleased under the MIT license\nwords"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 1.1."), (6, "licensed under CC-BY-NC 4"), (7, "/* (c) 2021 Somebody */\r\n\r\nLicensed under the\nApache License v2.0\n")]
     found = {tuple(row) for row in licences.find(spark.createDataFrame(texts, "doc_id long, text string"), licences.notices(spark)).collect()}
-    assert found == {(1, "Apache-2.0", True), (2, "MIT", False), (6, "CC-BY-NC-4.0", True)}
+    assert found == {(1, "Apache-2.0", True), (2, "MIT", False), (6, "CC-BY-NC-4.0", True), (7, "Apache-2.0", True)}

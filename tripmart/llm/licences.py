@@ -1,8 +1,8 @@
 """Licences of texts, by digests of canonical wording.
 
 Whole texts, and each of their lines as a text of its own, are brought to a canonical form: lower case, without
-copyright lines and punctuation, with one spelling for words that licences write in several ways. Its digest is
-joined with the digests of known licence texts and notices, which are made the same way.
+copyright lines, punctuation and word breaks, with one spelling for words that licences write in several ways. Its
+digest is joined with the digests of known licence texts and notices, which are made the same way.
 
 Null and empty texts have no licence. A licence that a text states twice is reported once. Repeated rows are
 reported once as well.
@@ -18,7 +18,7 @@ from tripmart.operators.broadcast import bounded_broadcast
 KNOWN_TO_BROADCAST = 200_000
 
 # Spellings that mean the same in licence texts, and the one that is kept.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization", "favour": "favor", "programme": "program", "http": "https", "v": "version", "ver": "version"}
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization", "favour": "favor", "programme": "program", "http": "https"}
 
 # Short notices by SPDX name. Full licence texts can be given as a table.
 NOTICES = [
@@ -31,13 +31,20 @@ NOTICES = [
 
 
 def canonical(text: Column) -> Column:
-    """Canonical wording of a licence text; empty if nothing is left."""
-    kept = F.regexp_replace(text, r"(?im)^[\s#*/;-]*(?:copyright\b|\(c\)|©).*$", " ")
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    plain = F.regexp_replace(plain, r" (\d+) 0(?= )", " $1")
+    """Canonical wording of every line of a text, joined by line feeds; lines without wording are empty."""
+    kept = F.regexp_replace(text, r"(?im)^[ \t#*/;-]*(?:copyright\b|\(c\)|©).*$", "")
+    # Two spaces between words give every word its own pair, so that neighbours can both be replaced.
+    plain = F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}\n]+", "  ")
+    plain = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
+    plain = F.regexp_replace(plain, r" v(?:er)?(?=[ \d])", " version")
+    plain = F.regexp_replace(plain, r"(?<=\d ) 0 ", "")
     for other, usual in SPELLINGS.items():
-        plain = F.regexp_replace(plain, f" {other}(?= )", f" {usual}")
-    return F.trim(plain)
+        plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {usual} "))
+    return F.replace(plain, F.lit(" "), F.lit(""))
+
+
+def _whole(wording: str) -> Column:
+    return F.replace(F.col(wording), F.lit("\n"), F.lit(""))
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -46,10 +53,12 @@ def notices(spark: SparkSession) -> DataFrame:
 
 def find(documents: DataFrame, known: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, licence, whole_text) for every licence a text states; ``known`` has the columns licence and text."""
-    digests = known.select("licence", canonical(F.col("text")).alias("wording")).where("wording != ''").select("licence", F.sha2("wording", 256).alias("digest")).distinct()
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
-    lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(line.alias("part"), F.lit(False).alias("whole")))
-    parts = texts.select("id", F.explode(F.concat(F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole"))), lines)).alias("p")).select("id", "p.*")
-    hashed = parts.select("id", "whole", F.sha2(canonical(F.col("part")), 256).alias("digest"))
+    wordings = known.select("licence", canonical(F.col("text")).alias("wording")).select("licence", _whole("wording").alias("part"))
+    digests = wordings.where("part != ''").select("licence", F.sha2("part", 256).alias("digest")).distinct()
+    texts = documents.select(F.col(id_column).alias("id"), canonical(F.col(text_column)).alias("wording"))
+    lines = F.transform(F.array_distinct(F.split("wording", "\n")), lambda line: F.struct(line.alias("part"), F.lit(False).alias("whole")))
+    whole = F.array(F.struct(_whole("wording").alias("part"), F.lit(True).alias("whole")))
+    parts = texts.select("id", F.explode(F.concat(whole, lines)).alias("p")).select("id", "p.*").where("part != ''")
+    hashed = parts.select("id", "whole", F.sha2("part", 256).alias("digest"))
     found = hashed.join(bounded_broadcast(digests, KNOWN_TO_BROADCAST), "digest")
     return found.groupBy("id", "licence").agg(F.max("whole").alias("whole_text")).withColumnRenamed("id", id_column)
