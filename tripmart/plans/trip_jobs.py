@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.feeds import GREEN, TRIP_FEEDS, TRIP_TABLES, YELLOW
 from tripmart.functions.periods import month_start
-from tripmart.operators import align, analytics, graph, quality, report
+from tripmart.operators import align, analytics, fares, graph, occupancy, quality, report
 from tripmart.session import read_table
 
 REPORT_YEAR = 2024
@@ -201,6 +201,32 @@ def fare_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fare_anomaly_flags(unified_trips(spark, root))
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest moment of every day per feed."""
+    return occupancy.peak_trips_under_way(unified_trips(spark, root))
+
+
+def expected_fares(spark: SparkSession, root: str, first_new: tuple[int, int] = (2024, 10),
+                   model: str | None = None) -> DataFrame:
+    """Every trip of the files from ``first_new`` (year, month) on with the fare that earlier files suggest.
+
+    The fares are learnt from the earlier files and saved, unless ``model`` names a saved model.
+    """
+    from tripmart.session import scratch_dir
+    trips = unified_trips(spark, root)
+    new = F.struct("src_year", "src_month") >= F.struct(*[F.lit(part).cast(trips.schema[c].dataType)
+                                                          for c, part in zip(("src_year", "src_month"), first_new)])
+    if model is None:
+        model = scratch_dir(spark, "fare-model")
+        fares.learn(trips.where(~new), model)
+    whole, number = ("src_year", "src_month", "PULocationID", "DOLocationID"), ("trip_distance", "fare_amount", "expected_fare")
+    types = dict.fromkeys(whole, "int") | dict.fromkeys(number, "double")
+    priced = fares.expect(trips.where(new), model)
+    return priced.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in (
+        align.SERVICE_TYPE, "src_year", "src_month", "pickup_datetime", "dropoff_datetime", "PULocationID",
+        "DOLocationID", "trip_distance", "fare_amount", "expected_fare")])
+
+
 def zone_flow_rank(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     return graph.zone_flow_rank(unified_trips(spark, root, year))
 
