@@ -2,11 +2,13 @@
 
     python -m tripmart.plans.cli report --input_green G --input_yellow Y --output TABLE [--year 2024]
     python -m tripmart.plans.cli compact --input_green RAW --input_yellow RAW --output_green CUR --output_yellow CUR --year 2024
+    python -m tripmart.plans.cli lake --root LAKE [--years 2023 2024] [--namespace reports]
 
 ``report`` reads the two feeds' Parquet inputs, prints the per-feed trip counts
 observed during the same scan, and publishes the report as table ``--output``.
 ``compact`` rewrites a year of each feed's raw months under its output root and
-prints the month statuses.
+prints the month statuses.  ``lake`` compacts, reports and publishes every year (or the
+given ones) of the raw files under one root.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tripmart.feeds import GREEN, YELLOW
 from tripmart.operators import align
 from tripmart.plans import compaction
+from tripmart.plans.raw_jobs import publish_lake
 from tripmart.plans.trip_jobs import report_with_counts
 from tripmart.sinks.tables import publish
 
@@ -57,12 +60,19 @@ def main(argv: list[str] | None = None) -> None:
     comp.add_argument("--files_per_month", type=int, default=4, help="0 sizes the file count from the month's bytes")
     comp.add_argument("--target_file_mb", type=int, default=256)
     comp.add_argument("--on_error", choices=["skip", "fail"], default="skip")
+    lake = sub.add_parser("lake", help="compact, report and publish the years of a data lake")
+    lake.add_argument("--root", required=True, help="folder that holds raw/ and gets pq/")
+    lake.add_argument("--years", type=int, nargs="+")
+    lake.add_argument("--namespace", default="default", help="where the tables reports_<year> are kept")
+    lake.add_argument("--mode", choices=["ignore", "overwrite"], default="ignore", help="what to do with existing tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
     if args.command == "report":
         counts = run_report(spark, args.input_green, args.input_yellow, args.output, args.year, args.mode)
         for feed, n in sorted(counts.items()):
             print(f"{feed}: {n} trips")
+    elif args.command == "lake":
+        publish_lake(spark, args.root, args.years, args.mode, args.namespace).groupBy("report_year").count().show()
     else:
         run_compact(spark, args)
 

@@ -23,7 +23,7 @@ from tripmart.operators import raw
 from tripmart.sinks.curated import files_for_bytes, write_empty_month, write_months
 from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows
 from tripmart.sources.raw_files import judge_files, read_csv_files
-from tripmart.sources.parquet_files import cast_to_schema, read_parquet_groups, widen_schema
+from tripmart.sources.parquet_files import read_parquet_groups, widen_schema
 from tripmart.session import scratch_dir
 
 log = logging.getLogger(__name__)
@@ -144,7 +144,7 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     executors); Parquet months are read by Spark's Parquet reader, one scan per
     footer schema, and CSV months by Spark's text reader, both split across tasks.
     """
-    check_disjoint(raw_root, curated_root)
+    check_disjoint(f"{raw_root.rstrip('/')}/raw", f"{curated_root.rstrip('/')}/pq")
     months = list(months or range(1, 13))
     grid = period_grid(spark, feeds, year, months)
     if only is not None:
@@ -200,17 +200,3 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
     out = status_dir or scratch_dir(spark, "compaction-status")
     statuses.select(*STATUS_COLUMNS).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
-
-
-def read_curated(spark: SparkSession, curated_root: str, feed: str) -> DataFrame:
-    """All curated months of one feed, period columns included."""
-    return spark.read.parquet(f"{curated_root.rstrip('/')}/pq/{feed}")
-
-
-def curated_feed_roots(curated_root: str, feeds: tuple[Feed, ...] = TRIP_FEEDS) -> dict[str, str]:
-    return {f.name: f"{curated_root.rstrip('/')}/pq/{f.name}" for f in feeds}
-
-
-def cast_feed(df: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's rows cast to its preset schema, period columns kept."""
-    return cast_to_schema(df, feed.schema, keep=[c for c in ("src_year", "src_month") if c in df.columns])

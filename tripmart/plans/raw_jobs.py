@@ -18,12 +18,13 @@ from tripmart.operators import align, raw, report
 from tripmart.operators.broadcast import keep_keys
 from tripmart.operators.quality import expected_periods
 from tripmart.plans import compaction
-from tripmart.session import read_table, scratch_dir
+from tripmart.session import checkpoint_root, read_table, scratch_dir
 from tripmart.sinks.curated import write_months
-from tripmart.sinks.files import land_once
+from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows, land_once
 from tripmart.sinks.tables import fresh_namespace, publish, read_published
 from tripmart.sources.csv_text import read_csv_objects
 from tripmart.sources.parquet_files import read_parquet_groups
+from tripmart.sources.raw_files import judge_files
 
 log = logging.getLogger(__name__)
 
@@ -224,6 +225,57 @@ def yearly_report_publish(spark: SparkSession, root: str, year: int = REPORT_YEA
     return spark.table(table)
 
 
+def publish_lake(spark: SparkSession, lake_root: str, years: list[int] | None = None, mode: str = "ignore",
+                 namespace: str | None = None) -> DataFrame:
+    """Compact, report and publish every year of the raw files under ``<lake_root>/raw``.
+
+    Curated files go to ``<lake_root>/pq``. Each year becomes the table ``reports_<year>``, published only after its
+    compaction; a year without a readable file gets none. A table that exists stays as it is unless ``mode`` is
+    'overwrite'. Returns the tables read back, with the year of their files as ``report_year``.
+    """
+    from tripmart.streaming.raw_zone import report_schema
+    if years is None:
+        found = compaction.list_raw(spark, lake_root).select(raw.path_year(F.col("object_path"))).distinct().collect()
+        years = sorted(r[0] for r in found if r[0] is not None)
+    ns = namespace or fresh_namespace(spark, scratch_dir(spark, "warehouse"))
+    result = spark.createDataFrame([], report_schema()).select(F.lit(0).alias("report_year"), "*")
+    for year in years:
+        statuses = compaction.compact(spark, lake_root, lake_root, year).orderBy("feed", "src_month").collect()
+        for r in statuses:
+            log.info("%s %04d-%02d: %s %s rows=%s", r.feed, r.src_year, r.src_month, r.status, r.format, r.row_count)
+        if not any(r.status == "ok" for r in statuses):
+            log.warning("no report of %04d: it has no readable file", year)
+            continue
+        table = f"{ns}.reports_{year:04d}"
+        publish(report_from_curated(spark, lake_root, year), table, mode)
+        result = result.unionByName(spark.table(table).withColumn("report_year", F.lit(year)))
+    return result
+
+
+def restore_readable(spark: SparkSession, history: DataFrame, raw_root: str) -> DataFrame:
+    """Put the newest readable version back at every raw path whose file is missing or cannot be read.
+
+    ``history`` holds every version (object_path, generation, content) and stays as it is, so replaced files are kept
+    there. Returns one row per such path; those without a readable version have the status 'refetch'. Only the
+    versions of these paths are read.
+    """
+    checkpoint_root(spark)
+    with arrow_batch_rows(spark, BLOB_BATCH_ROWS):
+        judged = judge_files(spark, compaction.list_raw(spark, raw_root), raw_root)
+        intact = judged.where("format != 'invalid'").select("object_path").checkpoint()
+        newest = history.groupBy("object_path").agg(F.max("generation").alias("live_generation"))
+        broken = newest.join(intact, "object_path", "left_anti").checkpoint()
+        versions = keep_keys(history.select("object_path", "generation", "content"), broken.select("object_path"), "object_path")
+        readable = raw.classify(versions).where("format != 'invalid'").groupBy("object_path").agg(
+            F.max("generation").alias("restored_generation"), F.max_by("row_count", "generation").alias("row_count"))
+        status = F.when(F.col("restored_generation").isNull(), "refetch").otherwise("restored")
+        outcome = broken.join(readable, "object_path", "left").select(
+            "object_path", "live_generation", "restored_generation", status.alias("status"), "row_count").checkpoint()
+    chosen = outcome.where("status = 'restored'").select("object_path", F.col("restored_generation").alias("generation"))
+    land_versions(spark, keep_keys(history, chosen, ["object_path", "generation"]), raw_root)
+    return outcome
+
+
 def publish_report_table(spark: SparkSession, root: str, year: int = REPORT_YEAR, mode: str = "errorifexists",
                          namespace: str | None = None, format: str | None = None,
                          options: dict[str, str] | None = None) -> DataFrame:
