@@ -292,8 +292,7 @@ def repartition_even(spark: SparkSession, root: str, year: int = REPORT_YEAR, fi
     report the files and rows found per month."""
     dest = scratch_dir(spark, "even")
     yellow = read_table(spark, root, TRIP_TABLES["yellow"]).where(F.col("src_year") == year)
-    periods = sorted((r[0], r[1]) for r in yellow.select("src_year", "src_month").distinct().collect())
-    write_months(yellow, dest, files_per_month, periods)
+    write_months(yellow, dest, files_per_month)
     back = spark.read.parquet(dest).select("src_year", "src_month", F.col("_metadata.file_path").alias("f"))
     return back.groupBy("src_year", "src_month").agg(F.countDistinct("f").alias("file_count"),
                                                      F.count(F.lit(1)).alias("row_count"))

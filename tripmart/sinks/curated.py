@@ -10,9 +10,11 @@ months written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+SMALL_MONTH_ROWS = 1000  # below this, rows are dealt out by rank, as hashes can leave a file without rows
+
 
 def _lookup(periods: list[tuple[int, int]], values: list[int]):
     expr = None
@@ -29,17 +31,29 @@ def write_months(df: DataFrame, feed_root: str, files_per_month: int = 4,
 
     Each month gets at most ``files_per_month`` files, or ``files_by_period[(y, m)]``
     when given (see ``files_for_bytes``), so large months can be written by many tasks.
+    Without ``periods`` the months are counted first, and one with fewer rows than files gets a file per row.
     """
+    small: list[tuple[int, int]] = []
     if periods is None:
-        periods = sorted((r[0], r[1]) for r in df.select("src_year", "src_month").distinct().collect())
+        rows = {(r[0], r[1]): r[2] for r in df.groupBy("src_year", "src_month").agg(F.count(F.lit(1))).collect()}
+        periods, small = sorted(rows), [p for p, n in rows.items() if n < SMALL_MONTH_ROWS]
     if not periods:
         return
     counts = [max(1, (files_by_period or {}).get(p, files_per_month)) for p in periods]
     offsets = [sum(counts[:i]) for i in range(len(counts))]
     data_cols = [F.col(f"`{c}`") for c in df.columns if c not in ("src_year", "src_month")]
-    slot = F.pmod(F.xxhash64(*data_cols), _lookup(periods, counts).cast("bigint"))
-    pid = (_lookup(periods, offsets) + slot).cast("int")
-    spread = df.repartitionById(sum(counts), pid)
+
+    def spread_by(order: Column) -> Column:
+        return (_lookup(periods, offsets) + F.pmod(order, _lookup(periods, counts).cast("bigint"))).cast("int")
+
+    hashed = F.xxhash64(*data_cols)
+    placed = df.withColumn("__file", spread_by(hashed))
+    if small:
+        is_small = F.coalesce(_lookup(small, [True] * len(small)), F.lit(False))
+        rank = F.row_number().over(Window.partitionBy("src_year", "src_month").orderBy(hashed))
+        placed = placed.where(~is_small).unionByName(df.where(is_small).withColumn("__rank", rank)
+                                                     .withColumn("__file", spread_by(F.col("__rank"))).drop("__rank"))
+    spread = placed.repartitionById(sum(counts), F.col("__file")).drop("__file")
     (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("src_year", "src_month").parquet(feed_root))
 
