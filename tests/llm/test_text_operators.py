@@ -196,6 +196,16 @@ def test_vector_links_equal_all_pairs(spark):
     assert found == {i: (int(near[i].sum()), int(label[i]), label[i] == i) for i in range(490)} | {i: (0, i, True) for i in range(900, 906)}
 
 
+def test_groups_of_near_vectors_join_across_full_lists(spark):
+    step = math.acos(0.985)
+    numbers = np.random.default_rng(4)
+    vectors = [[math.cos(side * step), math.sin(side * step)] + [0.0] * 14 for side in (0, 1) for _ in range(20)]
+    nearly = np.array(vectors) + 1e-5 * numbers.normal(size=(40, 16))
+    rows = [(i, vector, 0) for i, vector in enumerate(vectors)] + [(100 + i, vector.tolist(), 1) for i, vector in enumerate(nearly)]
+    found = {tuple(row) for row in vector_links.link(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert found == {(first + i, 39, first, i == 0) for first in (0, 100) for i in range(40)}
+
+
 def test_licences_in_other_spelling(spark):
     texts = [(1, "Copyright 2020 Somebody\nlicensed under the APACHE licence, version 2.0"), (2, "words\nReleased under the MIT license\nwords"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 1.1."), (6, "licensed under CC-BY-NC 4"), (7, "/* (c) 2021 Somebody */\r\n\r\nLicensed under the\nApache License v2.0\n")]
     found = {tuple(row) for row in licences.find(spark.createDataFrame(texts, "doc_id long, text string"), licences.notices(spark)).collect()}

@@ -1,11 +1,13 @@
 """Near-duplicate vectors by neighbour descent: links between vectors of one label at or over a cosine.
 
-1. Every vector starts with neighbours from random-sign buckets of its label, found in windows of each bucket.
+1. Equal vectors become one with a weight. Each starts with neighbours from random-sign buckets of its label. All
+   vectors of a bucket are compared; large buckets are cut into blocks whose pairs are separate tasks.
 2. Descent: neighbours of neighbours are compared, and each vector keeps its nearest, until rounds stop finding
    nearer ones.
-3. Links of the graph tie vectors into components. A vector whose list is full of links may have more than
-   the list holds, so lists are enlarged to the whole component: its members are compared block by block and
-   counted, in double precision. Only counts leave the tasks, never the pairs.
+3. A list of nearest neighbours may be full of links and miss others. So each comparison also ties together all
+   vectors that its links join, at one row per vector, however many links there are. Ties and links of the lists
+   make the components. Both ends of a link are in one component, so links are counted by comparing its members
+   block by block, in double precision. Only counts leave the tasks, never the pairs.
 4. Audit: vectors drawn by a hash of the id are compared with all others. If less than ``recall`` of their links lie
    within components, the search runs again with twice the buckets.
 
@@ -24,11 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components, whole_groups
+from tripmart.operators.broadcast import bounded_broadcast
 
 NEIGHBOURS = 10
-WINDOW = 64
 BUCKET_ROWS = 24
 BLOCK = 512
+KEYS_TO_BROADCAST = 1_000_000
 AUDITED = 512
 
 
@@ -47,53 +50,82 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _buckets(tables: int, bits: int, seed: int):
-    """(key, place, id, vector) of each vector in each table; near vectors mostly share a key."""
+    """(key, id, group, vector) of each vector in each table; near vectors mostly share a key."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size in np.unique(sizes := np.asarray(batch["vector"].value_lengths())):
                 rows = batch.filter(pa.array(sizes == size))
                 units, groups = _unit(rows["vector"]), rows["group"].to_numpy()
-                planes = np.random.default_rng([seed, size]).normal(size=(size, tables, bits + 1))
+                planes = np.random.default_rng([seed, size]).normal(size=(size, tables, bits))
                 sides = np.einsum("rd,dtb->rtb", units, planes, optimize=True)
-                codes = (sides[:, :, :bits] > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                codes = (sides > 0) @ (1 << np.arange(bits, dtype=np.int64))
                 for table in range(tables):
                     keys = groups ^ ((codes[:, table] * tables + table + 1) * np.int64(0x9E3779B97F4A7C1 | 1))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sides[:, table, bits]), rows["id"], rows["group"], rows["vector"]], ["key", "place", "id", "group", "vector"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), rows["id"], rows["group"], rows["vector"]], ["key", "id", "group", "vector"])
 
     return deal
 
 
-def _near(floor: float):
-    """Nearest neighbours within windows of each bucket; each window overlaps half of the next."""
+def _block_pairs(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
+    """Rows under the key of each pair of blocks they take part in; ``sizes`` has the blocks of keys with several."""
+    dealt = rows.join(sizes, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.withColumn("left", F.col("block") <= F.col("other")).withColumn("key", pair).drop("blocks", "block", "other").repartition("key").sortWithinPartitions("key")
+
+
+def _several_blocks(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1").checkpoint()
+
+
+def _ties(near: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(first, others) of each set of rows that links join, directly or through others."""
+    left = near.any(axis=1)
+    while left.any():
+        first = int(left.argmax())
+        left[first] = False
+        reached, fresh = [], np.array([first])
+        while len(fresh := np.flatnonzero(near[fresh].any(axis=0) & left)):
+            left[fresh] = False
+            reached.append(fresh)
+        yield first, np.concatenate(reached)
+
+
+def _near(floor: float, least: float):
+    """Nearest neighbours of each vector within its block pair, and ties (without a cosine) of those that links join."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_length(batches):
             keys, groups, ids = (table[column].to_numpy() for column in ("key", "group", "id"))
             units = _unit(table["vector"].combine_chunks())
             edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]), [True]]))
-            out = []
+            out = [(ids[:0], ids[:0], np.zeros(0))]
             for begin, end in zip(edges[:-1], edges[1:]):
-                for first in range(begin, max(begin + 1, end - WINDOW // 2), WINDOW // 2):
-                    own = slice(first, min(first + WINDOW, end))
-                    cosines = units[own] @ units[own].T
-                    np.fill_diagonal(cosines, -1)
-                    cosines[groups[own][:, None] != groups[own][None]] = -1
-                    top = np.argsort(-cosines, axis=1)[:, :NEIGHBOURS]
-                    rows, columns = np.nonzero(np.take_along_axis(cosines, top, axis=1) >= floor)
-                    out.append((ids[own][rows], ids[own][top[rows, columns]], cosines[rows, top[rows, columns]]))
-            columns = [np.concatenate(part) for part in zip(*out)]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["a", "b", "cosine"])
+                own = slice(begin, end)
+                cosines = units[own] @ units[own].T
+                np.fill_diagonal(cosines, -2)
+                cosines[groups[own][:, None] != groups[own][None]] = -2
+                close = np.flatnonzero(cosines.max(axis=1) >= floor)
+                if not len(close):
+                    continue
+                cosines, names = cosines[np.ix_(close, close)], ids[own][close]
+                top = np.argsort(-cosines, axis=1)[:, :NEIGHBOURS]
+                rows, columns = np.nonzero(np.take_along_axis(cosines, top, axis=1) >= floor)
+                out.append((names[rows], names[top[rows, columns]], cosines[rows, top[rows, columns]]))
+                out += [(names[others], np.full(len(others), names[first]), np.full(len(others), np.nan)) for first, others in _ties(cosines >= least)]
+            a, b, cosine = (np.concatenate(part) for part in zip(*out))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine, from_pandas=True)], ["a", "b", "cosine"])
 
     return search
 
 
 def _count(least: float):
-    """Links of each vector between two blocks of a component; rows come sorted by block pair."""
+    """Links of each vector to others between two blocks of a component; rows come sorted by block pair."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_length(batches):
-            keys, sides, ids = (table[column].to_numpy(zero_copy_only=False) for column in ("key", "left", "id"))
+            keys, sides, ids, weights = (table[column].to_numpy() for column in ("key", "left", "id", "weight"))
             units = _unit(table["vector"].combine_chunks())
             edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]), [True]]))
             links = np.zeros(len(ids), dtype=np.int64)
@@ -101,10 +133,12 @@ def _count(least: float):
                 left, right = begin + np.flatnonzero(sides[begin:end]), begin + np.flatnonzero(~sides[begin:end])
                 if len(right):
                     near = units[left] @ units[right].T >= least
-                    links[left] += near.sum(axis=1)
-                    links[right] += near.sum(axis=0)
+                    links[left] += near @ weights[right]
+                    links[right] += weights[left] @ near
                 else:
-                    links[left] += (units[left] @ units[left].T >= least).sum(axis=1) - 1
+                    near = units[left] @ units[left].T >= least
+                    np.fill_diagonal(near, False)
+                    links[left] += near @ weights[left]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["id", "links"])
 
     return search
@@ -133,15 +167,21 @@ def link(embeddings: DataFrame, least: float = 0.98, recall: float = 0.99, id_co
     """(id, n_links, component_id, kept) of every vector."""
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.col(label_column).alias("label")).checkpoint()
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    vectors = rows.where(F.col("label").isNotNull() & fine).select("id", "vector", F.xxhash64("label", F.size("vector")).alias("group")).checkpoint()
+    given = rows.where(F.col("label").isNotNull() & fine).select("id", "vector", F.xxhash64("label", F.size("vector")).alias("group")).checkpoint()
+    weighted = given.groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).checkpoint()
+    vectors = weighted.select("id", "vector", "group")
     count, groups = vectors.agg(F.count("*"), F.greatest(F.lit(1), F.approx_count_distinct("group"))).first()
     bits = int(np.clip(np.log2(max(1, count / groups / BUCKET_ROWS)), 0, 24))
-    # Neighbours of a link's two ends are at most twice its angle apart; farther ones can't lead to a link.
+    # Two vectors that link with the same one are at most twice a link's angle apart.
     floor = 2 * least * least - 1
+    ties = None
     while True:
-        dealt = vectors.mapInArrow(_buckets(tables, bits, seed), "key long, place double, id long, group long, vector array<float>")
-        start = dealt.repartition("key").sortWithinPartitions("key", "place", "id").mapInArrow(_near(floor), "a long, b long, cosine double")
-        graph = _nearest(start).checkpoint()
+        dealt = vectors.mapInArrow(_buckets(tables, bits, seed), "key long, id long, group long, vector array<float>")
+        large = bounded_broadcast(_several_blocks(dealt, "key"), KEYS_TO_BROADCAST)
+        found = _block_pairs(dealt, large, "key").mapInArrow(_near(floor, least), "a long, b long, cosine double").checkpoint()
+        tied = found.where("cosine IS NULL").select("a", "b")
+        ties = tied if ties is None else ties.unionByName(tied)
+        graph = _nearest(found.where("cosine IS NOT NULL")).checkpoint()
         for _ in range(rounds):
             both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
             beyond = graph.select(F.col("a").alias("via"), F.col("b").alias("a")).unionByName(graph.select(F.col("b").alias("via"), "a")).join(graph.select(F.col("a").alias("via"), "b"), "via")
@@ -151,17 +191,18 @@ def link(embeddings: DataFrame, least: float = 0.98, recall: float = 0.99, id_co
             graph = better
             if not gained:
                 break
-        tied = components(graph.where(F.col("cosine") >= least)).checkpoint()
+        tied = components(graph.where(F.col("cosine") >= least).select("a", "b").unionByName(ties)).checkpoint()
         if _audit(vectors, tied, least) >= recall or bits == 0 and tables > 64:
             break
         tables, bits, seed = tables * 2, max(0, bits - 1), seed + 1
-    sizes = tied.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).checkpoint()
-    members = tied.join(sizes, "component").join(vectors.withColumnRenamed("id", "node"), "node")
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    key = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
-    placed = members.select(key.alias("key"), (F.col("block") <= F.col("other")).alias("left"), F.col("node").alias("id"), "vector")
-    links = placed.repartition("key").sortWithinPartitions("key").mapInArrow(_count(least), "id long, links long").groupBy("id").agg(F.sum("links").alias("n_links"))
-    result = rows.select("id").join(links, "id", "left").join(tied.withColumnRenamed("node", "id"), "id", "left")
+    members = tied.withColumnRenamed("node", "id").join(weighted.drop("group"), "id")
+    large = bounded_broadcast(_several_blocks(tied, "component"), KEYS_TO_BROADCAST)
+    links = _block_pairs(members, large, "component").select("key", "left", "id", "weight", "vector").mapInArrow(_count(least), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    scored = weighted.select("id", "weight").join(links, "id", "left").join(tied.withColumnRenamed("node", "id"), "id", "left")
+    scored = scored.select(F.col("id").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")).checkpoint()
+    copies = weighted.where("weight > 1").select("group", "vector", F.col("id").alias("first"))
+    firsts = given.join(copies, ["group", "vector"], "left").select("id", F.coalesce("first", "id").alias("first")).checkpoint()
+    result = rows.select("id").join(firsts.join(scored, "first").drop("first"), "id", "left")
     component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
