@@ -206,6 +206,20 @@ def test_groups_of_near_vectors_join_across_full_lists(spark):
     assert found == {(first + i, 39, first, i == 0) for first in (0, 100) for i in range(40)}
 
 
+def test_lone_pairs_in_one_large_label(spark):
+    numbers = np.random.default_rng(5)
+    vectors = numbers.normal(size=(16_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = numbers.normal(size=(200, 32))
+    aside -= (aside * vectors[:200]).sum(axis=1, keepdims=True) * vectors[:200]
+    vectors[200:400] = 0.981 * vectors[:200] + math.sqrt(1 - 0.981**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    labels = np.where(np.arange(16_000) < 15_000, 0, np.arange(16_000))
+    table = pa.table({"vec_id": np.arange(16_000), "embedding": pa.array(list(vectors.astype(np.float32))), "label": labels})
+    found = {row[0]: row[1:] for row in vector_links.link(spark.createDataFrame(table)).collect()}
+    assert sum(found[200 + i] == (1, i, False) for i in range(200)) >= 198
+    assert sum(links for links, _, _ in found.values()) <= 400
+
+
 def test_licences_in_other_spelling(spark):
     texts = [(1, "Copyright 2020 Somebody\nlicensed under the APACHE licence, version 2.0"), (2, "words\nReleased under the MIT license\nwords"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 1.1."), (6, "licensed under CC-BY-NC 4"), (7, "/* (c) 2021 Somebody */\r\n\r\nLicensed under the\nApache License v2.0\n")]
     found = {tuple(row) for row in licences.find(spark.createDataFrame(texts, "doc_id long, text string"), licences.notices(spark)).collect()}

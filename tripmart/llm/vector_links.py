@@ -9,7 +9,11 @@
    make the components. Both ends of a link are in one component, so links are counted by comparing its members
    block by block, in double precision. Only counts leave the tasks, never the pairs.
 4. Audit: vectors drawn by a hash of the id are compared with all others. If less than ``recall`` of their links lie
-   within components, the search runs again with twice the buckets.
+   within components, the search runs again with fewer, larger buckets, in the end with one per label.
+
+The number of buckets follows from the size of each label, and the number of tables from the number of buckets: two
+vectors at the least cosine share a bucket of some table with a chance over ``recall``. So links are found however
+rare they are, also where the audit draws none.
 
 Vectors that are null, zero, or hold null or non-finite numbers link with nothing, as do vectors without a label and
 vectors of different lengths. Ids must be unique.
@@ -33,6 +37,8 @@ BUCKET_ROWS = 24
 BLOCK = 512
 KEYS_TO_BROADCAST = 1_000_000
 AUDITED = 512
+MOST_TABLES = 64
+MOST_BITS = 24
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -49,20 +55,38 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             yield table.filter(pa.array(sizes == size))
 
 
-def _buckets(tables: int, bits: int, seed: int):
-    """(key, id, group, vector) of each vector in each table; near vectors mostly share a key."""
+def tables_for(least: float, recall: float, tables: int) -> list[int]:
+    """Tables needed with 0, 1, 2, ... bits a bucket, as far as ``MOST_TABLES`` or ``tables`` suffice.
+
+    A link at the least cosine is missed by all of them with at most a tenth of the chance that ``recall`` leaves, so
+    that bad luck doesn't take the found share below it. One bucket for all needs one table.
+    """
+    same_side = 1 - np.arccos(np.clip(least, -1, 1)) / np.pi
+    needed = [1]
+    for bits in range(1, MOST_BITS + 1):
+        missed = 1 - same_side**bits
+        enough = 1 if missed <= 0 else np.inf if missed >= 1 or recall >= 1 else np.ceil(np.log((1 - recall) / 10) / np.log(missed))
+        if enough > max(MOST_TABLES, tables):
+            break
+        needed.append(max(tables, int(enough)))
+    return needed
+
+
+def _buckets(needed: list[int], seed: int):
+    """(key, id, group, vector) of each vector in each table of its label; near vectors mostly share a key."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size in np.unique(sizes := np.asarray(batch["vector"].value_lengths())):
                 rows = batch.filter(pa.array(sizes == size))
-                units, groups = _unit(rows["vector"]), rows["group"].to_numpy()
-                planes = np.random.default_rng([seed, size]).normal(size=(size, tables, bits))
-                sides = np.einsum("rd,dtb->rtb", units, planes, optimize=True)
-                codes = (sides > 0) @ (1 << np.arange(bits, dtype=np.int64))
-                for table in range(tables):
-                    keys = groups ^ ((codes[:, table] * tables + table + 1) * np.int64(0x9E3779B97F4A7C1 | 1))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), rows["id"], rows["group"], rows["vector"]], ["key", "id", "group", "vector"])
+                units, groups, bits = _unit(rows["vector"]), rows["group"].to_numpy(), rows["bits"].to_numpy()
+                tables = np.array(needed)[bits]
+                for table in range(tables.max()):
+                    planes = np.random.default_rng([seed, size, table]).normal(size=(size, len(needed) - 1))
+                    codes = (units @ planes > 0) @ (1 << np.arange(len(needed) - 1, dtype=np.int64)) & ((1 << bits) - 1)
+                    keys = groups ^ ((codes * max(needed) + table + 1) * np.int64(0x9E3779B97F4A7C1 | 1))
+                    dealt = pa.RecordBatch.from_arrays([pa.array(keys), rows["id"], rows["group"], rows["vector"]], ["key", "id", "group", "vector"])
+                    yield dealt.filter(pa.array(table < tables))
 
     return deal
 
@@ -170,13 +194,14 @@ def link(embeddings: DataFrame, least: float = 0.98, recall: float = 0.99, id_co
     given = rows.where(F.col("label").isNotNull() & fine).select("id", "vector", F.xxhash64("label", F.size("vector")).alias("group")).checkpoint()
     weighted = given.groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).checkpoint()
     vectors = weighted.select("id", "vector", "group")
-    count, groups = vectors.agg(F.count("*"), F.greatest(F.lit(1), F.approx_count_distinct("group"))).first()
-    bits = int(np.clip(np.log2(max(1, count / groups / BUCKET_ROWS)), 0, 24))
+    needed = tables_for(least, recall, tables)
+    sizes = bounded_broadcast(vectors.groupBy("group").agg(F.count("*").alias("size")).checkpoint(), KEYS_TO_BROADCAST)
+    sized = vectors.join(sizes, "group").select("id", "vector", "group", F.greatest(F.lit(0), F.floor(F.log2(F.col("size") / BUCKET_ROWS))).alias("bits")).checkpoint()
     # Two vectors that link with the same one are at most twice a link's angle apart.
     floor = 2 * least * least - 1
     ties = None
     while True:
-        dealt = vectors.mapInArrow(_buckets(tables, bits, seed), "key long, id long, group long, vector array<float>")
+        dealt = sized.withColumn("bits", F.least("bits", F.lit(len(needed) - 1).cast("long"))).mapInArrow(_buckets(needed, seed), "key long, id long, group long, vector array<float>")
         large = bounded_broadcast(_several_blocks(dealt, "key"), KEYS_TO_BROADCAST)
         found = _block_pairs(dealt, large, "key").mapInArrow(_near(floor, least), "a long, b long, cosine double").checkpoint()
         tied = found.where("cosine IS NULL").select("a", "b")
@@ -192,9 +217,9 @@ def link(embeddings: DataFrame, least: float = 0.98, recall: float = 0.99, id_co
             if not gained:
                 break
         tied = components(graph.where(F.col("cosine") >= least).select("a", "b").unionByName(ties)).checkpoint()
-        if _audit(vectors, tied, least) >= recall or bits == 0 and tables > 64:
+        if len(needed) == 1 or _audit(vectors, tied, least) >= recall:
             break
-        tables, bits, seed = tables * 2, max(0, bits - 1), seed + 1
+        needed, seed = needed[: len(needed) // 2], seed + 1
     members = tied.withColumnRenamed("node", "id").join(weighted.drop("group"), "id")
     large = bounded_broadcast(_several_blocks(tied, "component"), KEYS_TO_BROADCAST)
     links = _block_pairs(members, large, "component").select("key", "left", "id", "weight", "vector").mapInArrow(_count(least), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
