@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -224,3 +225,23 @@ def test_licences_in_other_spelling(spark):
     texts = [(1, "Copyright 2020 Somebody\nlicensed under the APACHE licence, version 2.0"), (2, "words\nReleased under the MIT license\nwords"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 1.1."), (6, "licensed under CC-BY-NC 4"), (7, "/* (c) 2021 Somebody */\r\n\r\nLicensed under the\nApache License v2.0\n")]
     found = {tuple(row) for row in licences.find(spark.createDataFrame(texts, "doc_id long, text string"), licences.notices(spark)).collect()}
     assert found == {(1, "Apache-2.0", True), (2, "MIT", False), (6, "CC-BY-NC-4.0", True), (7, "Apache-2.0", True)}
+
+
+def test_licences_of_whole_texts(spark):
+    def text(name: str) -> str:
+        return (licences.TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+
+    mit = " ".join(text("MIT").partition("\n\n")[2].split())
+    narrow = "\n".join(textwrap.wrap(mit, 31))  # other line ends, some before the word copyright
+    # Made-up holders of rights.
+    holder = text("BSD-3-Clause").replace("the copyright holder nor", "Example Works nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WORKS")
+    texts = {
+        "MIT": ["The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + mit, narrow],
+        "BSD-3-Clause": ["Copyright 2021 Example Works\nAll rights reserved.\n\n" + holder],
+        "Apache-2.0": [text("Apache-2.0"), text("Apache-2.0").partition("END OF TERMS")[0], "# " + text("Apache-2.0__header").replace("\n", "\n# ")],
+        "MPL-2.0": [text("MPL-2.0")], "GPL-3.0": [text("GPL-3.0")], "GPL-2.0": [text("GPL-2.0"), "This program is released under the GPL v2."],
+    }
+    rows = [(i, licence, words) for i, (licence, words) in enumerate((licence, words) for licence, several in texts.items() for words in several)]
+    rows.append((99, None, mit.replace("free of charge", "for a fee")))
+    found = {tuple(row) for row in licences.find(spark.createDataFrame(rows, "doc_id long, licence string, text string").drop("licence"), licences.notices(spark)).collect()}
+    assert found == {(i, licence, True) for i, licence, _ in rows if licence}
