@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import archives, bpe, decontamination, extraction, language_model, licences, set_join, sharding, toxicity, vector_links
+from tripmart.llm import archives, bpe, decontamination, extraction, language_model, licences, pieces, ranking, set_join, sharding, toxicity, vector_links
 from tripmart.session import checkpoint_root, read_table, scratch_dir
 
 TOXIC_FROM = 0.3
@@ -89,3 +89,15 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents state, as the whole text or in a line of its own."""
     return licences.find(read_table(spark, folder, "documents"), licences.notices(spark))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode and decode every document with a sentencepiece vocabulary; counts and digests of both directions."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, folder, "documents")
+    return documents.select("doc_id", pieces.round_trip(path)(F.col("text")).alias("trip")).select("doc_id", "trip.*")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by shared terms."""
+    return ranking.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), scratch_dir(spark, "ranking"))
