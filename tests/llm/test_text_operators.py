@@ -58,6 +58,14 @@ def test_set_join_equals_all_pairs(spark, rows, tmp_path):
     assert found == {i: (len(sets[i]), label[i]) for i in range(len(sets))}
 
 
+def test_set_join_of_large_batches(spark, tmp_path):
+    texts = [f"{prose(seed % 4_000, 9)} {seed % 4_000}" for seed in range(6_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row[0]: (row[1], row[2]) for row in set_join.join(table, f"{tmp_path}/sets").collect()}
+    sizes = [len({tuple(words[i : i + 3]) for i in range(8)}) for words in map(str.split, texts)]
+    assert [found[i] for i in range(6_000)] == [(sizes[i], i % 4_000) for i in range(6_000)]
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4)]
     found = {row["node"]: row["component"] for row in components.components(spark.createDataFrame(links, "a long, b long")).collect()}

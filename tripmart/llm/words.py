@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 def encode(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(starts, codes, vocabulary): the words of text i are ``vocabulary[codes[starts[i]:starts[i + 1]]]``."""
+    texts = texts.take(pa.array(np.arange(len(texts))))  # casting a slice leaves offsets that later kernels misread
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     starts = np.asarray(lists.offsets, dtype=np.int64)
