@@ -141,7 +141,7 @@ def test_failed_month_keeps_earlier_output_and_fail_mode(spark):
 def test_overlapping_destination_rejected(spark):
     lake = _lake(spark, [(PATH.format(1, 1), GOOD)])
     with pytest.raises(ValueError):
-        compaction.compact(spark, lake, os.path.join(lake, "curated"), 2024, feeds=(YELLOW,))
+        compaction.compact(spark, lake, os.path.join(lake, "raw"), 2024, feeds=(YELLOW,))
     assert os.path.exists(os.path.join(lake, PATH.format(1, 1)))
 
 

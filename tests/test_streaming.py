@@ -154,3 +154,33 @@ def test_incremental_report_keeps_newest_accepted_version(spark):
         (161, dt.datetime(2024, 2, 1), 30.0, 36.0)]
     status = raw_zone.compaction_statuses(spark, curated).collect()
     assert [(r.src_month, r.status) for r in status] == [(2, "invalid")]
+
+
+def _raw_zone_after(spark, waves):
+    """Land and compact made-up versions of one path, wave by wave; the file at the path, report and statuses."""
+    import datetime as dt
+
+    from tests.test_raw_zone import PATH
+    from tripmart.streaming import raw_zone
+    base = tempfile.mkdtemp(prefix="heads-")
+    arrivals, lake = os.path.join(base, "arrivals"), os.path.join(base, "lake")
+    for i, wave in enumerate(waves):
+        rows = [(generation, PATH.format(1, 1), "u", dt.datetime(2024, 3, 1), bytearray(content)) for generation, content in wave]
+        spark.createDataFrame(rows, raw_zone.RAW_OBJECT_SCHEMA).write.parquet(os.path.join(arrivals, str(i)))
+        raw_zone.land_versions(spark, os.path.join(arrivals, "*"), lake, os.path.join(base, "ck-land"))
+        if i % 2 == (len(waves) - 1) % 2:  # some waves land before the next compaction
+            raw_zone.compact_touched(spark, lake, os.path.join(base, "curated"), os.path.join(base, "ck-compact"),
+                                     report_year=2024, report_dir=os.path.join(base, "report"))
+    with open(os.path.join(lake, PATH.format(1, 1)), "rb") as f:
+        newest = f.read()
+    rows = [(r.revenue_zone, r.revenue_monthly_fare) for r in raw_zone.read_report(spark, os.path.join(base, "report")).collect()]
+    return newest, rows, [r.status for r in raw_zone.compaction_statuses(spark, os.path.join(base, "curated")).collect()]
+
+
+def test_newest_readable_version_counts_however_versions_arrive(spark):
+    from tests.test_raw_zone import ERROR_PAGE, parquet_bytes, sample_yellow
+    old, new = parquet_bytes(sample_yellow(1)), parquet_bytes(sample_yellow(2))
+    expected = (ERROR_PAGE, [(161, 22.0)], ["invalid"])
+    assert _raw_zone_after(spark, [[(1, old), (2, new), (3, ERROR_PAGE)]]) == expected
+    assert _raw_zone_after(spark, [[(1, old)], [(2, new)], [(3, ERROR_PAGE)]]) == expected
+    assert _raw_zone_after(spark, [[(1, old), (3, ERROR_PAGE)], [(2, new)]]) == expected

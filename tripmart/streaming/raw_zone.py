@@ -2,8 +2,9 @@
 
 Raw object versions arrive as rows (object_path, generation, landed_at, content)
 in a folder of Parquet files.  ``land_versions`` writes each version to its raw
-path unless the path already holds a larger generation, and records what it
-landed in the landing log.  The landing log is itself an append-only table, so
+path unless the path already holds a larger generation, keeps the newest readable
+version beside it where that is another one, and records what it landed in the
+landing log.  The landing log is itself an append-only table, so
 ``compact_touched`` reads it as a second stream and recompacts exactly the
 months its new rows touch, and ``refresh_report`` keeps the revenue report in
 step by recomputing only the report months those periods feed.
@@ -28,7 +29,8 @@ from tripmart.operators.broadcast import keep_keys
 from tripmart.plans import compaction
 from tripmart.sources import curated
 from tripmart.plans.ingest import LANDING_LOG, landing_log
-from tripmart.sinks.files import land_once
+from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows, land_once
+from tripmart.sources.raw_files import judge_files
 
 RAW_OBJECT_SCHEMA = T.StructType([
     T.StructField("generation", T.LongType()),
@@ -38,6 +40,8 @@ RAW_OBJECT_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+READABLE = "_readable"  # below the raw root: newest readable versions of paths whose newest version is not
+
 STATUS_KEYS = ["feed", "src_year", "src_month"]
 
 
@@ -47,18 +51,17 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def land_batch(batch: DataFrame, batch_id: int, raw_root: str) -> None:
-    """Land the newest version of each path in ``batch`` that is newer than what earlier batches left.
+def _land_newer(versions: DataFrame, batch_id: int, root: str) -> None:
+    """Land the newest of ``versions`` per path that is newer than what earlier batches left below ``root``.
 
     The batch's own log entries are not looked at, so running it again lands and logs the same versions.
     """
-    spark = batch.sparkSession
-    newest = batch.groupBy("object_path").agg(F.max("generation").alias("generation"))
-    held = landing_log(spark, raw_root, f"batch={batch_id:010d}").select("object_path", F.col("generation").alias("held"))
+    spark = versions.sparkSession
+    newest = versions.groupBy("object_path").agg(F.max("generation").alias("generation"))
+    held = landing_log(spark, root, f"batch={batch_id:010d}").select("object_path", F.col("generation").alias("held"))
     fresh = (newest.join(held, "object_path", "left")
              .where(F.col("held").isNull() | (F.col("generation") > F.col("held"))).drop("held").checkpoint())
-    chosen = keep_keys(batch, fresh, ["object_path", "generation"]).select("object_path", "generation", "content")
-    root = raw_root.rstrip("/")
+    chosen = keep_keys(versions, fresh, ["object_path", "generation"]).select("object_path", "generation", "content")
     status = land_once(spark, chosen.select("object_path", "content"), root,
                        f"{root}/_landing_status/batch={batch_id}.{uuid.uuid4().hex[:8]}")
     logged = status.select(F.col("path").alias("object_path"), "bytes", "sha256").join(
@@ -67,6 +70,50 @@ def land_batch(batch: DataFrame, batch_id: int, raw_root: str) -> None:
      .write.mode("overwrite").parquet(f"{root}/{LANDING_LOG}/batch={batch_id:010d}"))
 
 
+def _readable_behind_unreadable(batch: DataFrame, batch_id: int, root: str) -> DataFrame | None:
+    """Readable versions (object_path, generation, content) of paths whose newest version cannot be read.
+
+    They come from the batch and from the file that the batch is about to replace. Paths with a readable newest
+    version, nearly all as a rule, cost one look at that version.
+    """
+    spark = batch.sparkSession
+    held = landing_log(spark, root, f"batch={batch_id:010d}").select("object_path", F.col("generation").alias("held"))
+    newest = (batch.groupBy("object_path").agg(F.max("generation").alias("generation")).join(held, "object_path", "left")
+              .withColumn("late", F.coalesce(F.col("generation") <= F.col("held"), F.lit(False))).checkpoint())
+    on_disk = compaction.list_raw(spark, root).join(newest.select("object_path"), "object_path", "left_semi")
+    with arrow_batch_rows(spark, BLOB_BATCH_ROWS):
+        landed = judge_files(spark, on_disk, root).select("object_path", "format").checkpoint()
+        arriving = raw.classify(keep_keys(batch, newest.where("NOT late"), ["object_path", "generation"]))
+        broken = arriving.where("format = 'invalid'").select("object_path").unionByName(
+            newest.where("late").join(landed.where("format = 'invalid'"), "object_path").select("object_path")).checkpoint()
+        if broken.isEmpty():
+            return None
+        versions = keep_keys(batch, broken, "object_path").select("object_path", "generation", "content")
+        replaced = landed.where("format != 'invalid'").join(broken, "object_path", "left_semi").collect()
+        if replaced:
+            files = spark.read.format("binaryFile").load([f"{root}/{r.object_path}" for r in replaced]).select(
+                F.regexp_extract("path", compaction.RAW_PATH_PATTERN, 1).alias("object_path"), "content")
+            generation = F.coalesce("held", F.lit(0)).alias("generation")
+            versions = versions.unionByName(files.join(newest.select("object_path", generation), "object_path"))
+            # The next landing overwrites these files.
+            versions = versions.checkpoint()
+        readable = raw.classify(versions).where("format != 'invalid'").select("object_path", "generation").checkpoint()
+    return keep_keys(versions, readable, ["object_path", "generation"])
+
+
+def land_batch(batch: DataFrame, batch_id: int, raw_root: str) -> None:
+    """Land the newest version of each path, and the newest readable one where that cannot be read.
+
+    A path so has two heads: the file at the path itself, and, while that is unreadable, the newest readable version
+    at the same path below ``_readable``. How versions are spread over batches makes no difference to either.
+    """
+    root = raw_root.rstrip("/")
+    readable = _readable_behind_unreadable(batch, batch_id, root)
+    if readable is not None:
+        _land_newer(readable, batch_id, f"{root}/{READABLE}")
+    _land_newer(batch, batch_id, root)
+
+
 def land_versions(spark: SparkSession, arrivals: str, raw_root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Land every version available in ``arrivals`` (Parquet files of raw object rows)."""
@@ -92,7 +139,10 @@ LOG_SCHEMA = "object_path string, generation bigint, bytes bigint, sha256 string
 
 def compact_batch(batch: DataFrame, batch_id: int, raw_root: str, curated_root: str, files_per_month: int,
                   report_year: int | None = None, report_dir: str | None = None) -> None:
-    """Recompact every (feed, month) the batch of landing-log rows touched."""
+    """Recompact every (feed, month) the batch of landing-log rows touched.
+
+    Statuses tell of the newest version; where that is unreadable, the rows are those of the newest readable one.
+    """
     spark = batch.sparkSession
     touched = raw.with_period(batch.select("object_path").distinct()).select(*STATUS_KEYS).distinct().collect()
     by_year: dict[int, set[tuple[str, int]]] = {}
@@ -104,6 +154,11 @@ def compact_batch(batch: DataFrame, batch_id: int, raw_root: str, curated_root:
                                       only=pairs, status_dir=f"{root}/_compaction_status/tmp-{batch_id}-{year}-"
                                       f"{uuid.uuid4().hex[:8]}")
         statuses.write.mode("overwrite").parquet(f"{root}/_compaction_status/batch={batch_id:010d}/year={year}")
+        broken = {(r.feed, r.src_month) for r in statuses.where("status = 'invalid'").collect()}
+        older = f"{raw_root.rstrip('/')}/{READABLE}"
+        if broken and not compaction.list_raw(spark, older, year).isEmpty():
+            statuses = statuses.unionByName(compaction.compact(spark, older, curated_root, year, only=broken,
+                                                               files_per_month=files_per_month))
         if report_dir is not None and year == report_year:
             months = refresh_partials(spark, curated_root, year, statuses, batch_id)
             refresh_report(spark, curated_root, year, report_dir, months)
@@ -115,8 +170,9 @@ def compact_touched(spark: SparkSession, raw_root: str, curated_root: str, check
 
     With ``report_dir`` the revenue report of ``report_year`` is kept in step.
     """
-    compaction.check_disjoint(raw_root, curated_root)
-    stream = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(f"{raw_root.rstrip('/')}/{LANDING_LOG}")
+    compaction.check_disjoint(f"{raw_root.rstrip('/')}/raw", f"{curated_root.rstrip('/')}/pq")
+    logs = f"{raw_root.rstrip('/')}/{{{LANDING_LOG},{READABLE}/{LANDING_LOG}}}"
+    stream = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(logs)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, bid: compact_batch(df, bid, raw_root, curated_root, files_per_month,
                                                          report_year, report_dir))
