@@ -17,6 +17,7 @@ from tripmart.plans import compaction, ingest, trip_jobs
 from tripmart.sinks.files import land_once
 from tripmart.sinks.tables import fresh_namespace, publish
 from tripmart.sources.csv_text import read_csv_objects
+from tripmart.sources.curated import read_year
 
 PATH = "raw/yellow/2024/{:02d}/yellow_tripdata_2024-{:02d}.parquet"
 
@@ -127,6 +128,31 @@ def test_compaction_statuses_rows_and_schema(spark):
         assert 1 <= len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 4
 
 
+def test_wider_types_in_later_months(spark):
+    def month(value, kind, **more):
+        table = sample_yellow(2).append_column("meter_id", pa.array([value, None], kind))
+        for name, values in more.items():
+            table = table.append_column(name, pa.array(values))
+        return parquet_bytes(table)
+
+    curated = tempfile.mkdtemp(prefix="curated-")
+    feed_root = os.path.join(curated, "pq", "yellow")
+    first = _lake(spark, [(PATH.format(1, 1), month(7, pa.int32())), (PATH.format(2, 2), EMPTY_PARQUET), (PATH.format(3, 3), month(8, pa.int32()))])
+    compaction.compact(spark, first, curated, 2024, feeds=(YELLOW,)).collect()
+    large = 2**53 + 1
+    second = _lake(spark, [(PATH.format(3, 3), month(large, pa.int64(), note=["x", None]))])
+    statuses = compaction.compact(spark, second, curated, 2024, feeds=(YELLOW,), only={("yellow", 3)}).collect()
+    assert [r.status for r in statuses] == ["ok"]
+    year = read_year(spark, feed_root, 2024)
+    assert sorted((r.src_month, r.meter_id or 0, r.note) for r in year.collect()) == [(1, 0, None), (1, 7, None), (3, 0, None), (3, large, "x")]
+    assert {spark.read.parquet(f"{feed_root}/src_year=2024/src_month={m}").schema["meter_id"].dataType.simpleString() for m in (1, 2, 3)} == {"bigint"}
+    january = os.listdir(f"{feed_root}/src_year=2024/src_month=1")
+    third = _lake(spark, [(PATH.format(4, 4), month(9, pa.int32()))])
+    compaction.compact(spark, third, curated, 2024, feeds=(YELLOW,), only={("yellow", 4)}).collect()
+    assert os.listdir(f"{feed_root}/src_year=2024/src_month=1") == january
+    assert read_year(spark, feed_root, 2024).where("src_month = 4").count() == 2
+
+
 def test_failed_month_keeps_earlier_output_and_fail_mode(spark):
     lake = _lake(spark, [(PATH.format(1, 1), GOOD)])
     curated = tempfile.mkdtemp(prefix="curated-")

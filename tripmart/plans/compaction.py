@@ -2,7 +2,7 @@
 
 For each feed and month of a year the raw file is judged by its bytes: complete
 Parquet, CSV whose header names the feed's required columns, or invalid.  Readable
-months are cast to one schema per feed and written with one job per feed, at most
+months are cast to one schema per feed, which later months may widen, and written with one job per feed, at most
 ``files_per_month`` files each; invalid and missing months are skipped, logged
 and reported, and leave any earlier output of that month as it was.
 """
@@ -14,14 +14,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 from tripmart.feeds import TRIP_FEEDS, Feed
 from tripmart.functions.periods import raw_object_path
 from tripmart.operators import raw
 from tripmart.sinks.curated import files_for_bytes, write_empty_month, write_months
 from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows
+from tripmart.sources import schema_history
 from tripmart.sources.raw_files import judge_files, read_csv_files
 from tripmart.sources.parquet_files import read_parquet_groups, widen_schema
 from tripmart.session import scratch_dir
@@ -97,37 +96,6 @@ def month_statuses(grid: DataFrame, classified: DataFrame) -> DataFrame:
                     "reason", "object_path")
 
 
-def existing_schema(spark: SparkSession, feed_root: str) -> StructType | None:
-    """The schema already kept in a feed's curated folder, if there is one."""
-    import pyarrow.fs as pafs
-
-    from tripmart.sinks.files import _resolve
-    fs, base = _resolve(feed_root)
-    if fs.get_file_info(base).type != pafs.FileType.Directory:
-        return None
-    try:
-        return spark.read.parquet(feed_root).drop("src_year", "src_month").schema
-    except AnalysisException:
-        return None
-
-
-def feed_schema(spark: SparkSession, feed: Feed, footers: list[list[tuple[str, str]]], feed_root: str) -> StructType:
-    """The feed's curated schema: its preset widened by what the files hold.
-
-    A curated folder written before keeps its schema; a new month that would need a
-    wider type than the folder has is refused rather than stored inconsistently.
-    """
-    target = widen_schema(feed.schema, footers)
-    kept = existing_schema(spark, feed_root)
-    if kept is None:
-        return target
-    merged = widen_schema(kept, [[(f.name, f.dataType.simpleString()) for f in target.fields]])
-    changed = [f.name for f, g in zip(kept.fields, merged.fields) if f.dataType != g.dataType]
-    if changed:
-        raise ValueError(f"curated schema of {feed.name} cannot hold new values of {changed}; rewrite the feed")
-    return merged
-
-
 def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, feeds: tuple[Feed, ...] = TRIP_FEEDS,
             months: list[int] | None = None, files_per_month: int | None = 4, on_error: str = "skip",
             status_dir: str | None = None, only: set[tuple[str, int]] | None = None,
@@ -173,7 +141,12 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
         if not ok:
             continue
         feed_paths = {p: cols for p, cols in footers.items() if p.split("/")[1] == feed.name}
-        target = feed_schema(spark, feed, list(feed_paths.values()), feed_root)
+        kept = schema_history.month_schemas(spark, feed_root)
+        target = widen_schema(schema_history.widened([*kept.values(), feed.schema]), list(feed_paths.values()))
+        replaced = [(r.src_year, r.src_month) for r in ok]
+        widened = schema_history.widen_months(spark, feed_root, target, {m: s for m, s in kept.items() if m not in replaced})
+        if widened:
+            log.info("%s takes wider types; %d earlier months written again", feed.name, len(widened))
         pq_files = [(f"{raw_root.rstrip('/')}/{p}", tuple(cols)) for p, cols in feed_paths.items()]
         from_pq = read_parquet_groups(spark, pq_files, target).select(
             F.regexp_extract("source_file", RAW_PATH_PATTERN, 1).alias("object_path"), *target.names)
@@ -193,6 +166,7 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
         for r, n in counted:
             if not n:
                 write_empty_month(spark, feed_root, target, r.src_year, r.src_month)
+        schema_history.record(spark, feed_root, target, replaced)
     counts = spark.createDataFrame(sorted(csv_counts.items()), "object_path string, csv_rows bigint")
     statuses = month_statuses(grid, classified).join(counts, "object_path", "left").withColumn(
         "row_count", F.when(F.col("format") == "csv", F.coalesce("csv_rows", F.lit(0)).cast("bigint"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sinks.files import _resolve
+from tripmart.sources.schema_history import feed_schema, with_period
 
 
 def _children(uri: str) -> list[str]:
@@ -35,7 +36,10 @@ def read_year(spark: SparkSession, feed_root: str, year: int) -> DataFrame:
         year_dir = f"{feed_root.rstrip('/')}/src_year={year}"
         if f"src_year={year}" not in names:
             raise FileNotFoundError(f"no folder for {year} under {feed_root}")
-        return spark.read.option("basePath", feed_root).parquet(year_dir)
+        reader, schema = spark.read.option("basePath", feed_root), feed_schema(spark, feed_root)
+        if schema is not None:
+            reader = reader.schema(with_period(schema))
+        return reader.parquet(year_dir)
     year_dir = f"{feed_root.rstrip('/')}/{year:04d}"
     months = sorted(n for n in _children(year_dir) if n.isdigit())
     if not months:
