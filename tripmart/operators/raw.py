@@ -21,7 +21,6 @@ from tripmart.operators.broadcast import keep_keys
 from tripmart.functions.periods import curated_dir, four_digit_year, padded_month, report_table_name
 
 PARQUET_MAGIC_HEX = "50415231"  # the four bytes "PAR1" that open and close a Parquet file
-HEADER_BYTES = 64 << 10         # bytes from the start of a file searched for a CSV header
 
 FOOTER_TYPE = T.StructType([
     T.StructField("complete", T.BooleanType()),
@@ -91,7 +90,7 @@ def footer_facts_function():
 
     ``data`` is the end of a file of ``size`` bytes.  The result says whether the
     file is complete (magic at both ends, a footer that parses, every column chunk
-    inside the file), its row count and its columns as (name, Spark type); it is
+    inside the file), its row count, its row groups and its columns as (name, Spark type); it is
     ``complete=None`` when ``data`` does not reach back to the footer's start.
     The function is built in a closure so executors need only pyarrow to run it.
     """
@@ -128,7 +127,7 @@ def footer_facts_function():
                     if first is None or first < 4 or first + cc.total_compressed_size > data_end:
                         return bad
             schema = meta.schema.to_arrow_schema()
-            return {"complete": True, "num_rows": meta.num_rows,
+            return {"complete": True, "num_rows": meta.num_rows, "row_groups": meta.num_row_groups,
                     "columns": [{"name": f.name, "type": type_name(f.type)} for f in schema]}
         except Exception:
             return bad
@@ -136,12 +135,12 @@ def footer_facts_function():
     return facts
 
 
-def decodes(file) -> bool:
-    """Whether every row of an open Parquet file can be read; holds one batch of rows at a time."""
+def decodes(file, row_groups: list[int] | None = None) -> bool:
+    """Whether every row of an open Parquet file, or of some row groups, can be read; holds one batch of rows at a time."""
     import pyarrow.parquet as pq
 
     try:
-        for _ in pq.ParquetFile(file).iter_batches():
+        for _ in pq.ParquetFile(file).iter_batches(row_groups=row_groups):
             pass
     except Exception:
         return False
@@ -175,9 +174,8 @@ def _required_for(feed: Column, feeds: tuple[Feed, ...]) -> Column:
 
 
 def header_line(head: Column) -> Column:
-    """The first line of ``head`` (the first bytes of a file) as text, without its line end."""
-    text = F.substring(head, 1, HEADER_BYTES).cast("string")
-    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+    """The first line of ``head`` (a file's bytes, at least to its first line end) as text, without its line end."""
+    return F.regexp_replace(F.substring_index(head.cast("string"), "\n", 1), "\r$", "")
 
 
 def header_fields(head: Column) -> Column:
@@ -185,17 +183,17 @@ def header_fields(head: Column) -> Column:
     return F.transform(F.split(header_line(head), ","), lambda x: F.regexp_replace(x, '^"|"$', ""))
 
 
-def csv_data_lines(content: Column) -> Column:
-    """Number of non-blank lines after the header."""
-    lines = F.split(content.cast("string"), "\n")
-    return (F.size(F.filter(lines, lambda x: F.trim(x) != "")) - 1).cast("bigint")
+def csv_data_rows(content: Column) -> Column:
+    """Number of records after the header; blank lines are none, and a line break within quotes ends none."""
+    lines = F.split(F.regexp_replace(content.cast("string"), '"[^"]*"', '"'), "\n")
+    return (F.size(F.filter(lines, lambda x: F.trim(F.regexp_replace(x, "\r", "")) != "")) - 1).cast("bigint")
 
 
 def judge(probes: DataFrame, feeds: tuple[Feed, ...] = TRIP_FEEDS, path_col: str = "object_path",
           csv_rows: Column | None = None) -> DataFrame:
     """Format, row count, reason and Parquet columns of probed files.
 
-    ``probes`` holds per file its ``size``, its first bytes ``head`` and the parsed
+    ``probes`` holds per file its ``size``, its first bytes ``head``, to the first line end at least, and the parsed
     ``footer`` (NULL unless the file opens with the Parquet magic).  ``csv_rows``
     counts a CSV file's data lines when the whole content is at hand; otherwise the
     CSV row count is left NULL for the reader to fill in.
@@ -232,9 +230,9 @@ def classify(objects: DataFrame, feeds: tuple[Feed, ...] = TRIP_FEEDS, path_col:
     content = F.col("content")
     size = F.length(content).cast("bigint")
     starts_parquet = (size >= 4) & (F.hex(F.substring(content, 1, 4)) == PARQUET_MAGIC_HEX)
-    probes = objects.withColumns({"size": size, "head": F.substring(content, 1, HEADER_BYTES),
+    probes = objects.withColumns({"size": size, "head": content,
                                   "footer": F.when(starts_parquet, parquet_facts(F.when(starts_parquet, content)))})
-    return judge(probes, feeds, path_col, csv_data_lines(content))
+    return judge(probes, feeds, path_col, csv_data_rows(content))
 
 
 def schema_columns(classified: DataFrame, keys: list[str]) -> DataFrame:
@@ -243,6 +241,3 @@ def schema_columns(classified: DataFrame, keys: list[str]) -> DataFrame:
     return pq.select(*keys, F.posexplode("columns").alias("pos", "col")).select(
         *keys, F.col("col.name").alias("column_name"), (F.col("pos") + 1).cast("int").alias("position"),
         F.col("col.type").alias("data_type"))
-
-
-HEADER_TABLE_MAX_BROADCAST_ROWS = 1_000_000  # CSV files whose header table is broadcast to the line scan

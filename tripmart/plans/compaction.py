@@ -21,7 +21,8 @@ from tripmart.operators import raw
 from tripmart.sinks.curated import files_for_bytes, write_empty_month, write_months
 from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows
 from tripmart.sources import schema_history
-from tripmart.sources.raw_files import judge_files, read_csv_files
+from tripmart.sources.csv_text import read_csv_files
+from tripmart.sources.raw_files import judge_files
 from tripmart.sources.parquet_files import read_parquet_groups, widen_schema
 from tripmart.session import scratch_dir
 
@@ -110,7 +111,7 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
 
     Files are judged from their first bytes and footers only (range reads on the
     executors); Parquet months are read by Spark's Parquet reader, one scan per
-    footer schema, and CSV months by Spark's text reader, both split across tasks.
+    footer schema, and CSV months in byte ranges, both split across tasks.
     """
     check_disjoint(f"{raw_root.rstrip('/')}/raw", f"{curated_root.rstrip('/')}/pq")
     months = list(months or range(1, 13))
@@ -150,10 +151,9 @@ def compact(spark: SparkSession, raw_root: str, curated_root: str, year: int, fe
         pq_files = [(f"{raw_root.rstrip('/')}/{p}", tuple(cols)) for p, cols in feed_paths.items()]
         from_pq = read_parquet_groups(spark, pq_files, target).select(
             F.regexp_extract("source_file", RAW_PATH_PATTERN, 1).alias("object_path"), *target.names)
-        csv_files = classified.where((F.col("format") == "csv")
-                                     & (raw.path_feed(F.col("object_path")) == feed.name))
+        csv_files = [r.object_path for r in ok if r.format == "csv"]
         from_csv = read_csv_files(spark, raw_root, csv_files, target, CSV_ALIASES)
-        if any(r.format == "csv" for r in ok):
+        if csv_files:
             csv_counts.update({r.object_path: r["count"] for r in from_csv.groupBy("object_path").count().collect()})
         rows = raw.with_period(from_pq.unionByName(from_csv)).drop("feed", "object_path")
         counted = [(r, r.row_count if r.format == "parquet" else csv_counts.get(r.object_path, 0)) for r in ok]
