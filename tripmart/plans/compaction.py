@@ -56,7 +56,7 @@ def check_disjoint(source: str, destination: str) -> None:
 
 
 def list_raw(spark: SparkSession, raw_root: str, year: int | None = None) -> DataFrame:
-    """Object path and size of every file of the raw zone (or of one year), empty files included.
+    """Object path, size and time of change (ns) of every file of the raw zone (or of one year), empty files included.
 
     Spark's file scans skip zero-byte files, but an empty download is a fact the
     raw zone must report, so the listing comes from the file system itself.
@@ -73,8 +73,8 @@ def list_raw(spark: SparkSession, raw_root: str, year: int | None = None) -> Dat
         rel = "raw/" + i.path[len(base):].lstrip("/")
         parts = rel.split("/")
         if len(parts) == 5 and (year is None or parts[2] == f"{year:04d}"):
-            rows.append((rel, int(i.size)))
-    return spark.createDataFrame(rows, "object_path string, size bigint")
+            rows.append((rel, int(i.size), i.mtime_ns))
+    return spark.createDataFrame(rows, "object_path string, size bigint, modified bigint")
 
 
 def period_grid(spark: SparkSession, feeds: tuple[Feed, ...], year: int, months: list[int]) -> DataFrame:

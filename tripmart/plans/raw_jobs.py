@@ -17,7 +17,7 @@ from tripmart.feeds import TRIP_FEEDS, TRIP_TABLES, feed_by_name
 from tripmart.operators import align, raw, report
 from tripmart.operators.broadcast import keep_keys
 from tripmart.operators.quality import expected_periods
-from tripmart.plans import compaction
+from tripmart.plans import compaction, journal
 from tripmart.session import checkpoint_root, read_table, scratch_dir
 from tripmart.sinks.curated import write_months
 from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows, land_once
@@ -231,23 +231,32 @@ def publish_lake(spark: SparkSession, lake_root: str, years: list[int] | None =
 
     Curated files go to ``<lake_root>/pq``. Each year becomes the table ``reports_<year>``, published only after its
     compaction; a year without a readable file gets none. A table that exists stays as it is unless ``mode`` is
-    'overwrite'. Returns the tables read back, with the year of their files as ``report_year``.
+    'overwrite'. A run on a lake that an earlier one has worked on, to its end or not, compacts only years whose raw
+    files have changed since, and replaces only tables of such years. Returns the tables read back, with the year of
+    their files as ``report_year``.
     """
     from tripmart.streaming.raw_zone import report_schema
-    if years is None:
-        found = compaction.list_raw(spark, lake_root).select(raw.path_year(F.col("object_path"))).distinct().collect()
-        years = sorted(r[0] for r in found if r[0] is not None)
+    marks = journal.year_fingerprints(compaction.list_raw(spark, lake_root))
+    done = journal.finished(spark, lake_root)
     ns = namespace or fresh_namespace(spark, scratch_dir(spark, "warehouse"))
     result = spark.createDataFrame([], report_schema()).select(F.lit(0).alias("report_year"), "*")
-    for year in years:
-        statuses = compaction.compact(spark, lake_root, lake_root, year).orderBy("feed", "src_month").collect()
-        for r in statuses:
-            log.info("%s %04d-%02d: %s %s rows=%s", r.feed, r.src_year, r.src_month, r.status, r.format, r.row_count)
-        if not any(r.status == "ok" for r in statuses):
+    for year in sorted(marks) if years is None else years:
+        mark, table = marks.get(year, ""), f"{ns}.reports_{year:04d}"
+        readable = done.get((f"compact {year}", mark))
+        if readable is None:
+            statuses = compaction.compact(spark, lake_root, lake_root, year).orderBy("feed", "src_month").collect()
+            for r in statuses:
+                log.info("%s %04d-%02d: %s %s rows=%s", r.feed, r.src_year, r.src_month, r.status, r.format, r.row_count)
+            readable = sum(r.status == "ok" for r in statuses)
+            journal.finish(spark, lake_root, f"compact {year}", mark, readable)
+        else:
+            log.info("%04d: unchanged since it was compacted", year)
+        if not readable:
             log.warning("no report of %04d: it has no readable file", year)
             continue
-        table = f"{ns}.reports_{year:04d}"
-        publish(report_from_curated(spark, lake_root, year), table, mode)
+        if not spark.catalog.tableExists(table) or (mode != "ignore" and (f"publish {table}", mark) not in done):
+            publish(report_from_curated(spark, lake_root, year), table, mode)
+            journal.finish(spark, lake_root, f"publish {table}", mark, 1)
         result = result.unionByName(spark.table(table).withColumn("report_year", F.lit(year)))
     return result
 
