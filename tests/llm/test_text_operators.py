@@ -153,6 +153,24 @@ def test_leaks_survive_changed_numbers_but_not_clashing_slots(spark):
     assert decontamination.leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_exact_copies_leak_whatever_they_consist_of(spark):
+    passage = "The old mill of Hartwell stands near the river and Hartwell was founded by monks who came from the north in spring"
+    items = [(1, "Who wrote Hamlet?"), (2, "What is 37 * 48?"), (3, passage), (4, "12 34 56 78 90 11 22 33 44 55")]
+    documents = [(10, "quiz: Who wrote Hamlet? Nobody knew."), (11, "so what is 37 * 48? say it"), (12, "x " + passage.replace("Hartwell was", "Brampton was") + " y"),
+                 (13, "see 12 34 56 78 90 11 22 33 44 55"), (14, "who wrote Macbeth then"), (15, "12 34 56 78 91 11 22 34 44 55")]
+    found = {(row["doc_id"], row["item_id"]) for row in decontamination.leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(10, 1), (11, 2), (12, 3), (13, 4)}
+
+
+def test_leaks_of_copied_windows_equal_brute_force(spark):
+    texts = [prose(seed, 40) for seed in range(40)]
+    documents = [(seed, f"{prose(seed + 500, 30)} {' '.join(texts[seed % 40].split()[seed % 20 : seed % 20 + seed % 13])} {prose(seed + 900, 9)}") for seed in range(2_500)]
+    windows = {tuple(words[i : i + 8]): item for item, words in enumerate(map(str.split, texts)) for i in range(33)}
+    expected = {(doc, windows[window]) for doc, text in documents for words in [text.split()] for i in range(len(words) - 7) if (window := tuple(words[i : i + 8])) in windows}
+    found = decontamination.leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == expected
+
+
 def test_toxicity_learns_gapped_insults():
     insults = ["idiot", "moron", "scumbag"]  # made-up training texts
     texts = [prose(seed, 60) + (f" {insults[seed % 3]} " if seed % 4 == 0 else " ") + prose(seed + 999, 20) for seed in range(600)]

@@ -6,6 +6,9 @@ benchmark. A document leaks an item if matched windows agree on the slots: each
 for one value of the document, and no two of them for the same one. Matches that are mere coincidences of the
 template, such as two unrelated price lists, fail that check, as do windows with too few plain words.
 
+Windows are also looked up by their literal words. One that is copied word for word needs no check and may consist of
+names and numbers alone, so an exact copy is found whatever else was changed around it.
+
 The benchmark is looked up in blocks of at most ``BLOCK_WINDOWS`` windows, each sent to all tasks, so documents
 are never shuffled. Null and empty texts leak nothing. Items shorter than a window are matched whole; items
 without words are never matched. Repeated items and documents each give their own rows.
@@ -14,6 +17,7 @@ without words are never matched. Repeated items and documents each give their ow
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +63,18 @@ class Templates:
         is_unit[:1] = False
         is_name = capital & ~opens & ~is_number & ~is_unit
         self.slots = is_number | is_unit | is_name
+        self.literal = sequence
         self.template = np.where(is_number, NUM, np.where(is_unit, UNIT, np.where(is_name, NAME, sequence)))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """(places, hashes) of windows that lie in one text and have enough plain words."""
-        hashed = words.windows(self.template, size)
+    def windows(self, size: int, literal: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """(places, hashes) of windows that lie in one text; those of templates have enough plain words."""
+        hashed = words.windows(self.literal if literal else self.template, size)
         places = np.arange(len(hashed))
         filled = np.concatenate([[0], np.cumsum(~self.slots)])
         last = np.repeat(self.starts[1:], np.diff(self.starts))[: len(hashed)]
-        inside = (places + size <= last) & (filled[size:] - filled[:-size] >= min(size, PLAIN_WORDS))[: len(hashed)]
+        inside = places + size <= last
+        if not literal:
+            inside &= (filled[size:] - filled[:-size] >= min(size, PLAIN_WORDS))[: len(hashed)]
         return places[inside], hashed[inside]
 
     def value(self, place: int) -> str:
@@ -83,35 +90,38 @@ class Index:
         lengths = np.diff(starts)
         self.sizes = sorted({WINDOW, *(int(length) for length in lengths if 0 < length < WINDOW)}, reverse=True)
         self.tables = {}
-        for size in self.sizes:
-            places, hashed = self.templates.windows(size)
+        for size, literal in product(self.sizes, (False, True)):
+            places, hashed = self.templates.windows(size, literal)
             owner = np.searchsorted(starts, places, "right") - 1
             own = lengths[owner] == size if size < WINDOW else np.ones(len(places), bool)
             order = np.argsort(hashed[own], kind="stable")
-            self.tables[size] = hashed[own][order], places[own][order], owner[own][order]
+            self.tables[size, literal] = hashed[own][order], places[own][order], owner[own][order]
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """(text, item, matched windows, changed slots) for every leak."""
         theirs, found = Templates(texts), defaultdict(list)
-        for size, (hashed, places, owner) in self.tables.items():
+        for (size, literal), (hashed, places, owner) in self.tables.items():
             if not len(hashed):
                 continue
-            own_places, own_hashes = theirs.windows(size)
+            own_places, own_hashes = theirs.windows(size, literal)
             at = np.searchsorted(hashed, own_hashes)
             hit = hashed[np.minimum(at, len(hashed) - 1)] == own_hashes
             for place, first, key in zip(own_places[hit], at[hit], own_hashes[hit]):
                 text = int(np.searchsorted(theirs.starts, place, "right")) - 1
                 while first < len(hashed) and hashed[first] == key:
-                    found[text, int(owner[first])].append((int(place), int(places[first]), size))
+                    found[text, int(owner[first])].append((int(place), int(places[first]), size, literal))
                     first += 1
         leaks = []
         for (text, item), pairs in sorted(found.items()):
-            runs = defaultdict(set)  # by alignment: a passage may stand in a text more than once, each time with other values
-            for place, source, size in pairs:
-                runs[place - source].update(range(source, source + size))
-            best = max(((len(run), self._changed(theirs, run, shift)) for shift, run in runs.items() if self._changed(theirs, run, shift) is not None), default=None)
+            # By alignment: a passage may stand in a text more than once, each time with other values.
+            runs, copied = defaultdict(set), defaultdict(set)
+            for place, source, size, literal in pairs:
+                (copied if literal else runs)[place - source].update(range(source, source + size))
+            changed = {shift: self._changed(theirs, run, shift) for shift, run in runs.items()}
+            agreeing = [(len(runs[shift]), slots) for shift, slots in changed.items() if slots is not None]
+            best = max(agreeing + [(len(run), 0) for shift, run in copied.items() if changed.get(shift) is None], default=None)
             if best:
-                leaks.append((text, self.items[item], len(pairs), best[1]))
+                leaks.append((text, self.items[item], len({pair[:2] for pair in pairs}), best[1]))
         return leaks
 
     def _changed(self, theirs: Templates, run: set[int], shift: int) -> int | None:
