@@ -208,6 +208,24 @@ def test_main_text_leaves_out_the_rest(spark):
     assert found == {1: (text, len(text)), 2: (text, len(text)), 3: ("", 0), 4: ("plain text", 10), 5: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    ("inner", "text"),
+    [
+        ("<article><h1>Title</h1><p>Lead.</p><div class='body'>{long}</div></article>", "Title\nLead.\n{long}"),
+        ("<article><section>{long}</section><section><p>Short end.</p></section></article>", "{long}\nShort end."),
+        ("<article><div class='post-header'><h1 class='header'>Title</h1></div><div>{long}</div><div class='ad'>Buy</div></article>", "Title\n{long}"),
+        ("<div class='post'><h1>Title</h1><div>{long}</div></div>", "Title\n{long}"),
+        ("<article>{long}<p class='ad'>Buy this.</p><p>End.</p></article>", "{long}\nEnd."),
+        ("<main><article>{long}</article><p>Elsewhere</p></main>", "{long}"),
+    ],
+)
+def test_whole_articles_without_adverts(inner, text):
+    long = prose(3, 300)
+    page = f"<body><nav><a href='/'>Home</a></nav>{inner.format(long=f'<p>{long}</p>')}<footer>Imprint</footer></body>"
+    found = extraction.blocks(page)
+    assert extraction.text_at(found, None) == extraction.text_at(found, [extraction.best_path(found)]) == text.format(long=long)
+
+
 def test_vector_links_equal_all_pairs(spark):
     numbers = np.random.default_rng(2)
     centres = numbers.normal(size=(300, 16))

@@ -2,8 +2,9 @@
 
 Each page's containers are scored by how much running text they hold outside links, and the page votes for the
 path of the best. A path is the chain of container tags with their classes, digits generalised, so pages made
-from one template agree on it. Votes are counted per host in Spark; each page is then extracted anew at the
-host's most voted path that it has. A page that has none of them uses its own best container.
+from one template agree on it. Votes are counted per host in Spark; each page is then extracted anew from the
+host's most voted path that it has, or else from its own best container. The path only finds the article: the text is
+that of the whole article or main element around it, or of the widest container that adds nothing but text.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out by element or by
 class, also inside the article. Character references are decoded, white space within a block becomes one space,
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -43,19 +45,29 @@ ASIDE = re.compile(
 )
 
 
+# A header of this kind, or any header inside an article, is the article's own.
+OWN_HEADER = re.compile(r"(?:post|article|entry|story|page|content|section)[_-]?header", re.I)
+
+
+def _is_aside(labels: Iterable[str], own: bool) -> bool:
+    """Whether class, id or role mark an element as no article text; ``own`` for elements that can't head the site."""
+    return any(ASIDE.search(label.lower().replace("header", "") if own else OWN_HEADER.sub("", label)) for label in labels)
+
+
 def blocks(page: str) -> list[tuple[str, bool, str, int]]:
     """(container path, left out, text, characters in links) of each block in page order."""
     found: list[tuple[str, bool, str, int]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     words: list[str] = []
     links = in_link = at = 0
+    apart = False  # within a paragraph, heading or the like that is itself marked as no article text
 
     def close() -> None:
         nonlocal links
         if words:
             text = " ".join(unescape("".join(words)).split())
             if text:
-                found.append((stack[-1][1], stack[-1][2], text, min(links, len(text))))
+                found.append((stack[-1][1], stack[-1][2] or apart, text, min(links, len(text))))
             words.clear()
         links = 0
 
@@ -70,7 +82,10 @@ def blocks(page: str) -> list[tuple[str, bool, str, int]]:
         tag = tag.lower()
         if tag in BLOCKS:
             close()
+            apart = False
+            named = {name.lower(): a or b or c for name, a, b, c in NAMED.findall(mark[4])} if mark[4] and not mark[2] else {}
             if tag not in CONTAINERS and tag not in NOT_TEXT:
+                apart = _is_aside(named.values(), True)
                 continue
             if mark[2]:
                 for depth in range(len(stack) - 1, 0, -1):
@@ -78,11 +93,10 @@ def blocks(page: str) -> list[tuple[str, bool, str, int]]:
                         del stack[depth:]
                         break
             elif not mark[4].endswith("/"):
-                named = {name.lower(): a or b or c for name, a, b, c in NAMED.findall(mark[4])} if mark[4] else {}
                 label = re.sub(r"\d+", "0", ".".join(sorted(named.get("class", "").split())))
                 inside = any(entry[0] == "article" for entry in stack)
                 aside = stack[-1][2] or tag in NOT_TEXT or tag == "header" and not inside
-                aside = aside or tag not in ("html", "body", "main", "article") and any(ASIDE.search(value) for value in named.values())
+                aside = aside or tag not in ("html", "body", "main", "article") and _is_aside(named.values(), inside)
                 stack.append((tag, f"{stack[-1][1]}/{tag}.{label}" if label else f"{stack[-1][1]}/{tag}", aside))
         elif tag == "a":
             in_link = not mark[2]
@@ -110,12 +124,26 @@ def best_path(found: list[tuple[str, bool, str, int]]) -> str | None:
     return max((path for path, score in scores.items() if score >= 0.9 * top), key=lambda path: ("/article" in path or "/main" in path, path.count("/"), scores[path], path))
 
 
+def whole_article(found: list[tuple[str, bool, str, int]], path: str) -> str:
+    """The container that holds all of the article that ``path`` lies in."""
+    for element in ("article", "main"):
+        around = re.match(rf".*/{element}(?![^./])[^/]*", path)
+        if around:
+            return around[0]
+    while parent := path.rpartition("/")[0]:
+        added = [block for block in found if f"{block[0]}/".startswith(f"{parent}/") and not f"{block[0]}/".startswith(f"{path}/")]
+        if any(aside or 2 * links > len(text) for _, aside, text, links in added):
+            break
+        path = parent
+    return path
+
+
 def text_at(found: list[tuple[str, bool, str, int]], paths: list[str] | None) -> str:
     """Text of the first of the paths that the page has text in, or else of its own best container."""
     for path in [*(paths or []), best_path(found)]:
-        kept = [text for own, aside, text, _ in found if not aside and path and (own == path or own.startswith(path + "/"))]
-        if kept:
-            return "\n".join(kept)
+        if path and any(not aside and f"{own}/".startswith(f"{path}/") for own, aside, _, _ in found):
+            path = whole_article(found, path)
+            return "\n".join(text for own, aside, text, _ in found if not aside and f"{own}/".startswith(f"{path}/"))
     return "\n".join(text for path, aside, text, _ in found if not aside)
 
 
