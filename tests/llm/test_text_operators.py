@@ -183,6 +183,17 @@ def test_toxicity_learns_gapped_insults():
     assert len(toxicity.score_texts(toxicity.fit(pa.array([], pa.string()), np.array([])), pa.array(["x"]))) == 1
 
 
+def test_toxicity_is_trained_from_tables(spark):
+    texts = [(seed, prose(seed, 40) + (" moron" if seed % 3 == 0 else "")) for seed in range(240)] + [(900, None), (901, "")]  # made-up training texts
+    documents = spark.createDataFrame(texts, "doc_id long, text string").withColumn("label", F.lit("x"))
+    labels = spark.createDataFrame([(seed, int(seed % 3 == 0)) for seed in range(240)] + [(900, 0), (None, 1), (5_000, 1), (901, None)], "doc_id long, toxic int")
+    score = toxicity.scorer(toxicity.train(documents, labels))
+    found = {row[0]: row[1] for row in documents.select("doc_id", score("text")).collect()}
+    assert all((found[seed] >= 0.5) == (seed % 3 == 0) for seed in range(240)) and found[900] == found[901] < 0.5
+    untrained = toxicity.scorer(toxicity.train(documents, labels.limit(0)))
+    assert len({row[0] for row in documents.select(untrained("text")).collect()}) == 1
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "http://a/x\r\ny", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b", None), (4, "http://c", ""), (5, "http://d", "x" * 300_000), (6, "http://a", "<p>é</p>")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")

@@ -31,6 +31,8 @@ SYMBOLS = 32
 DECAY = 0.5
 REACH = 7  # a subsequence spans at most this many characters after its first
 WIDTH = 24  # longer words are read in windows of this width, each overlapping half of the next
+WORDS_AT_ONCE = 10_000  # a word takes about 5 KB while it is scored
+TEXTS_AT_ONCE = 250
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,8 @@ def _features(rows: np.ndarray) -> np.ndarray:
     for index, decay, there in _subsequences(rows):
         np.add.at(vectors, (np.flatnonzero(there), index[there]), decay)
         norm += there * decay * decay
-    return vectors / np.sqrt(np.maximum(norm, 1))[:, None]
+    vectors /= np.sqrt(np.maximum(norm, 1))[:, None]
+    return vectors
 
 
 def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -156,12 +159,24 @@ def worst(texts: pa.Array, score: Callable[[list[str]], np.ndarray], floor: floa
 
 
 def word_scores(weights: np.ndarray, bias: float, strings: list[str]) -> np.ndarray:
-    rows, owner = symbols(strings)
+    """Kernel decision of each word; a word read in several windows has that of its worst one."""
     scores = np.full(len(strings), -np.inf)
-    np.maximum.at(scores, owner, decision(rows, weights) + bias)
+    for start in range(0, len(strings), WORDS_AT_ONCE):
+        rows, owner = symbols(strings[start : start + WORDS_AT_ONCE])
+        np.maximum.at(scores, owner + start, decision(rows, weights) + bias)
     return scores
 
 
+def _worst_words(texts: pa.Array, score: Callable[[list[str]], np.ndarray], floor: float) -> tuple[np.ndarray, list[str | None]]:
+    """(highest word score, that word) of each text, read a few texts at a time; None for texts without words."""
+    scores, found = [np.zeros(0)], []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        best, which, strings = worst(texts.slice(start, TEXTS_AT_ONCE), score, floor)
+        scores.append(best)
+        found += [strings[code] if code >= 0 else None for code in which]
+    return np.concatenate(scores), found
+
+
 def _telling(texts: pa.Array, labels: np.ndarray) -> dict[str, float]:
     """How much more often a text with a given word opening or four-letter run is toxic, as a z-score."""
     seen: dict[str, list[int]] = {}
@@ -183,7 +198,7 @@ def _machine(vectors: np.ndarray, sides: np.ndarray, costs: np.ndarray, penalty:
     """Linear support vector machine with squared hinge loss; accelerated gradient steps. The last column is the bias."""
     inputs = np.concatenate([vectors, np.ones((len(vectors), 1))], axis=1)
     costs = costs / costs.sum()
-    rate = 1 / (2 * np.linalg.norm(inputs * np.sqrt(costs)[:, None], 2) ** 2 + penalty)
+    rate = 1 / (2 * np.linalg.eigvalsh((inputs.T * costs) @ inputs)[-1] + penalty)
     plane = ahead = np.zeros(inputs.shape[1])
     for step in range(steps):
         slack = np.maximum(0, 1 - sides * (inputs @ ahead))
@@ -206,11 +221,11 @@ def fit(texts: pa.Array, labels: np.ndarray, landmarks: int = 160, rounds: int =
     random, score = np.random.default_rng(seed), first_guess
     weights, bias = np.zeros(SYMBOLS**3), 0.0
     clean = texts.filter(pa.array(labels == 0))
-    others = np.array(sorted(set(units(clean)[2])), dtype=object)
+    others = np.array(sorted({word for start in range(0, len(clean), TEXTS_AT_ONCE) for word in units(clean.slice(start, TEXTS_AT_ONCE))[2]}), dtype=object)
     for _ in range(rounds):
-        _, which, strings = worst(texts, score, -np.inf)
-        guilty = [strings[code] for code, label in zip(which, labels, strict=True) if label == 1 and code >= 0]
-        hard = {strings[code] for code, label in zip(which, labels, strict=True) if label == 0 and code >= 0}
+        _, telling_words = _worst_words(texts, score, -np.inf)
+        guilty = [word for word, label in zip(telling_words, labels, strict=True) if label == 1 and word is not None]
+        hard = {word for word, label in zip(telling_words, labels, strict=True) if label == 0 and word is not None}
         innocent = sorted(hard | set(random.choice(others, min(len(others), 6_000), replace=False)))
         shown = sorted(set(guilty))
         guilty += [_stuffed(word, random) for word in guilty]
@@ -228,7 +243,8 @@ def fit(texts: pa.Array, labels: np.ndarray, landmarks: int = 160, rounds: int =
         plane = _machine(vectors, sides, np.where(sides > 0, 1 / len(guilty), 1 / len(innocent)))
         weights, bias = project @ plane[:-1], float(plane[-1])
         score = partial(word_scores, weights, bias)
-    best = np.clip(worst(texts, score, -3.0)[0], -3, 3)
+        telling.clear()  # only the first round needs it
+    best = np.clip(_worst_words(texts, score, -3.0)[0], -3, 3)
     stuffed = np.clip(word_scores(weights, bias, [_stuffed(word, random) for word in shown]), -3, 3)
     slope, offset = _calibrate(np.concatenate([best, stuffed]), np.concatenate([labels, np.ones(len(stuffed))]))
     return Model(weights.astype(np.float32), bias, slope, offset)
