@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import words
+from tripmart.llm.components import in_parts
 
 WINDOW = 8
 PLAIN_WORDS = 4  # a window must hold this many words that are no placeholders
@@ -155,7 +156,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         index = documents.sparkSession.sparkContext.broadcast(Index(held["item"].to_pylist(), held["text"].to_pylist()))
 
         def search(batches, index=index):
-            for batch in batches:
+            for batch in in_parts(batches, 500):
                 rows = index.value.matches(batch["text"])
                 ids = batch["id"].to_pylist()
                 columns = list(zip(*[(ids[text], *rest) for text, *rest in rows])) or [[], [], [], []]
