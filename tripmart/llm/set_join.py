@@ -35,7 +35,8 @@ PATTERN_BITS = 512
 LONG_SET = 2_000  # larger sets carry a second pattern, of a quarter to half as many bits as shingles
 LONG_LIST = 32
 PAIRED_TO_BROADCAST = 2_000_000
-PACE = 256  # sets of a long list that are compared with those before them at once
+PACE = 256  # sets of a list that are compared with those before them at once, fewer in a list of thousands
+PAIRS_AT_ONCE = 1 << 18  # 16 MB of patterns
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -122,8 +123,9 @@ def _candidates(percent: int, settled: bool):
             edges = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1], [True]]))
             found: list[tuple[int, int]] = []
             for begin, end in zip(edges[:-1], edges[1:]):
-                for first in range(begin, end, PACE):
-                    last = min(first + PACE, end)
+                pace = max(1, min(PACE, PAIRS_AT_ONCE // (end - begin)))
+                for first in range(begin, end, pace):
+                    last = min(first + pace, end)
                     block = max(begin, int(np.searchsorted(sizes[begin:end], sizes[first] * percent // 100)) + begin)
                     if last - block < 2:
                         continue
@@ -161,7 +163,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     pairs = pairs.distinct().checkpoint()
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    needed = sets.select("id", "shingles").join(bounded_broadcast(paired, PAIRED_TO_BROADCAST), "id", "left_semi").checkpoint()
+    needed = sets.select("id", "shingles").join(bounded_broadcast(paired, PAIRED_TO_BROADCAST), "id", "left_semi")
     with_first = pairs.join(needed.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
     with_both = with_first.join(needed.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
     return with_both.where(linked("ours", "theirs")).select("a", "b").checkpoint()
@@ -174,7 +176,7 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, 500):
             sets = shingle_sets(batch["text"], size)
             sums = [words.mix(found + np.uint64(len(found))).sum(dtype=np.uint64) if len(found) else np.uint64(0) for found in sets]
             yield pa.RecordBatch.from_arrays(
