@@ -49,7 +49,7 @@ def duck(sql: str, root: str):
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).df()
+    return con.sql(sql).df(date_as_object=True)
 
 
 def _norm(v):

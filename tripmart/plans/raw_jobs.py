@@ -21,7 +21,7 @@ from tripmart.plans import compaction, journal
 from tripmart.session import checkpoint_root, read_table, scratch_dir
 from tripmart.sinks.curated import write_months
 from tripmart.sinks.files import BLOB_BATCH_ROWS, arrow_batch_rows, land_once
-from tripmart.sinks.tables import fresh_namespace, publish, read_published
+from tripmart.sinks.tables import fresh_namespace, publish, read_published, replace_by_merge
 from tripmart.sources.csv_text import read_csv_objects
 from tripmart.sources.parquet_files import read_parquet_groups
 from tripmart.sources.raw_files import judge_files
@@ -235,11 +235,24 @@ def publish_lake(spark: SparkSession, lake_root: str, years: list[int] | None =
     files have changed since, and replaces only tables of such years. Returns the tables read back, with the year of
     their files as ``report_year``.
     """
+    return _lake_reports(spark, lake_root, years, mode, namespace or fresh_namespace(spark, scratch_dir(spark, "warehouse"))).drop("rebuilt")
+
+
+def refresh_lake(spark: SparkSession, lake_root: str, namespace: str, years: list[int] | None = None) -> DataFrame:
+    """Bring the tables that ``publish_lake`` wrote to ``namespace`` up to date after raw files were added or sent again.
+
+    Only years whose raw files changed since their last finished run are compacted and published again. A month whose new
+    file cannot be read keeps its earlier rows. A table is replaced only once its new rows are complete. Returns all
+    tables read back, with ``report_year`` and whether this run wrote the table (``rebuilt``).
+    """
+    return _lake_reports(spark, lake_root, years, "overwrite", namespace)
+
+
+def _lake_reports(spark: SparkSession, lake_root: str, years: list[int] | None, mode: str, ns: str) -> DataFrame:
     from tripmart.streaming.raw_zone import report_schema
     marks = journal.year_fingerprints(compaction.list_raw(spark, lake_root))
     done = journal.finished(spark, lake_root)
-    ns = namespace or fresh_namespace(spark, scratch_dir(spark, "warehouse"))
-    result = spark.createDataFrame([], report_schema()).select(F.lit(0).alias("report_year"), "*")
+    result = spark.createDataFrame([], report_schema()).select(F.lit(0).alias("report_year"), F.lit(False).alias("rebuilt"), "*")
     for year in sorted(marks) if years is None else years:
         mark, table = marks.get(year, ""), f"{ns}.reports_{year:04d}"
         readable = done.get((f"compact {year}", mark))
@@ -251,13 +264,19 @@ def publish_lake(spark: SparkSession, lake_root: str, years: list[int] | None =
             journal.finish(spark, lake_root, f"compact {year}", mark, readable)
         else:
             log.info("%04d: unchanged since it was compacted", year)
-        if not readable:
+        exists = spark.catalog.tableExists(table)
+        if not readable and not exists:
             log.warning("no report of %04d: it has no readable file", year)
             continue
-        if not spark.catalog.tableExists(table) or (mode != "ignore" and (f"publish {table}", mark) not in done):
-            publish(report_from_curated(spark, lake_root, year), table, mode)
+        due = not exists or (mode != "ignore" and (f"publish {table}", mark) not in done)
+        if due:
+            fresh = report_from_curated(spark, lake_root, year)
+            if exists and mode == "overwrite":
+                replace_by_merge(spark, fresh, table)
+            else:
+                publish(fresh, table, mode)
             journal.finish(spark, lake_root, f"publish {table}", mark, 1)
-        result = result.unionByName(spark.table(table).withColumn("report_year", F.lit(year)))
+        result = result.unionByName(spark.table(table).select(F.lit(year).alias("report_year"), F.lit(due).alias("rebuilt"), "*"))
     return result
 
 

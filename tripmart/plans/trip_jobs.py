@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tripmart.feeds import GREEN, TRIP_FEEDS, TRIP_TABLES, YELLOW
 from tripmart.functions.periods import month_start
-from tripmart.operators import align, analytics, fares, graph, occupancy, quality, report
-from tripmart.session import read_table
+from tripmart.operators import align, analytics, fares, flows, graph, occupancy, quality, report
+from tripmart.session import checkpoint_root, read_table
 
 REPORT_YEAR = 2024
 
@@ -231,6 +231,16 @@ def zone_flow_rank(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> D
     return graph.zone_flow_rank(unified_trips(spark, root, year))
 
 
+def anonymous_trip_flows(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return flows.anonymous_trip_flows(unified_trips(spark, root), read_table(spark, root, "taxi_zones"))
+
+
+def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return flows.zone_travel_times(unified_trips(spark, root), read_table(spark, root, "taxi_zones"))
+
+
 def payment_mix_by_month(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
     return analytics.payment_mix(unified_trips(spark, root, year))
 
