@@ -5,7 +5,8 @@
    Lists are ordered by set size, and a set looks only at the block of a list whose sizes can reach the
    threshold.
 3. Within a block, the symmetric difference of two sets is at least that of their folded bit patterns, which
-   rules out nearly all pairs without touching the sets.
+   rules out nearly all pairs without touching the sets. Pairs that remain are compared once more by wider
+   patterns, and only then by their sets.
 4. In a long list, a set is first compared with the most similar set before it alone. If they link, it takes
    over that set's component: links inside a component change nothing. Only pairs between different components
    that step 3 cannot rule out are then compared as well. So thousands of near copies cost a few
@@ -55,13 +56,34 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def folded(shingles: np.ndarray, bits: int) -> bytes:
+    """A pattern whose bit b is set if an odd number of shingles fall on it."""
+    return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
 def pattern(shingles: np.ndarray) -> bytes:
-    """Bit b is set if an odd number of shingles fall on it; long sets add a wider pattern behind the first."""
+    """The pattern that goes with each list entry; long sets add a wider one behind the first."""
+    return folded(shingles, PATTERN_BITS) + (folded(shingles, 1 << (len(shingles) // 4).bit_length()) if len(shingles) > LONG_SET else b"")
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """The pattern that is compared once per pair: two to four bits per shingle, a sixteenth to a thirty-second of the set."""
+    return folded(shingles, max(PATTERN_BITS, 2 << len(shingles).bit_length()))
+
 
-    def fold(bits: int) -> bytes:
-        return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+def fewest_apart(one: bytes, other: bytes) -> int:
+    """A lower bound of the symmetric difference of two sets, from patterns whose sizes are powers of two."""
+    size = min(len(one), len(other))
+    apart = 0
+    for wide in (one, other):
+        for start in range(0, len(wide), size):
+            apart ^= int.from_bytes(wide[start : start + size], "little")
+    return apart.bit_count()
 
-    return fold(PATTERN_BITS) + (fold(1 << (len(shingles) // 4).bit_length()) if len(shingles) > LONG_SET else b"")
+
+def most_apart(ours: np.ndarray, theirs: np.ndarray, percent: int) -> np.ndarray:
+    """The largest symmetric difference that sets of these sizes may have to link."""
+    return (ours + theirs) * (100 - percent) // (100 + percent)
 
 
 def _frequency_classes(sets: DataFrame) -> np.ndarray:
@@ -100,20 +122,9 @@ def _candidates(percent: int, settled: bool):
     list is paired with its most similar predecessor only.
     """
 
-    def allowed(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        return (ours + theirs) * (100 - percent) // (100 + percent)
-
     def wide_enough(one: bytes, other: bytes, limit: int) -> bool:
         one, other = one[PATTERN_BITS // 8 :], other[PATTERN_BITS // 8 :]
-        if not one or not other:
-            return True
-        size = min(len(one), len(other))
-        apart = 0
-        for start in range(0, len(one), size):
-            apart ^= int.from_bytes(one[start : start + size], "little")
-        for start in range(0, len(other), size):
-            apart ^= int.from_bytes(other[start : start + size], "little")
-        return apart.bit_count() <= limit
+        return not one or not other or fewest_apart(one, other) <= limit
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "token"):
@@ -130,7 +141,7 @@ def _candidates(percent: int, settled: bool):
                     if last - block < 2:
                         continue
                     apart = np.bitwise_count(bits[first:last, None] ^ bits[None, block:last]).sum(axis=2, dtype=np.int64)
-                    limit = allowed(sizes[first:last, None], sizes[None, block:last])
+                    limit = most_apart(sizes[first:last, None], sizes[None, block:last], percent)
                     fits = (apart <= limit) & (np.arange(block, last)[None] < np.arange(first, last)[:, None]) & (ids[first:last, None] != ids[None, block:last])
                     fits &= 100 * sizes[None, block:last] >= percent * sizes[first:last, None]
                     if settled:
@@ -150,7 +161,12 @@ def _candidates(percent: int, settled: bool):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets reach the threshold. Only sets that occur in a pair are moved."""
+    """The pairs whose sets reach the threshold. Only sets of pairs that their sketches cannot rule out are moved."""
+
+    @F.arrow_udf("boolean")
+    def possible(ours: pa.Array, theirs: pa.Array, our_sizes: pa.Array, their_sizes: pa.Array) -> pa.Array:
+        limits = most_apart(our_sizes.to_numpy(), their_sizes.to_numpy(), percent)
+        return pa.array([fewest_apart(one.as_py(), other.as_py()) <= limit for one, other, limit in zip(ours, theirs, limits)], pa.bool_())
 
     @F.arrow_udf("boolean")
     def linked(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -161,12 +177,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             result.append(100 * both >= percent * (len(one) + len(other) - both))
         return pa.array(result, pa.bool_())
 
-    pairs = pairs.distinct().checkpoint()
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    needed = sets.select("id", "shingles").join(bounded_broadcast(paired, PAIRED_TO_BROADCAST), "id", "left_semi")
-    with_first = pairs.join(needed.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
-    with_both = with_first.join(needed.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
-    return with_both.where(linked("ours", "theirs")).select("a", "b").checkpoint()
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+        needed = sets.select("id", "n", column).join(bounded_broadcast(paired, PAIRED_TO_BROADCAST), "id", "left_semi")
+        with_first = pairs.join(needed.select(F.col("id").alias("a"), F.col("n").alias("our_size"), F.col(column).alias("ours")), "a")
+        return with_first.join(needed.select(F.col("id").alias("b"), F.col("n").alias("their_size"), F.col(column).alias("theirs")), "b")
+
+    near = with_both(pairs.distinct().checkpoint(), "sketch").where(possible("ours", "theirs", "our_size", "their_size")).select("a", "b").checkpoint()
+    return with_both(near, "shingles").where(linked("ours", "theirs")).select("a", "b").checkpoint()
 
 
 def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,13 +198,13 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
             sets = shingle_sets(batch["text"], size)
             sums = [words.mix(found + np.uint64(len(found))).sum(dtype=np.uint64) if len(found) else np.uint64(0) for found in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(found) for found in sets], pa.int64()), pa.array(np.array(sums, dtype=np.uint64).view(np.int64)), pa.array([found.tobytes() for found in sets], pa.binary()), pa.array([pattern(found) for found in sets], pa.binary())],
-                ["id", "n", "sum", "shingles", "pattern"],
+                [batch["id"], pa.array([len(found) for found in sets], pa.int64()), pa.array(np.array(sums, dtype=np.uint64).view(np.int64)), pa.array([found.tobytes() for found in sets], pa.binary()), pa.array([pattern(found) for found in sets], pa.binary()), pa.array([sketch(found) for found in sets], pa.binary())],
+                ["id", "n", "sum", "shingles", "pattern", "sketch"],
             )
 
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(read, "id long, n long, sum long, shingles binary, pattern binary").write.parquet(f"{folder}/sets")
+    texts.mapInArrow(read, "id long, n long, sum long, shingles binary, pattern binary, sketch binary").write.parquet(f"{folder}/sets")
     every = spark.read.parquet(f"{folder}/sets")
     alike = every.where("n > 0").groupBy("sum", "n").agg(F.min("id").alias("first")).checkpoint()
     classes = spark.sparkContext.broadcast(_frequency_classes(every))
