@@ -300,3 +300,15 @@ def test_licences_of_whole_texts(spark):
     rows.append((99, None, mit.replace("free of charge", "for a fee")))
     found = {tuple(row) for row in licences.find(spark.createDataFrame(rows, "doc_id long, licence string, text string").drop("licence"), licences.notices(spark)).collect()}
     assert found == {(i, licence, True) for i, licence, _ in rows if licence}
+
+
+def test_sketches_never_rule_out_a_linked_pair():
+    random = np.random.default_rng(5)
+    for ours, theirs, shared in [(900, 1100, 880), (3000, 3000, 2700), (200, 5000, 100), (60, 66, 60), (0, 40, 0)]:
+        hashes = random.integers(0, 1 << 64, ours + theirs - shared, dtype=np.uint64)
+        one, other = np.sort(hashes[:ours]), np.sort(hashes[ours - shared :])
+        apart = set_join.fewest_apart(set_join.sketch(one), set_join.sketch(other))
+        assert apart <= ours + theirs - 2 * shared
+        assert (set_join.unpacked(set_join.packed(one)) == one >> np.uint64(16) << np.uint64(16)).all()
+    strangers = [random.integers(0, 1 << 64, 3000, dtype=np.uint64) for _ in range(2)]
+    assert set_join.fewest_apart(*map(set_join.sketch, strangers)) > set_join.most_apart(3000, 3000, 80)

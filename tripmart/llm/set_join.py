@@ -14,7 +14,8 @@
 
 Shingle frequencies come from counters over all texts. They decide only which shingles are listed first.
 Null texts and texts without words have the empty set and link with nothing. Texts with fewer words than a
-shingle are one shingle as a whole. Repeated rows link as equal sets. Shingles are compared by 64-bit hashes.
+shingle are one shingle as a whole. Repeated rows link as equal sets. Shingles are counted by 64-bit hashes, and stored and
+compared by the upper 48 bits of them.
 """
 
 from __future__ import annotations
@@ -56,6 +57,18 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, in the same order."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """Hashes from ``packed``, with zeros for the bits left out."""
+    whole = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    whole[:, 2:] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def folded(shingles: np.ndarray, bits: int) -> bytes:
     """A pattern whose bit b is set if an odd number of shingles fall on it."""
     return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
@@ -92,7 +105,7 @@ def _frequency_classes(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            flat = np.frombuffer(b"".join(batch["shingles"].to_pylist()), dtype=np.uint64)
+            flat = unpacked(b"".join(batch["shingles"].to_pylist()))
             totals += np.bincount((flat >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
         blocks = totals.astype(np.uint32).reshape(-1, COUNTER_BLOCK)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array([block.tobytes() for block in blocks], pa.binary())], ["block", "totals"])
@@ -172,7 +185,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def linked(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         result = []
         for one, other in zip(ours, theirs):
-            one, other = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
+            one, other = unpacked(one.as_py()), unpacked(other.as_py())
             both = len(one) + len(other) - len(np.union1d(one, other))
             result.append(100 * both >= percent * (len(one) + len(other) - both))
         return pa.array(result, pa.bool_())
@@ -198,7 +211,7 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
             sets = shingle_sets(batch["text"], size)
             sums = [words.mix(found + np.uint64(len(found))).sum(dtype=np.uint64) if len(found) else np.uint64(0) for found in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(found) for found in sets], pa.int64()), pa.array(np.array(sums, dtype=np.uint64).view(np.int64)), pa.array([found.tobytes() for found in sets], pa.binary()), pa.array([pattern(found) for found in sets], pa.binary()), pa.array([sketch(found) for found in sets], pa.binary())],
+                [batch["id"], pa.array([len(found) for found in sets], pa.int64()), pa.array(np.array(sums, dtype=np.uint64).view(np.int64)), pa.array([packed(found) for found in sets], pa.binary()), pa.array([pattern(found) for found in sets], pa.binary()), pa.array([sketch(found) for found in sets], pa.binary())],
                 ["id", "n", "sum", "shingles", "pattern", "sketch"],
             )
 
@@ -213,7 +226,7 @@ def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id
         for batch in batches:
             tokens, counts = [], []
             for value in batch["shingles"]:
-                found = np.frombuffer(value.as_py(), dtype=np.uint64)
+                found = unpacked(value.as_py())
                 keep = len(found) - -(-len(found) * percent // 100) + 1
                 rarity = classes.value[(found >> np.uint64(44)).astype(np.int64)]
                 tokens.append(found[np.argsort(rarity, kind="stable")[:keep]])
