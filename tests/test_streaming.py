@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_bag
 from tripmart.feeds import TRIP_TABLES
 from tripmart.operators import align, report
-from tripmart.plans import trip_jobs
+from tripmart.plans import stream_jobs, trip_jobs
 from tripmart.session import read_table
 from tripmart.streaming import trips
 
@@ -43,6 +43,17 @@ def test_counts_and_report_equal_batch_across_restarts(spark, root):
     assert sorted(again.collect()) == sorted(counts.collect())
 
 
+def test_tables_of_several_part_files(spark, root):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for table, parts in zip(TRIP_TABLES.values(), (1, 3), strict=True):
+        read_table(spark, root, table).repartition(parts).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    for tables in (root, folder):
+        counts = stream_jobs.streaming_trip_counts(spark, tables)
+        assert sorted(counts.collect()) == sorted(trip_jobs.sql_over_trips_view(spark, root).collect())
+        rep = stream_jobs.streaming_revenue_report(spark, tables)
+        assert_same_bag(rep.select(*report.REPORT_COLUMNS), trip_jobs.monthly_revenue_report(spark, root).toPandas())
+
+
 def test_incremental_report_replaces_vanished_month(spark):
     import datetime as dt
 

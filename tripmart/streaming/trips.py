@@ -90,8 +90,12 @@ def start_trip_counts(trips: DataFrame, checkpoint: str, result_dir: str, every:
 
 
 def table_sources(root: str) -> dict[str, tuple[str, str]]:
-    """Stream sources for the trip tables of a folder: (folder, file name) per feed."""
-    return {name: (root, f"{table}.parquet") for name, table in TRIP_TABLES.items()}
+    """Stream sources for the trip tables of a folder: (table, all its files) per feed.
+
+    A table may be one file or a folder of part files.  The braces make its name a pattern, as Spark streams from a
+    plain path only if that is a folder.
+    """
+    return {name: (f"{root.rstrip('/')}/{{{table}.parquet}}", "*") for name, table in TRIP_TABLES.items()}
 
 
 def table_schemas(spark: SparkSession, root: str) -> dict[str, StructType]:
