@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 LEAF_CHARS = 2_000
 WINDOW_TOKENS = 8
+TEXTS_AT_ONCE = 500
 # How byte-level vocabularies split text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -146,7 +147,9 @@ def encoder(path: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.array([codec(path).encode(text).astype(np.int32) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        kind, own = pa.list_(pa.int32()), codec(path)
+        parts = [texts.slice(start, TEXTS_AT_ONCE) for start in range(0, len(texts), TEXTS_AT_ONCE)]
+        return pa.concat_arrays([pa.array([], kind), *[pa.array([own.encode(text.as_py()).astype(np.int32) for text in part], kind) for part in parts]])
 
     return token_ids
 

@@ -33,6 +33,7 @@ REACH = 7  # a subsequence spans at most this many characters after its first
 WIDTH = 24  # longer words are read in windows of this width, each overlapping half of the next
 WORDS_AT_ONCE = 10_000  # a word takes about 5 KB while it is scored
 TEXTS_AT_ONCE = 250
+SCORED_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -261,8 +262,11 @@ def _calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
-    """Probability of toxicity of each whole text."""
-    best = worst(texts, partial(word_scores, model.weights, model.bias), -3.0)[0]
+    """Probability of toxicity of each whole text. Texts are split into words a part at a time; each distinct word is scored once."""
+    parts = [texts.slice(start, SCORED_AT_ONCE) for start in range(0, len(texts), SCORED_AT_ONCE)]
+    vocabulary = list({word for part in parts for word in units(part)[2]})
+    scores = dict(zip(vocabulary, word_scores(model.weights, model.bias, vocabulary).tolist(), strict=True))
+    best = np.concatenate([np.zeros(0), *[worst(part, lambda strings: np.array([scores[word] for word in strings]), -3.0)[0] for part in parts]])
     return 1 / (1 + np.exp(-np.clip(model.slope * np.clip(best, -3, 3) + model.offset, -30, 30)))
 
 
