@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 from tripmart.llm import words
 from tripmart.llm.components import components, in_parts, whole_groups
 from tripmart.operators.broadcast import bounded_broadcast
+from tripmart.sinks.files import arrow_batch_rows
 
 COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 14
 PATTERN_BITS = 512
 LONG_SET = 2_000  # larger sets carry a second pattern, of a quarter to half as many bits as shingles
 LONG_LIST = 32
+BATCH_ROWS = 1_000
 PAIRED_TO_BROADCAST = 2_000_000
 PACE = 256  # sets of a list that are compared with those before them at once, fewer in a list of thousands
 PAIRS_AT_ONCE = 1 << 18  # 16 MB of patterns
@@ -203,9 +205,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def join(documents: DataFrame, folder: str, percent: int = 90, size: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) of every text: its component under links of ``percent`` or more.
 
-    The shingle sets are written below ``folder``, which all executors must reach.
+    The shingle sets are written below ``folder``, which all executors must reach. Rows that carry texts or sets go to
+    Python in small batches, as a batch is held in full on both sides.
     """
+    with arrow_batch_rows(documents.sparkSession, BATCH_ROWS):
+        return _join(documents, folder, percent, size, id_column, text_column)
 
+
+def _join(documents: DataFrame, folder: str, percent: int, size: int, id_column: str, text_column: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 500):
             sets = shingle_sets(batch["text"], size)
