@@ -14,8 +14,12 @@ from tripmart.functions.periods import file_month_start, month_start
 from tripmart.operators.align import SERVICE_TYPE
 from tripmart.operators.broadcast import bounded_broadcast
 from tripmart.operators.report import ZONE_TABLE_MAX_BROADCAST_ROWS
+from tripmart.session import checkpoint_root
 
 PERIOD_KEYS = [SERVICE_TYPE, "src_year", "src_month"]
+ROW_HASH = "_row_hash"
+HASHES_PER_TASK = 1_000_000  # about 100 MB
+REPEATED_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def file_period_mismatch(trips: DataFrame) -> DataFrame:
@@ -30,14 +34,12 @@ def file_period_mismatch(trips: DataFrame) -> DataFrame:
 def trip_quality_profile(trips: DataFrame, exact_copies: bool = True) -> DataFrame:
     """Per delivered feed-month: rows, missing keys, suspicious values and extra copies.
 
-    Identical rows are first collapsed to one row with its multiplicity; the
-    partial aggregate does that inside each scan task, so a record sent a million
-    times costs one row per task.  The per-period counts are then weighted sums
-    over the collapsed rows.  With ``exact_copies=False`` rows are collapsed on a
-    128-bit fingerprint (two independent 64-bit hashes over every column and its
-    NULL marker) instead of on all columns, so the shuffle carries a few small
-    columns per row instead of the whole row; two different rows would have to
-    collide in both hashes to be counted as copies.
+    Rows and flags are counted in one plain aggregate. Copies can only be among rows whose 64-bit hash occurs more
+    than once. So hashes are counted first, in tasks whose number grows with the rows, and only rows with a repeated
+    hash are then compared on all columns. That comparison begins inside each scan task, so a record sent a million
+    times moves a million hashes but only one whole row per task. With ``exact_copies=False`` rows are compared by a 128-bit
+    fingerprint (two independent 64-bit hashes over every column and its NULL marker) instead; two different rows
+    would have to collide in both hashes to be counted as copies.
     """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
     flags = {
@@ -49,26 +51,25 @@ def trip_quality_profile(trips: DataFrame, exact_copies: bool = True) -> DataFra
         "outside_period": pickup.isNotNull() & (month_start(pickup) != file_month_start("src_year", "src_month")),
         "dropoff_before_pickup": pickup.isNotNull() & dropoff.isNotNull() & (dropoff < pickup),
     }
+    one = F.lit(1)
+    counts = trips.groupBy(*PERIOD_KEYS).agg(
+        F.count(one).alias("row_count"), *[F.count(F.when(cond, one)).alias(name) for name, cond in flags.items()],
+        F.lit(0).cast("bigint").alias("extra_copies"))
     cols = [F.col(f"`{c}`") for c in trips.columns]
+    nulls = [c.isNull() for c in cols]
+    first_hash = F.xxhash64(*cols, *nulls)
     if exact_copies:
-        collapsed = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-        marks = {name: cond for name, cond in flags.items()}
+        checkpoint_root(trips.sparkSession)
+        hashes = trips.select(first_hash.alias(ROW_HASH)).repartition(trips.count() // HASHES_PER_TASK + 1, ROW_HASH)
+        hashes = hashes.groupBy(ROW_HASH).agg(F.count(one).alias("copies"))
+        repeated = bounded_broadcast(hashes.where("copies > 1").select(ROW_HASH).checkpoint(), REPEATED_MAX_BROADCAST_ROWS)
+        alike = trips.withColumn(ROW_HASH, first_hash).join(repeated, ROW_HASH, "left_semi").groupBy(*cols)
     else:
-        nulls = [c.isNull() for c in cols]
-        fingerprint = [F.xxhash64(*cols, *nulls).alias("h1"), F.xxhash64(F.lit(7), *cols, *nulls).alias("h2")]
-        keyed = trips.select(*PERIOD_KEYS, *fingerprint, *[c.alias(n) for n, c in flags.items()])
-        collapsed = keyed.groupBy(*PERIOD_KEYS, "h1", "h2", *flags).agg(F.count(F.lit(1)).alias("copies"))
-        marks = {name: F.col(name) for name in flags}
-    w = F.col("copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("bigint")
-
-    return collapsed.groupBy(*PERIOD_KEYS).agg(
-        F.sum(w).cast("bigint").alias("row_count"),
-        *[weighted(cond).alias(name) for name, cond in marks.items()],
-        F.sum(w - 1).cast("bigint").alias("extra_copies"),
-    )
+        alike = trips.select(*PERIOD_KEYS, first_hash.alias("h1"), F.xxhash64(F.lit(7), *cols, *nulls).alias("h2")).groupBy(*PERIOD_KEYS, "h1", "h2")
+    copies = alike.agg((F.count(one) - 1).alias("extra_copies")).where("extra_copies > 0")
+    nothing = [F.lit(0).cast("bigint").alias(name) for name in ("row_count", *flags)]
+    both = counts.unionByName(copies.select(*PERIOD_KEYS, *nothing, "extra_copies"))
+    return both.groupBy(*PERIOD_KEYS).agg(*[F.sum(name).alias(name) for name in ("row_count", *flags, "extra_copies")])
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ Parquet files are handed to a small Arrow-batched Python helper that reads them.
 
 from __future__ import annotations
 
-import io
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tripmart.feeds import TRIP_FEEDS, Feed
 from tripmart.operators.broadcast import keep_keys
@@ -22,6 +21,8 @@ from tripmart.functions.periods import curated_dir, four_digit_year, padded_mont
 
 PARQUET_MAGIC_HEX = "50415231"  # the four bytes "PAR1" that open and close a Parquet file
 
+DECODED_ROWS = 1 << 14  # rows held at once while a Parquet file is checked
+
 FOOTER_TYPE = T.StructType([
     T.StructField("complete", T.BooleanType()),
     T.StructField("num_rows", T.LongType()),
@@ -140,7 +141,7 @@ def decodes(file, row_groups: list[int] | None = None) -> bool:
     import pyarrow.parquet as pq
 
     try:
-        for _ in pq.ParquetFile(file).iter_batches(row_groups=row_groups):
+        for _ in pq.ParquetFile(file, buffer_size=1 << 18).iter_batches(DECODED_ROWS, row_groups=row_groups):
             pass
     except Exception:
         return False
@@ -148,18 +149,22 @@ def decodes(file, row_groups: list[int] | None = None) -> bool:
 
 
 def _file_judge():
-    """Footer facts of whole Parquet files as an Arrow-batched pandas UDF; files with damaged pages are incomplete."""
+    """Footer facts of whole Parquet files as a column function; files with damaged pages are incomplete.
+
+    Files are read where Arrow holds them, without a copy.
+    """
     facts = footer_facts_function()
     unreadable = {"complete": False, "num_rows": None, "columns": None}
 
-    def judge_file(content: pd.Series) -> pd.DataFrame:
+    def judge_file(content: pa.Array) -> pa.Array:
         rows = []
-        for data in content:
-            found = facts(bytes(data), len(data)) if data is not None else unreadable
-            rows.append(found if found["complete"] and decodes(io.BytesIO(data)) else unreadable)
-        return pd.DataFrame(rows, columns=["complete", "num_rows", "columns"])
+        for value in content:
+            data = value.as_buffer()
+            found = facts(memoryview(data), data.size) if data is not None else unreadable
+            rows.append(found if found["complete"] and decodes(pa.BufferReader(data)) else unreadable)
+        return pa.array([{name: row[name] for name in unreadable} for row in rows], to_arrow_type(FOOTER_TYPE))
 
-    return F.pandas_udf(judge_file, FOOTER_TYPE)
+    return F.arrow_udf(judge_file, FOOTER_TYPE)
 
 
 parquet_facts = _file_judge()

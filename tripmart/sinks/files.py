@@ -21,7 +21,7 @@ LANDED_TYPE = T.StructType([
     T.StructField("action", T.StringType()),
 ])
 
-BLOB_BATCH_ROWS = 16  # rows per Arrow batch when rows carry whole files
+BLOB_BATCH_ROWS = 1  # rows per Arrow batch when rows carry whole files, so that a task holds one file at a time
 
 
 @contextmanager
@@ -66,12 +66,15 @@ def _writer(root: str, path_col: str, content_col: str):
             fs, base = pafs.LocalFileSystem(), root
         base = base.rstrip("/")
 
-        def put(final: str, data: bytes) -> str:
+        def put(final: str, data: pa.Buffer, sha256: str) -> str:
             info = fs.get_file_info(final)
-            if info.type == pafs.FileType.File and info.size == len(data):
+            if info.type == pafs.FileType.File and info.size == data.size:
+                held = hashlib.sha256()
                 with fs.open_input_stream(final) as f:
-                    if hashlib.sha256(f.read()).digest() == hashlib.sha256(data).digest():
-                        return "unchanged"
+                    while part := f.read(1 << 20):
+                        held.update(part)
+                if held.hexdigest() == sha256:
+                    return "unchanged"
             parent = posixpath.dirname(final)
             fs.create_dir(parent, recursive=True)
             tmp = posixpath.join(parent, f".{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp")
@@ -84,12 +87,13 @@ def _writer(root: str, path_col: str, content_col: str):
                             ("action", pa.string())])
         for batch in batches:
             out = {"path": [], "bytes": [], "sha256": [], "action": []}
-            for p, b in zip(batch.column(path_col).to_pylist(), batch.column(content_col).to_pylist()):
-                data = bytes(b or b"")
-                out["action"].append(put(f"{base}/{p}", data))
+            for p, content in zip(batch.column(path_col).to_pylist(), batch.column(content_col)):
+                data = content.as_buffer() or pa.py_buffer(b"")
+                sha256 = hashlib.sha256(data).hexdigest()
+                out["action"].append(put(f"{base}/{p}", data, sha256))
                 out["path"].append(p)
-                out["bytes"].append(len(data))
-                out["sha256"].append(hashlib.sha256(data).hexdigest())
+                out["bytes"].append(data.size)
+                out["sha256"].append(sha256)
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return write_batches
