@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pyspark.errors import AnalysisException
 from tripmart.feeds import YELLOW
 from tripmart.operators import raw
 from tripmart.plans import compaction, ingest, trip_jobs
+from tripmart.sinks import files
 from tripmart.sinks.files import land_once
 from tripmart.sinks.tables import fresh_namespace, publish
 from tripmart.sources.csv_text import read_csv_objects
@@ -201,3 +203,17 @@ def test_empty_raw_file_is_invalid_not_missing(spark):
     st = {r.src_month: (r.status, r.row_count)
           for r in compaction.compact(spark, lake, tempfile.mkdtemp(prefix="c-"), 2024, feeds=(YELLOW,)).collect()}
     assert st[4] == ("invalid", None) and st[1] == ("ok", 3) and st[2] == ("missing", None)
+
+
+def test_landing_makes_no_copy_of_a_file(tmp_path):
+    # Bytes made up for the test: one file of 32 MB, landed and then found unchanged.
+    content = b"trip" * (8 << 20)
+    batch = pa.RecordBatch.from_pydict({"object_path": ["raw/file"], "content": pa.array([content], pa.binary())})
+    land = files._writer(str(tmp_path), "object_path", "content")
+    for action in ("written", "unchanged"):
+        tracemalloc.start()
+        statuses = [row for found in land(iter([batch])) for row in found.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert [(row["bytes"], row["action"]) for row in statuses] == [(len(content), action)] and peak < 8 << 20
+    assert (tmp_path / "raw" / "file").read_bytes() == content
