@@ -8,6 +8,7 @@ import os
 import re
 import tempfile
 
+from tripmart.operators import quality
 from tripmart.plans import trip_jobs
 from tripmart.sinks.curated import write_months
 from tripmart.sources.curated import read_year
@@ -46,3 +47,14 @@ def test_year_read_lists_only_that_year(spark, root):
     write_months(trip_jobs.read_feeds(spark, root)["green"], feed_root, files_per_month=1)
     text = plan(read_year(spark, feed_root, 2024))
     assert "src_year=2024" in text and "src_year=2023" not in text
+
+
+def test_quality_profile_compares_only_rows_with_a_repeated_hash(spark):
+    # Trips made up for the test: 0.0 and -0.0 are equal, as are two NaN and two NULL; the last two rows are single.
+    rows = [(1, 0.0), (1, -0.0), (2, float("nan")), (2, float("nan")), (3, None), (3, None), (3, None), (4, None), (None, 4.0)]
+    trips = spark.createDataFrame(rows, "PULocationID int, fare_amount double").selectExpr(
+        "'green' AS service_type", "2024 AS src_year", "1 AS src_month", "timestamp_ntz'2024-01-05 10:00:00' AS pickup_datetime",
+        "timestamp_ntz'2024-01-05 10:10:00' AS dropoff_datetime", "1.0D AS passenger_count", "*")
+    profile = quality.trip_quality_profile(trips)
+    assert [(row["row_count"], row["null_zone"], row["extra_copies"]) for row in profile.collect()] == [(9, 1, 4)]
+    assert "LeftSemi" in plan(profile)
