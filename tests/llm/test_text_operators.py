@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripmart.llm import archives, bpe, components, decontamination, extraction, language_model, licences, set_join, sharding, toxicity, vector_links
 
 VOCABULARY = "the of and to in is it on with that are for was be by from as an or at lake road tree".split()
@@ -312,3 +313,14 @@ def test_sketches_never_rule_out_a_linked_pair():
         assert (set_join.unpacked(set_join.packed(one)) == one >> np.uint64(16) << np.uint64(16)).all()
     strangers = [random.integers(0, 1 << 64, 3000, dtype=np.uint64) for _ in range(2)]
     assert set_join.fewest_apart(*map(set_join.sketch, strangers)) > set_join.most_apart(3000, 3000, 80)
+
+
+def test_leaks_are_searched_in_small_batches(spark, root, monkeypatch):
+    # The search is made up for the test: it reports every document of a batch that is too large.
+    def large(batches):
+        for batch in batches:
+            yield batch.select(["doc_id"]).slice(0, batch.num_rows if batch.num_rows > corpus_pipeline.SEARCHED_AT_ONCE else 0)
+
+    monkeypatch.setattr(corpus_pipeline.decontamination, "leaks", lambda documents, benchmark: documents.mapInArrow(large, "doc_id long"))
+    documents = spark.range(0, 3 * corpus_pipeline.SEARCHED_AT_ONCE, 1, 1).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    assert corpus_pipeline.drop_leaked(spark, documents, root).count() == 3 * corpus_pipeline.SEARCHED_AT_ONCE
