@@ -184,6 +184,29 @@ def test_toxicity_learns_gapped_insults():
     assert len(toxicity.score_texts(toxicity.fit(pa.array([], pa.string()), np.array([])), pa.array(["x"]))) == 1
 
 
+def test_toxicity_holds_the_words_of_a_few_texts_at_a_time(monkeypatch):
+    held, scores = [], toxicity.word_scores
+    monkeypatch.setattr(toxicity, "word_scores", lambda weights, bias, strings: held.append(len(strings)) or scores(weights, bias, strings))
+    model = toxicity.Model(np.random.default_rng(1).normal(size=toxicity.SYMBOLS**3), 0.0, 1.0, 0.0)
+    texts = [f"word{chr(97 + i % 26)} {i}x" for i in range(3 * toxicity.SCORED_AT_ONCE)]
+    together = toxicity.score_texts(model, pa.array(texts))
+    assert max(held) <= 2 * toxicity.SCORED_AT_ONCE
+    assert together[::997].tolist() == [toxicity.score_texts(model, pa.array([text]))[0] for text in texts[::997]]
+
+
+def test_memory_of_a_batch_goes_back_to_the_system():
+    def resident() -> float:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    batch = pa.RecordBatch.from_pydict({"text": [f"{prose(seed, 50)} " * 60 for seed in range(1_000)]})
+    for part in components.in_parts(iter([batch]), 500):
+        set_join.shingle_sets(part["text"], 3)
+    after = resident()
+    pa.default_memory_pool().release_unused()
+    assert after - resident() < 4
+
+
 def test_toxicity_is_trained_from_tables(spark):
     texts = [(seed, prose(seed, 40) + (" moron" if seed % 3 == 0 else "")) for seed in range(240)] + [(900, None), (901, "")]  # made-up training texts
     documents = spark.createDataFrame(texts, "doc_id long, text string").withColumn("label", F.lit("x"))

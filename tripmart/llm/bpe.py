@@ -149,7 +149,9 @@ def encoder(path: str) -> Callable[[Column], Column]:
     def token_ids(texts: pa.Array) -> pa.Array:
         kind, own = pa.list_(pa.int32()), codec(path)
         parts = [texts.slice(start, TEXTS_AT_ONCE) for start in range(0, len(texts), TEXTS_AT_ONCE)]
-        return pa.concat_arrays([pa.array([], kind), *[pa.array([own.encode(text.as_py()).astype(np.int32) for text in part], kind) for part in parts]])
+        ids = pa.concat_arrays([pa.array([], kind), *[pa.array([own.encode(text.as_py()).astype(np.int32) for text in part], kind) for part in parts]])
+        pa.default_memory_pool().release_unused()  # the process lives on and would keep it through later work
+        return ids
 
     return token_ids
 

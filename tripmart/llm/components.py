@@ -35,10 +35,14 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, where the work on each text takes many times its size in memory."""
+    """The same rows in smaller batches, where the work on each text takes many times its size in memory.
+
+    What that work no longer needs goes back to the system after each batch, as the process lives on between tasks.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

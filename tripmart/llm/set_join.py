@@ -40,7 +40,7 @@ LONG_LIST = 32
 BATCH_ROWS = 1_000
 PAIRED_TO_BROADCAST = 2_000_000
 PACE = 256  # sets of a list that are compared with those before them at once, fewer in a list of thousands
-PAIRS_AT_ONCE = 1 << 18  # 16 MB of patterns
+PAIRS_AT_ONCE = 1 << 16  # 4 MB of patterns
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:

@@ -31,9 +31,9 @@ SYMBOLS = 32
 DECAY = 0.5
 REACH = 7  # a subsequence spans at most this many characters after its first
 WIDTH = 24  # longer words are read in windows of this width, each overlapping half of the next
-WORDS_AT_ONCE = 10_000  # a word takes about 5 KB while it is scored
+WORDS_AT_ONCE = 4_000  # a word takes about 5 KB while it is scored
 TEXTS_AT_ONCE = 250
-SCORED_AT_ONCE = 1_000
+SCORED_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -160,11 +160,16 @@ def worst(texts: pa.Array, score: Callable[[list[str]], np.ndarray], floor: floa
 
 
 def word_scores(weights: np.ndarray, bias: float, strings: list[str]) -> np.ndarray:
-    """Kernel decision of each word; a word read in several windows has that of its worst one."""
+    """Kernel decision of each word; a word read in several windows has that of its worst one.
+
+    Words are taken by length, as ``decision`` works on words of one length at a time.
+    """
     scores = np.full(len(strings), -np.inf)
+    order = np.argsort([len(word) for word in strings], kind="stable")
     for start in range(0, len(strings), WORDS_AT_ONCE):
-        rows, owner = symbols(strings[start : start + WORDS_AT_ONCE])
-        np.maximum.at(scores, owner + start, decision(rows, weights) + bias)
+        own = order[start : start + WORDS_AT_ONCE]
+        rows, owner = symbols([strings[index] for index in own])
+        np.maximum.at(scores, own[owner], decision(rows, weights) + bias)
     return scores
 
 
@@ -262,11 +267,10 @@ def _calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
-    """Probability of toxicity of each whole text. Texts are split into words a part at a time; each distinct word is scored once."""
+    """Probability of toxicity of each whole text. Only the words of ``SCORED_AT_ONCE`` texts are held at a time."""
+    score = partial(word_scores, model.weights, model.bias)
     parts = [texts.slice(start, SCORED_AT_ONCE) for start in range(0, len(texts), SCORED_AT_ONCE)]
-    vocabulary = list({word for part in parts for word in units(part)[2]})
-    scores = dict(zip(vocabulary, word_scores(model.weights, model.bias, vocabulary).tolist(), strict=True))
-    best = np.concatenate([np.zeros(0), *[worst(part, lambda strings: np.array([scores[word] for word in strings]), -3.0)[0] for part in parts]])
+    best = np.concatenate([np.zeros(0), *[worst(part, score, -3.0)[0] for part in parts]])
     return 1 / (1 + np.exp(-np.clip(model.slope * np.clip(best, -3, 3) + model.offset, -30, 30)))
 
 
@@ -275,7 +279,9 @@ def scorer(model: Model) -> Callable[[Column], Column]:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(score_texts(model, texts))
+        scores = score_texts(model, texts)
+        pa.default_memory_pool().release_unused()  # the process lives on and would keep it through later work
+        return pa.array(scores)
 
     return toxicity
 
